@@ -9,8 +9,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from hoopframe.plans import reports
+from hoopframe.plans import analytics, reports
 from hoopframe.plans.curated import curated_from
+from hoopframe.sources.raw import RawTables
 
 
 def team_points_by_city(spark: SparkSession, data_dir: str,
@@ -54,3 +55,96 @@ def free_throw_accuracy_all_seasons(spark: SparkSession,
 def team_points_by_venue(spark: SparkSession, data_dir: str) -> DataFrame:
     c = curated_from(spark, data_dir)
     return reports.team_points_by_venue(c.team, c.game)
+
+
+def team_season_record(spark: SparkSession, data_dir: str) -> DataFrame:
+    return analytics.team_season_record(curated_from(spark, data_dir).game)
+
+
+def league_standings(spark: SparkSession, data_dir: str) -> DataFrame:
+    c = curated_from(spark, data_dir)
+    return analytics.league_standings(c.game, c.team)
+
+
+def home_advantage_by_season(spark: SparkSession, data_dir: str) -> DataFrame:
+    return analytics.home_advantage_by_season(curated_from(spark, data_dir).game)
+
+
+def head_to_head_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    return analytics.head_to_head_records(curated_from(spark, data_dir).game)
+
+
+def player_season_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    c = curated_from(spark, data_dir)
+    return analytics.player_season_totals(c.plays, c.game)
+
+
+def player_career_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    c = curated_from(spark, data_dir)
+    return analytics.player_career_totals(c.player, c.plays, c.game)
+
+
+def top_scorers_per_season(spark: SparkSession, data_dir: str,
+                           n: int = 10) -> DataFrame:
+    c = curated_from(spark, data_dir)
+    return analytics.top_scorers_per_season(c.player, c.plays, c.game, n)
+
+
+def game_top_scorers(spark: SparkSession, data_dir: str) -> DataFrame:
+    return analytics.game_top_scorers(curated_from(spark, data_dir).plays)
+
+
+def players_multi_team_same_season(spark: SparkSession,
+                                   data_dir: str) -> DataFrame:
+    c = curated_from(spark, data_dir)
+    return analytics.players_multi_team_same_season(c.plays, c.game)
+
+
+def namesake_players(spark: SparkSession, data_dir: str) -> DataFrame:
+    return analytics.namesake_players(curated_from(spark, data_dir).player)
+
+
+def player_name_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    return analytics.player_name_changes(RawTables(spark, data_dir).player_raw)
+
+
+def games_without_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    c = curated_from(spark, data_dir)
+    return analytics.games_without_lines(c.game, c.plays)
+
+
+def box_score_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+    c = curated_from(spark, data_dir)
+    return analytics.box_score_reconciliation(c.game, c.plays)
+
+
+def rolling_player_points(spark: SparkSession, data_dir: str) -> DataFrame:
+    c = curated_from(spark, data_dir)
+    return analytics.rolling_player_points(c.plays, c.game)
+
+
+def scoring_streaks(spark: SparkSession, data_dir: str,
+                    threshold: int = 20) -> DataFrame:
+    c = curated_from(spark, data_dir)
+    return analytics.scoring_streaks(c.plays, c.game, threshold)
+
+
+def player_team_stints(spark: SparkSession, data_dir: str) -> DataFrame:
+    c = curated_from(spark, data_dir)
+    return analytics.player_team_stints(c.plays, c.game)
+
+
+def team_roster_sizes(spark: SparkSession, data_dir: str) -> DataFrame:
+    c = curated_from(spark, data_dir)
+    return analytics.team_roster_sizes(c.plays, c.game)
+
+
+def margin_percentiles_by_season(spark: SparkSession, data_dir: str) -> DataFrame:
+    return analytics.margin_percentiles_by_season(
+        curated_from(spark, data_dir).game)
+
+
+def late_arrival_summary(spark: SparkSession, data_dir: str,
+                         late_days: int = 2) -> DataFrame:
+    raw = RawTables(spark, data_dir)
+    return analytics.late_arrival_summary(raw.plays_raw, raw.game_raw, late_days)
