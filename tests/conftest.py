@@ -19,8 +19,6 @@ def data_root() -> str:
 
 
 def data_dir(scale: str) -> str:
-    if scale == "odd":
-        return os.path.join(os.path.dirname(data_root().rstrip("/")), "testdata", "odd") if not os.path.isdir(os.path.join(data_root(), "odd")) else os.path.join(data_root(), "odd")
     return os.path.join(data_root(), scale)
 
 
