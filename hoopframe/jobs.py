@@ -8,9 +8,13 @@ caller decides whether to collect, count or write it.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import types as T
 
-from hoopframe.plans import analytics, reports
+from hoopframe.plans import analytics, extracts, quality, reports
 from hoopframe.plans.curated import curated_from
+from hoopframe.schemas import RAW_SCHEMAS
+from hoopframe.session import new_run_dir
+from hoopframe.sources.delimited import LAYOUTS, rejected_lines, stage_lines
 from hoopframe.sources.raw import RawTables
 
 
@@ -148,3 +152,83 @@ def late_arrival_summary(spark: SparkSession, data_dir: str,
                          late_days: int = 2) -> DataFrame:
     raw = RawTables(spark, data_dir)
     return analytics.late_arrival_summary(raw.plays_raw, raw.game_raw, late_days)
+
+
+def game_key_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quality.game_key_conflicts(RawTables(spark, data_dir).game_raw)
+
+
+def plays_key_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    raw = RawTables(spark, data_dir)
+    return quality.plays_key_conflicts(raw.plays_raw, raw.player_raw)
+
+
+def line_reference_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    raw = RawTables(spark, data_dir)
+    return quality.line_reference_gaps(raw.plays_raw, raw.player_raw,
+                                       raw.game_raw, raw.team_wide)
+
+
+def games_with_unknown_teams(spark: SparkSession, data_dir: str) -> DataFrame:
+    raw = RawTables(spark, data_dir)
+    return quality.games_with_unknown_teams(raw.game_raw, raw.team_wide)
+
+
+def long_text_values(spark: SparkSession, data_dir: str) -> DataFrame:
+    raw = RawTables(spark, data_dir)
+    return quality.long_text_values(
+        {name: getattr(raw, name) for name in quality.LOADED_TEXT_COLUMNS})
+
+
+def parse_game_dates(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quality.parse_game_dates(RawTables(spark, data_dir).game_raw)
+
+
+def raw_repeat_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    raw = RawTables(spark, data_dir)
+    return quality.raw_repeat_counts(
+        {name: getattr(raw, name) for name in RAW_SCHEMAS})
+
+
+def _stage_extract(spark: SparkSession, data_dir: str, kind: str) -> DataFrame:
+    """Parse one kind of extract file, write its typed staging table and its
+    rejected lines under a fresh run folder, and return the staging table."""
+    target = new_run_dir(spark, f"extracts/{kind}")
+    layout = LAYOUTS[kind]
+    staging = stage_lines(RawTables(spark, data_dir).extract_lines, layout,
+                          target)
+    return spark.read.schema(
+        T.StructType([T.StructField("file_name", T.StringType()),
+                      T.StructField("line_no", T.LongType()),
+                      *layout.schema.fields])).parquet(staging)
+
+
+def parse_player_extract(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _stage_extract(spark, data_dir, "player")
+
+
+def parse_game_extract(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _stage_extract(spark, data_dir, "game")
+
+
+def parse_plays_extract(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _stage_extract(spark, data_dir, "plays")
+
+
+def parse_team_extract(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _stage_extract(spark, data_dir, "team")
+
+
+def extract_line_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All bad extract lines, written as a quarantine table and read back."""
+    target = new_run_dir(spark, "extracts/rejects")
+    rejected_lines(RawTables(spark, data_dir).extract_lines) \
+        .write.mode("errorifexists").parquet(target)
+    return spark.read.parquet(target)
+
+
+def trim_team_export(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the trimmed team extract under a fresh run folder; return the
+    exported line of each team."""
+    path = new_run_dir(spark, "exports/team")
+    return extracts.trim_team_export(RawTables(spark, data_dir).team_wide, path)
