@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
-from hoopframe.plans import analytics, extracts, quality, reports
+from hoopframe.plans import analytics, extracts, loads, quality, reports, snapshots
 from hoopframe.plans.curated import curated_from
 from hoopframe.schemas import RAW_SCHEMAS
 from hoopframe.session import new_run_dir
@@ -232,3 +232,50 @@ def trim_team_export(spark: SparkSession, data_dir: str) -> DataFrame:
     exported line of each team."""
     path = new_run_dir(spark, "exports/team")
     return extracts.trim_team_export(RawTables(spark, data_dir).team_wide, path)
+
+
+def _fresh_curated_store(spark: SparkSession):
+    return loads.curated_store(spark, new_run_dir(spark, "curated"))
+
+
+def load_team(spark: SparkSession, data_dir: str) -> DataFrame:
+    return loads.load_team(_fresh_curated_store(spark), RawTables(spark, data_dir))
+
+
+def load_player(spark: SparkSession, data_dir: str) -> DataFrame:
+    return loads.load_player(_fresh_curated_store(spark), RawTables(spark, data_dir))
+
+
+def load_game(spark: SparkSession, data_dir: str) -> DataFrame:
+    return loads.load_game(_fresh_curated_store(spark), RawTables(spark, data_dir))
+
+
+def load_plays(spark: SparkSession, data_dir: str) -> DataFrame:
+    return loads.load_plays(_fresh_curated_store(spark), RawTables(spark, data_dir))
+
+
+def load_all_curated(spark: SparkSession, data_dir: str) -> DataFrame:
+    return loads.load_all_curated(_fresh_curated_store(spark),
+                                  RawTables(spark, data_dir))
+
+
+def snapshot_tables(spark: SparkSession, data_dir: str,
+                    namespace: str = "box_snapshots") -> DataFrame:
+    return snapshots.snapshot_tables(
+        spark, curated_from(spark, data_dir), namespace,
+        new_run_dir(spark, f"catalog/{namespace}"))
+
+
+def snapshot_bucketed(spark: SparkSession, data_dir: str,
+                      namespace: str = "box_snapshots_bucketed") -> DataFrame:
+    return snapshots.snapshot_bucketed(
+        spark, curated_from(spark, data_dir), namespace,
+        new_run_dir(spark, f"catalog/{namespace}"))
+
+
+def snapshot_partitioned_by_season(spark: SparkSession, data_dir: str,
+                                   namespace: str = "box_snapshots_by_season"
+                                   ) -> DataFrame:
+    return snapshots.snapshot_partitioned_by_season(
+        spark, curated_from(spark, data_dir), namespace,
+        new_run_dir(spark, f"catalog/{namespace}"))
