@@ -10,7 +10,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
-from hoopframe.plans import analytics, extracts, loads, quality, reports, snapshots
+from hoopframe.plans import (
+    analytics,
+    extracts,
+    incremental,
+    loads,
+    quality,
+    reports,
+    snapshots,
+)
 from hoopframe.plans.curated import curated_from
 from hoopframe.schemas import RAW_SCHEMAS
 from hoopframe.session import new_run_dir
@@ -279,3 +287,12 @@ def snapshot_partitioned_by_season(spark: SparkSession, data_dir: str,
     return snapshots.snapshot_partitioned_by_season(
         spark, curated_from(spark, data_dir), namespace,
         new_run_dir(spark, f"catalog/{namespace}"))
+
+
+def apply_plays_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load the curated tables, then upsert the correction feed into plays."""
+    raw = RawTables(spark, data_dir)
+    store = _fresh_curated_store(spark)
+    loads.load_all_curated(store, raw)
+    return incremental.upsert_corrections(
+        store, raw.plays_corrections, f"{store.root}/quarantine/corrections")

@@ -79,10 +79,15 @@ class TableSet:
         return self.read_paths(name, paths)
 
     def read_paths(self, name: str, paths: Sequence[str]) -> DataFrame:
-        reader = self.spark.read.schema(self.schemas[name])
+        # Folders may be laid out in partitions (an append by arrival day);
+        # list their files directly rather than infer partition columns.
+        reader = (self.spark.read.schema(self.schemas[name])
+                  .option("recursiveFileLookup", True))
         if not paths:
             return self.spark.createDataFrame([], self.schemas[name])
-        return reader.parquet(*paths)
+        # Partition columns of a folder are not part of the table.
+        return reader.parquet(*paths).select(
+            *[f.name for f in self.schemas[name].fields])
 
     def sizes(self) -> DataFrame:
         """One row per published table: table_name, rows."""
