@@ -65,15 +65,18 @@ def player_checks(player_raw: DataFrame) -> dict[str, DataFrame]:
     }
 
 
+def game_row_columns() -> list:
+    """Curated game columns from raw ones: date parsed, season as text."""
+    return [parse_dmy("game_date_est").alias("game_date_est"),
+            F.col("game_id"), F.col("home_team_id"), F.col("visitor_team_id"),
+            F.col("season").cast("string").alias("season"),
+            F.col("points_home"), F.col("points_away"), F.col("home_team_wins")]
+
+
 def convert_game_rows(game_raw: DataFrame) -> DataFrame:
     """Raw game rows with the date parsed and season as text, arrival time
     dropped; repeated games are still present."""
-    return game_raw.select(
-        parse_dmy("game_date_est").alias("game_date_est"),
-        "game_id", "home_team_id", "visitor_team_id",
-        F.col("season").cast("string").alias("season"),
-        "points_home", "points_away", "home_team_wins",
-    )
+    return game_raw.select(*game_row_columns())
 
 
 def curate_game(game_raw: DataFrame) -> DataFrame:

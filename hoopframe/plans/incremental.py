@@ -172,3 +172,20 @@ def append_lines_by_arrival(store: TableSet, plays_raw: DataFrame,
         raise IntegrityError({"plays batch": [("first failing arrival day",
                                                fail_day.isoformat())]})
     return store.read("plays")
+
+
+# Reference SQL (DuckDB dialect), after the curated-table CTEs.
+APPLY_PLAYS_CORRECTIONS_SQL = """
+, latest AS (
+  SELECT * FROM (
+    SELECT *, row_number() OVER (PARTITION BY game_id, team_id, player_id
+                                 ORDER BY received_at DESC, correction_id DESC) AS rn
+    FROM plays_corrections) AS r WHERE rn = 1
+)
+SELECT p.game_id, p.team_id, p.game_city, p.player_id,
+       CASE WHEN l.game_id IS NULL THEN p.free_throws_successful ELSE l.free_throws_successful END AS free_throws_successful,
+       CASE WHEN l.game_id IS NULL THEN p.free_throws_attempted ELSE l.free_throws_attempted END AS free_throws_attempted,
+       CASE WHEN l.game_id IS NULL THEN p.player_points ELSE l.player_points END AS player_points
+FROM plays p LEFT JOIN latest l
+  ON l.game_id = p.game_id AND l.team_id = p.team_id AND l.player_id = p.player_id
+"""

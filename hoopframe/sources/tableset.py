@@ -42,6 +42,9 @@ class TableSet:
         self.spark = spark
         self.root = root.rstrip("/")
         self.schemas = dict(schemas)
+        # The single writer keeps the newest commit in memory after reading
+        # or writing it once.
+        self._state: tuple[int, dict, str | None] | None = None
 
     # -- reading -----------------------------------------------------------
     def _log(self) -> DataFrame | None:
@@ -52,27 +55,34 @@ class TableSet:
         except AnalysisException:
             return None
 
-    def manifest(self) -> dict[str, tuple[list[str], int]]:
-        """Table name -> (folders, rows) as of the newest commit.
+    def _newest(self) -> tuple[int, dict, str | None]:
+        """(sequence number, manifest, note) of the newest commit; -1 if none.
 
-        The commit log holds a few rows per commit, so reading it on the
-        driver is cheap and bounded by the number of commits.
+        Only the newest commit's rows are collected: a few per table.
         """
+        if self._state is not None:
+            return self._state
         log = self._log()
-        if log is None:
-            return {}
-        latest = log.agg(F.max("seq")).first()[0]
+        latest = None if log is None else log.agg(F.max("seq")).first()[0]
         if latest is None:
-            return {}
-        rows = log.where(F.col("seq") == latest).collect()
-        return {r.table_name: (list(r.paths), r.rows) for r in rows}
+            self._state = (-1, {}, None)
+        else:
+            rows = log.where(F.col("seq") == latest).collect()
+            self._state = (latest,
+                           {r.table_name: (list(r.paths), r.rows) for r in rows},
+                           rows[0].note if rows else None)
+        return self._state
+
+    def refresh(self) -> None:
+        """Forget the cached commit, to see commits by another writer."""
+        self._state = None
+
+    def manifest(self) -> dict[str, tuple[list[str], int]]:
+        """Table name -> (folders, rows) as of the newest commit."""
+        return dict(self._newest()[1])
 
     def last_note(self) -> str | None:
-        log = self._log()
-        if log is None:
-            return None
-        row = log.orderBy(F.desc("seq")).select("note").first()
-        return row.note if row else None
+        return self._newest()[2]
 
     def read(self, name: str) -> DataFrame:
         paths, _ = self.manifest()[name]
@@ -114,18 +124,22 @@ class TableSet:
                note: str = "") -> dict[str, tuple[list[str], int]]:
         """Publish new folder lists for the changed tables; the others keep
         theirs.  Row counts come from the Parquet footers of the folders."""
-        current = self.manifest()
-        log = self._log()
-        seq = 0
-        if log is not None:
-            top = log.agg(F.max("seq")).first()[0]
-            seq = (top or 0) + 1
+        top, current, _ = self._newest()
+        seq = top + 1
         now = _dt.datetime.now(_dt.timezone.utc).isoformat()
         state = dict(current)
         for name, paths in changes.items():
-            state[name] = (list(paths), self.count_paths(name, paths))
+            paths = list(paths)
+            old_paths, old_rows = current.get(name, ([], 0))
+            if paths[:len(old_paths)] == old_paths and old_paths:
+                # An append: count only the new folders.
+                rows = old_rows + self.count_paths(name, paths[len(old_paths):])
+            else:
+                rows = self.count_paths(name, paths)
+            state[name] = (paths, rows)
         records = [(seq, now, name, paths, rows, note)
                    for name, (paths, rows) in sorted(state.items())]
         (self.spark.createDataFrame(records, COMMIT_SCHEMA).coalesce(1)
          .write.mode("errorifexists").json(f"{self.root}/_commits/{seq:012d}"))
+        self._state = (seq, state, note)
         return state
