@@ -12,6 +12,7 @@ from pyspark.sql import types as T
 
 from hoopframe.plans import (
     analytics,
+    estimates,
     extracts,
     incremental,
     loads,
@@ -296,3 +297,29 @@ def apply_plays_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
     loads.load_all_curated(store, raw)
     return incremental.upsert_corrections(
         store, raw.plays_corrections, f"{store.root}/quarantine/corrections")
+
+
+def approx_distinct_player_names(spark: SparkSession, data_dir: str) -> DataFrame:
+    return estimates.approx_distinct_player_names(curated_from(spark, data_dir).player)
+
+
+def approx_distinct_players_per_team_season(spark: SparkSession,
+                                            data_dir: str) -> DataFrame:
+    c = curated_from(spark, data_dir)
+    return estimates.approx_distinct_players_per_team_season(c.plays, c.game)
+
+
+def approx_points_quantiles_by_season(spark: SparkSession,
+                                      data_dir: str) -> DataFrame:
+    c = curated_from(spark, data_dir)
+    return estimates.approx_points_quantiles_by_season(c.plays, c.game)
+
+
+def heavy_hitter_cities(spark: SparkSession, data_dir: str) -> DataFrame:
+    return estimates.heavy_hitter_cities(RawTables(spark, data_dir).plays_raw)
+
+
+def sampled_free_throw_rate_by_season(spark: SparkSession, data_dir: str,
+                                      fraction: float = 0.1) -> DataFrame:
+    c = curated_from(spark, data_dir)
+    return estimates.sampled_free_throw_rate_by_season(c.plays, c.game, fraction)
