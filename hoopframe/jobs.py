@@ -17,6 +17,7 @@ from hoopframe.plans import (
     incremental,
     loads,
     quality,
+    ratings,
     reports,
     snapshots,
 )
@@ -323,3 +324,23 @@ def sampled_free_throw_rate_by_season(spark: SparkSession, data_dir: str,
                                       fraction: float = 0.1) -> DataFrame:
     c = curated_from(spark, data_dir)
     return estimates.sampled_free_throw_rate_by_season(c.plays, c.game, fraction)
+
+
+def teammate_components(spark: SparkSession, data_dir: str) -> DataFrame:
+    return ratings.teammate_components(curated_from(spark, data_dir).plays)
+
+
+def win_graph_pagerank(spark: SparkSession, data_dir: str) -> DataFrame:
+    return ratings.win_graph_pagerank(curated_from(spark, data_dir).game)
+
+
+def massey_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
+    return ratings.massey_ratings(curated_from(spark, data_dir).game)
+
+
+def team_strength_bradley_terry(spark: SparkSession, data_dir: str) -> DataFrame:
+    return ratings.team_strength_bradley_terry(curated_from(spark, data_dir).game)
+
+
+def elo_team_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
+    return ratings.elo_team_ratings(curated_from(spark, data_dir).game)
