@@ -14,8 +14,10 @@ from hoopframe.plans import (
     analytics,
     estimates,
     extracts,
+    identity,
     incremental,
     loads,
+    models,
     quality,
     ratings,
     reports,
@@ -344,3 +346,33 @@ def team_strength_bradley_terry(spark: SparkSession, data_dir: str) -> DataFrame
 
 def elo_team_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
     return ratings.elo_team_ratings(curated_from(spark, data_dir).game)
+
+
+def home_win_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fit, save and apply the home-win model; the fitted pipeline is kept
+    under a fresh run folder."""
+    c = curated_from(spark, data_dir)
+    return models.home_win_model(c.game, new_run_dir(spark, "models/home_win"))
+
+
+def player_points_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    c = curated_from(spark, data_dir)
+    return models.player_points_forecast(c.plays, c.game)
+
+
+def player_archetype_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+    return models.player_archetype_clusters(curated_from(spark, data_dir).plays)
+
+
+def box_score_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
+    c = curated_from(spark, data_dir)
+    return models.box_score_anomalies(c.plays, c.game)
+
+
+def free_throw_skill_estimates(spark: SparkSession, data_dir: str) -> DataFrame:
+    return models.free_throw_skill_estimates(curated_from(spark, data_dir).plays)
+
+
+def player_identity_resolution(spark: SparkSession, data_dir: str) -> DataFrame:
+    raw = RawTables(spark, data_dir)
+    return identity.player_identity_resolution(raw.player_raw, raw.plays_raw)
