@@ -376,3 +376,15 @@ def free_throw_skill_estimates(spark: SparkSession, data_dir: str) -> DataFrame:
 def player_identity_resolution(spark: SparkSession, data_dir: str) -> DataFrame:
     raw = RawTables(spark, data_dir)
     return identity.player_identity_resolution(raw.player_raw, raw.plays_raw)
+
+
+def primary_key_violations(spark: SparkSession, data_dir: str) -> DataFrame:
+    raw = RawTables(spark, data_dir)
+    return quality.primary_key_violations(raw.player_raw, raw.team_wide,
+                                          raw.game_raw, raw.plays_raw)
+
+
+def foreign_key_orphans(spark: SparkSession, data_dir: str) -> DataFrame:
+    raw = RawTables(spark, data_dir)
+    return quality.foreign_key_orphans(raw.plays_raw, raw.player_raw,
+                                       raw.game_raw, raw.team_wide)

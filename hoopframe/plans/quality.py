@@ -13,7 +13,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hoopframe.functions import parse_dmy
-from hoopframe.plans.curated import PLAY_COLUMNS, convert_game_rows
+from hoopframe.operators.integrity import key_violations
+from hoopframe.plans.curated import (
+    PLAY_COLUMNS,
+    convert_game_rows,
+    curate_game,
+    curate_plays,
+    curate_team,
+)
 from hoopframe.schemas import TEXT_LIMIT
 
 
@@ -204,3 +211,72 @@ UNION ALL SELECT 'plays_raw', COUNT(*), (SELECT COUNT(*) FROM (SELECT DISTINCT *
 UNION ALL SELECT 'plays_corrections', COUNT(*), (SELECT COUNT(*) FROM (SELECT DISTINCT * FROM plays_corrections)) FROM plays_corrections
 UNION ALL SELECT 'extract_lines', COUNT(*), (SELECT COUNT(*) FROM (SELECT DISTINCT * FROM extract_lines)) FROM extract_lines
 """
+
+
+def primary_key_violations(player_raw: DataFrame, team_wide: DataFrame,
+                           game_raw: DataFrame, plays_raw: DataFrame) -> DataFrame:
+    """Keys that would break a table's primary key when loaded: a NULL part
+    or several rows.  One row per (table_name, key): the key parts joined
+    with '|', and rows."""
+    tables = {
+        "player": (player_raw.select("player_id"), ["player_id"]),
+        "team": (curate_team(team_wide), ["team_id"]),
+        "game": (curate_game(game_raw), ["game_id"]),
+        "plays": (curate_plays(plays_raw, player_raw), ["game_id", "team_id", "player_id"]),
+    }
+    out = None
+    for name, (df, key) in tables.items():
+        if name == "player":
+            part = (df.where(F.col("player_id").isNull())
+                    .agg(F.count(F.lit(1)).alias("rows")).where("rows > 0")
+                    .select(F.lit(name).alias("table_name"), F.lit(None).cast("string").alias("key"),
+                            "rows"))
+        else:
+            part = key_violations(df, key).select(
+                F.lit(name).alias("table_name"),
+                F.concat_ws("|", *[F.col(c).cast("string") for c in key]).alias("key"),
+                "rows")
+        out = part if out is None else out.unionByName(part)
+    return out
+
+
+def foreign_key_orphans(plays_raw: DataFrame, player_raw: DataFrame,
+                        game_raw: DataFrame, team_wide: DataFrame) -> DataFrame:
+    """Ids named by raw lines but absent from their parent table: one row per
+    (column_name, missing_id) with the number of raw lines naming it."""
+    refs = {"game_id": game_raw, "team_id": team_wide, "player_id": player_raw}
+    out = None
+    for column, parent in refs.items():
+        missing = (plays_raw.select(column).where(F.col(column).isNotNull())
+                   .join(parent.select(column), column, "left_anti")
+                   .groupBy(column).agg(F.count(F.lit(1)).alias("lines"))
+                   .select(F.lit(column).alias("column_name"),
+                           F.col(column).alias("missing_id"), "lines"))
+        out = missing if out is None else out.unionByName(missing)
+    return out
+
+
+PRIMARY_KEY_VIOLATIONS_SQL = """
+SELECT 'team' AS table_name, CAST(team_id AS VARCHAR) AS key, COUNT(*) AS rows FROM team
+GROUP BY team_id HAVING COUNT(*) > 1 OR team_id IS NULL
+UNION ALL
+SELECT 'game', CAST(game_id AS VARCHAR), COUNT(*) FROM game
+GROUP BY game_id HAVING COUNT(*) > 1 OR game_id IS NULL
+UNION ALL
+SELECT 'plays', concat_ws('|', game_id, team_id, player_id), COUNT(*) FROM plays
+GROUP BY game_id, team_id, player_id
+HAVING COUNT(*) > 1 OR game_id IS NULL OR team_id IS NULL OR player_id IS NULL
+UNION ALL
+SELECT 'player', NULL, COUNT(*) FROM player_raw WHERE player_id IS NULL HAVING COUNT(*) > 0
+"""
+
+FOREIGN_KEY_ORPHANS_SQL = """
+SELECT 'game_id' AS column_name, game_id AS missing_id, COUNT(*) AS lines FROM plays_raw
+WHERE game_id NOT IN (SELECT game_id FROM game_raw) GROUP BY game_id
+UNION ALL
+SELECT 'team_id', team_id, COUNT(*) FROM plays_raw
+WHERE team_id NOT IN (SELECT team_id FROM team_wide) GROUP BY team_id
+UNION ALL
+SELECT 'player_id', player_id, COUNT(*) FROM plays_raw
+WHERE player_id NOT IN (SELECT player_id FROM player_raw) GROUP BY player_id
+"""

@@ -59,6 +59,10 @@ ON_RAW = {
     "raw_repeat_counts": (jobs.raw_repeat_counts, quality.RAW_REPEAT_COUNTS_SQL),
 }
 
+ON_CURATED["primary_key_violations"] = (jobs.primary_key_violations,
+                                        quality.PRIMARY_KEY_VIOLATIONS_SQL)
+ON_RAW["foreign_key_orphans"] = (jobs.foreign_key_orphans, quality.FOREIGN_KEY_ORPHANS_SQL)
+
 CASES = {name: (job, CURATED_TABLES_SQL + sql)
          for name, (job, sql) in ON_CURATED.items()}
 CASES.update(ON_RAW)
