@@ -120,8 +120,9 @@ def append_lines_by_arrival(store: TableSet, plays_raw: DataFrame,
     loaded lines or each other) or name an unknown game or team fails, and
     no later day is applied; the days before it are published.
 
-    All days are computed in one distributed pass and written partitioned by
-    arrival day, instead of one job per day.
+    All days are computed in one distributed pass and the accepted days are
+    published together in one commit that records the last of them, instead
+    of one job and one commit per day.
     """
     day = F.to_date("received_at")
     after = _last_arrival_day(store)
@@ -164,8 +165,7 @@ def append_lines_by_arrival(store: TableSet, plays_raw: DataFrame,
         F.col("batch_day") < F.lit(fail_day))
     last_day = accepted.agg(F.max("batch_day")).first()[0]
     if last_day is not None:
-        path = store.new_folder("plays")
-        accepted.write.mode("errorifexists").partitionBy("batch_day").parquet(path)
+        path = store.stage("plays", accepted)
         paths = (store.manifest().get("plays", ([], 0))[0]) + [path]
         store.commit({"plays": paths}, note=f"{ARRIVED_THROUGH}{last_day.isoformat()}")
     if fail_day is not None:
