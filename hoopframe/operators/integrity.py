@@ -8,6 +8,7 @@ carries a bounded sample of each, never the whole set.
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -60,12 +61,19 @@ def length_violations(df: DataFrame, columns: Sequence[str],
     return out.withColumn("length", F.length("value"))
 
 
-def require(checks: Mapping[str, DataFrame]) -> None:
-    """Run every check; raise ``IntegrityError`` if any returns rows."""
-    failures = {}
-    for name, violations in checks.items():
-        sample = violations.take(SAMPLE_ROWS)
-        if sample:
-            failures[name] = [tuple(r) for r in sample]
+def require(checks: Mapping[str, DataFrame], parallel: int = 4) -> None:
+    """Run every check; raise ``IntegrityError`` if any returns rows.
+
+    The checks are independent jobs, submitted from a few threads so that
+    Spark schedules them side by side; each brings back at most a small
+    sample of its violations.
+    """
+    def sample(item):
+        name, violations = item
+        return name, [tuple(r) for r in violations.take(SAMPLE_ROWS)]
+
+    with ThreadPoolExecutor(max_workers=max(1, parallel)) as pool:
+        results = list(pool.map(sample, checks.items()))
+    failures = {name: rows for name, rows in results if rows}
     if failures:
         raise IntegrityError(failures)

@@ -9,6 +9,8 @@ publish with one commit only if every check passes.  A failed check raises
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -105,21 +107,22 @@ def load_all_curated(store: TableSet, raw: RawTables) -> DataFrame:
     Lines are checked against the game and team tables of this same run.
     Either all four tables are published together or none changes.
     """
-    staged, checks = {}, {}
-    for name in LOAD_ORDER:
-        if name == "player":
-            path, found = _stage_player(store, raw)
-        elif name == "team":
-            path, found = _stage_team(store, raw)
-        elif name == "game":
-            path, found = _stage_game(store, raw)
-        else:
-            path, found = _stage_plays(
-                store, raw, store.read_paths("game", [staged["game"]]),
-                store.read_paths("team", [staged["team"]]))
-        staged[name] = path
+    # Player, team and game are independent writes: run them side by side.
+    with ThreadPoolExecutor(max_workers=3) as pool:
+        futures = {"player": pool.submit(_stage_player, store, raw),
+                   "team": pool.submit(_stage_team, store, raw),
+                   "game": pool.submit(_stage_game, store, raw)}
+        results = {name: f.result() for name, f in futures.items()}
+    staged = {name: path for name, (path, _) in results.items()}
+    checks = {}
+    for _, found in results.values():
         checks.update(found)
-    return _publish(store, staged, checks, "load all")
+    path, found = _stage_plays(store, raw, store.read_paths("game", [staged["game"]]),
+                               store.read_paths("team", [staged["team"]]))
+    staged["plays"] = path
+    checks.update(found)
+    return _publish(store, {name: staged[name] for name in LOAD_ORDER}, checks,
+                    "load all")
 
 
 def curated_tables(store: TableSet) -> C.Curated:
