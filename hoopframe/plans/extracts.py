@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hoopframe.sources.delimited import LAYOUTS, format_line, write_lines
+from hoopframe.sources.delimited import format_line, write_lines
 
 TEAM_EXPORT_COLUMNS = ("league_id", "team_id", "nickname", "city", "arena")
 TEAM_EXPORT_HEADER = ";".join(TEAM_EXPORT_COLUMNS)
@@ -27,6 +27,3 @@ def trim_team_export(team_wide: DataFrame, path: str) -> DataFrame:
     write_lines(lines, "line", path, TEAM_EXPORT_HEADER)
     return lines
 
-
-def extract_layout(kind: str):
-    return LAYOUTS[kind]

@@ -59,7 +59,9 @@ def ingest_lines_batch(store: TableSet, batch: DataFrame, player: DataFrame,
                    .withColumn("reason", F.lit("unknown player"))
     known = lines.join(player.select("player_id"), "player_id", "left_semi")
     distinct = _first_arrival(known, PLAY_COLUMNS)
-    accepted_so_far = store.read("plays")
+    # Only published lines of this batch's games can equal or clash with it.
+    accepted_so_far = store.read("plays").join(
+        lines.select("game_id").distinct(), "game_id", "left_semi")
     fresh = distinct.join(accepted_so_far,
                           null_safe_on(distinct, accepted_so_far, PLAY_COLUMNS),
                           "left_anti")
@@ -101,7 +103,8 @@ def ingest_games_batch(store: TableSet, batch: DataFrame) -> dict[str, list[str]
     accepted game; quarantine other versions as conflicts."""
     rows = batch.select(*game_row_columns(), "received_at")
     distinct = _first_arrival(rows, GAME_COLUMNS)
-    accepted_so_far = store.read("game")
+    accepted_so_far = store.read("game").join(
+        rows.select("game_id").distinct(), "game_id", "left_semi")
     fresh = distinct.join(accepted_so_far,
                           null_safe_on(distinct, accepted_so_far, GAME_COLUMNS),
                           "left_anti")
