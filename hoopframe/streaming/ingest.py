@@ -1,9 +1,9 @@
 """Streams that maintain curated tables: player lines, game results and
 line corrections.
 
-Each micro-batch is classified against the table as published so far,
-accepted rows are appended (or the table rewritten, for upserts) and
-rejected rows are appended to a quarantine table, all in one commit.
+Each micro-batch is classified against the table as published so far;
+accepted rows are appended and rejected rows are appended to a quarantine
+table, all in one commit.  Corrections are logged and applied on read.
 """
 
 from __future__ import annotations
@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from hoopframe.plans.curated import GAME_COLUMNS, PLAY_COLUMNS, game_row_columns
-from hoopframe.plans.incremental import LINE_KEY, STATS, null_safe_on
+from hoopframe.plans.incremental import LINE_KEY, apply_corrections, null_safe_on
 from hoopframe.schemas import GAME, PLAYS, PLAYS_CORRECTIONS
 from hoopframe.sources.tableset import TableSet
 from hoopframe.streaming.feeds import once_per_batch, run_to_end
@@ -22,14 +22,10 @@ REJECTED_LINE = T.StructType(PLAYS.fields + [
     T.StructField("received_at", T.TimestampNTZType()),
     T.StructField("reason", T.StringType())])
 REJECTED_GAME = T.StructType(GAME.fields + [T.StructField("reason", T.StringType())])
-CORRECTION_MARK = T.StructType([
-    *[f for f in PLAYS_CORRECTIONS.fields if f.name in LINE_KEY],
-    T.StructField("received_at", T.TimestampNTZType()),
-    T.StructField("correction_id", T.LongType())])
 
 INGEST_SCHEMAS = {"plays": PLAYS, "plays_rejected": REJECTED_LINE}
 GAME_SCHEMAS = {"game": GAME, "game_rejected": REJECTED_GAME}
-UPSERT_SCHEMAS = {"plays": PLAYS, "correction_marks": CORRECTION_MARK,
+UPSERT_SCHEMAS = {"plays": PLAYS, "corrections": PLAYS_CORRECTIONS,
                   "corrections_rejected": PLAYS_CORRECTIONS}
 
 
@@ -134,45 +130,43 @@ def stream_game_results(games: DataFrame, store: TableSet,
 
 
 def upsert_corrections_batch(store: TableSet, batch: DataFrame) -> dict[str, list[str]]:
-    """Apply one micro-batch of corrections to ``plays``.
-
-    A line takes the batch's latest correction unless it already took one
-    that is later (received_at, then correction_id).  Corrections matching
-    no line are quarantined.  The marks table remembers, per corrected line,
-    the correction it took.
+    """Record one micro-batch of corrections (merge on read).
+
+    Corrections matching a published line are appended to the correction
+    log, the others to the quarantine.  The plays table itself is not
+    rewritten: readers apply, per line, the logged correction with the
+    latest received_at (ties to the larger correction_id), so a batch
+    arriving out of order cannot undo a later correction.  Only this
+    batch's keys are looked up among the lines.
     """
-    plays = store.read("plays")
-    marks = store.read("correction_marks")
-    unmatched = batch.join(plays.select(*LINE_KEY), LINE_KEY, "left_anti")
-    best = F.max(F.struct("received_at", "correction_id", *STATS)).alias("_c")
-    latest = (batch.join(plays.select(*LINE_KEY), LINE_KEY, "left_semi")
-              .groupBy(*LINE_KEY).agg(best))
-    prior = marks.select(*LINE_KEY, F.struct("received_at", "correction_id").alias("_m"))
-    wins = (latest.join(prior, LINE_KEY, "left")
-            .where(F.col("_m").isNull()
-                   | (F.struct(F.col("_c.received_at"), F.col("_c.correction_id"))
-                      > F.col("_m"))))
-    fixes = wins.select(*LINE_KEY, *[F.col(f"_c.{c}").alias(f"_new_{c}") for c in STATS],
-                        F.lit(True).alias("_fixed"))
-    joined = plays.join(fixes, LINE_KEY, "left")
-    corrected = joined.select(*[
-        F.when(F.col("_fixed"), F.col(f"_new_{c}")).otherwise(F.col(c)).alias(c)
-        if c in STATS else F.col(c) for c in PLAY_COLUMNS])
-    new_marks = wins.select(*LINE_KEY, F.col("_c.received_at").alias("received_at"),
-                            F.col("_c.correction_id").alias("correction_id"))
-    kept_marks = marks.join(new_marks.select(*LINE_KEY), LINE_KEY, "left_anti")
-    return {"plays": [store.stage("plays", corrected)],
-            "correction_marks": [store.stage("correction_marks",
-                                             kept_marks.unionByName(new_marks))],
+    keys = batch.select(*LINE_KEY).distinct()
+    matched_keys = store.read("plays").select(*LINE_KEY).join(keys, LINE_KEY)
+    matched = batch.join(matched_keys, LINE_KEY, "left_semi")
+    unmatched = batch.join(matched_keys, LINE_KEY, "left_anti")
+    return {"corrections": _append(store, "corrections", matched),
             "corrections_rejected": _append(store, "corrections_rejected", unmatched)}
 
 
+def corrected_plays(store: TableSet) -> DataFrame:
+    """The plays table with the logged corrections applied."""
+    corrected, _ = apply_corrections(store.read("plays"), store.read("corrections"))
+    return corrected
+
+
+def compact_corrections(store: TableSet) -> DataFrame:
+    """Fold the correction log into the plays table in one commit (the
+    table rewritten once, the log emptied) and return the table."""
+    path = store.stage("plays", corrected_plays(store))
+    store.commit({"plays": [path], "corrections": []}, note="compaction")
+    return store.read("plays")
+
+
 def stream_corrections_upsert(corrections: DataFrame, store: TableSet,
                               checkpoint: str) -> DataFrame:
     """Run the correction stream against ``plays`` (already published in
     ``store``) and return the corrected table."""
-    if "correction_marks" not in store.manifest():
-        store.commit({"correction_marks": [], "corrections_rejected": []},
+    if "corrections" not in store.manifest():
+        store.commit({"corrections": [], "corrections_rejected": []},
                      note="stream batch -1")
 
     def apply(batch, batch_id):
@@ -180,4 +174,4 @@ def stream_corrections_upsert(corrections: DataFrame, store: TableSet,
 
     run_to_end(corrections.writeStream.foreachBatch(once_per_batch(store, apply)),
                checkpoint)
-    return store.read("plays")
+    return corrected_plays(store)

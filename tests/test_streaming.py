@@ -82,3 +82,26 @@ def test_game_stream_sets_conflicts_aside(spark, tmp_path):
                                        f"{root}/checkpoint")
     assert {r.game_id: r.points_home for r in games.collect()}[100] == 100
     assert [r.points_home for r in store.read("game_rejected").collect()] == [101]
+
+
+def test_corrections_stream_in_any_order_then_compaction(spark, raw):
+    from hoopframe.plans.incremental import apply_corrections
+    from hoopframe.schemas import CURATED_SPECS, PLAYS_CORRECTIONS
+    root = new_run_dir(spark, "test-stream")
+    schemas = {name: spec.schema for name, spec in CURATED_SPECS.items()}
+    schemas.update(ingest.UPSERT_SCHEMAS)
+    store = TableSet(spark, f"{root}/curated", schemas)
+    loads.load_all_curated(store, raw)
+    expected, unmatched = apply_corrections(store.read("plays"), raw.plays_corrections)
+    feed = f"{root}/feed"
+    # Newest arrivals first: the latest correction must still win.
+    years = [r[0] for r in raw.plays_corrections.select(F.year("received_at")).distinct()
+             .orderBy(F.desc(F.col("year(received_at)"))).collect()]
+    _feed(raw.plays_corrections, feed, years)
+    got = ingest.stream_corrections_upsert(read_feed(spark, feed, PLAYS_CORRECTIONS, 2),
+                                           store, f"{root}/checkpoint")
+    assert normalise(got.collect()) == normalise(expected.collect())
+    assert store.read("corrections_rejected").count() == unmatched.count()
+    compacted = ingest.compact_corrections(store)
+    assert normalise(compacted.collect()) == normalise(expected.collect())
+    assert store.read("corrections").count() == 0
