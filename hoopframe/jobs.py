@@ -176,9 +176,13 @@ def plays_key_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def line_reference_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the orphaned lines as a quarantine table under a fresh run
+    folder and return it."""
     raw = RawTables(spark, data_dir)
-    return quality.line_reference_gaps(raw.plays_raw, raw.player_raw,
-                                       raw.game_raw, raw.team_wide)
+    target = new_run_dir(spark, "quarantine/line_reference_gaps")
+    quality.line_reference_gaps(raw.plays_raw, raw.player_raw, raw.game_raw,
+                                raw.team_wide).write.mode("errorifexists").parquet(target)
+    return spark.read.parquet(target)
 
 
 def games_with_unknown_teams(spark: SparkSession, data_dir: str) -> DataFrame:

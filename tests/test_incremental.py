@@ -6,7 +6,6 @@ from __future__ import annotations
 import datetime as dt
 
 import pytest
-from pyspark.sql import functions as F
 
 from hoopframe.operators.integrity import IntegrityError
 from hoopframe.plans import curated, incremental, loads
