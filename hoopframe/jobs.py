@@ -19,6 +19,7 @@ from hoopframe.plans import (
     loads,
     models,
     quality,
+    report_sql,
     ratings,
     reports,
     snapshots,
@@ -392,3 +393,10 @@ def foreign_key_orphans(spark: SparkSession, data_dir: str) -> DataFrame:
     raw = RawTables(spark, data_dir)
     return quality.foreign_key_orphans(raw.plays_raw, raw.player_raw,
                                        raw.game_raw, raw.team_wide)
+
+
+def team_points_by_city_sql(spark: SparkSession, data_dir: str,
+                            nickname: str = "Thunderhawks") -> DataFrame:
+    """The city report run as SQL text with the nickname bound as a value."""
+    return report_sql.run_report(curated_from(spark, data_dir),
+                                 "team_points_by_city", nickname=nickname)

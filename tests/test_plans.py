@@ -52,3 +52,21 @@ def test_reports_do_not_depend_on_partitioning(spark):
         a = fn(*[c.table(n) for n in args]).collect()
         b = fn(*[shuffled.table(n) for n in args]).collect()
         assert a == b
+
+
+def test_sql_texts_equal_dataframe_reports(spark):
+    from hoopframe.plans import report_sql
+    c = curated_from(spark, data_dir("sf0.01"))
+    pairs = [
+        (report_sql.run_report(c, "team_points_by_city", nickname="Thunderhawks"),
+         reports.team_points_by_city(c.team, c.game, c.plays, "Thunderhawks")),
+        (report_sql.run_report(c, "multi_team_players", season1="2019", season2="2018"),
+         reports.multi_team_players(c.player, c.plays, c.team, c.game, "2019", "2018")),
+        (report_sql.run_report(c, "free_throw_accuracy", season="2019"),
+         reports.free_throw_accuracy(c.player, c.plays, c.game, "2019")),
+    ]
+    for sql_df, api_df in pairs:
+        assert sql_df.collect() == api_df.collect()
+    # A value that looks like SQL is only ever a value.
+    assert report_sql.run_report(c, "team_points_by_city",
+                                 nickname="x' OR '1'='1").count() == 0
