@@ -89,12 +89,16 @@ def snapshot_partitioned_by_season(spark: SparkSession, curated: Curated,
     row per game season: games, and lines (0 if none).
     """
     ns = _namespace(spark, namespace, location)
+    n = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    # Range partitioning on (season, game_id) gives each task a slice of one
+    # or two seasons: files stay few and no season lands on a single task.
     game = curated.game.select(*CURATED_SPECS["game"].columns)
-    (game.repartition("season").write.mode("overwrite")
+    (game.repartitionByRange(n, "season", "game_id").write.mode("overwrite")
          .partitionBy("season").saveAsTable(f"{ns}.game"))
     plays = curated.plays.join(curated.game.select("game_id", "season"),
                                "game_id")
     (plays.select(*CURATED_SPECS["plays"].columns, "season")
+          .repartitionByRange(n, "season", "game_id")
           .write.mode("overwrite").partitionBy("season")
           .saveAsTable(f"{ns}.plays"))
     games = read_season_game(spark, ns).groupBy("season").agg(
