@@ -129,3 +129,15 @@ def test_teammate_components(spark, folder):
     got = {r.player_id: (r.component, r.component_size)
            for r in jobs.teammate_components(spark, folder).collect()}
     assert got == expected
+
+
+def test_elo_chunking_does_not_change_ratings(spark, folder):
+    from hoopframe.plans.curated import curated_from
+    from hoopframe.plans.ratings import elo_team_ratings
+    game = curated_from(spark, folder).game
+    whole = {r.team_id: r.rating for r in elo_team_ratings(game).collect()}
+    chunked = {r.team_id: r.rating for r in
+               elo_team_ratings(game, max_games_per_task=400).collect()}
+    assert set(whole) == set(chunked)
+    for t in whole:
+        assert chunked[t] == pytest.approx(whole[t], abs=1e-9)
