@@ -104,14 +104,15 @@ def curate_plays(plays_raw: DataFrame, player_raw: DataFrame) -> DataFrame:
           for c in PLAY_COLUMNS]).distinct()
 
 
-def plays_checks(plays: DataFrame, plays_raw: DataFrame, game_raw: DataFrame,
-                 team_wide: DataFrame) -> dict[str, DataFrame]:
-    """Checks on the curated lines: key, references and text length.  The
-    player reference holds by construction."""
+def plays_checks(plays: DataFrame, plays_raw: DataFrame, games: DataFrame,
+                 teams: DataFrame) -> dict[str, DataFrame]:
+    """Checks on the curated lines: key, references to ``games`` and
+    ``teams`` (by id), and text length.  The player reference holds by
+    construction."""
     return {
         "plays primary key": key_violations(plays, PLAYS_SPEC.primary_key),
-        "plays game reference": orphans(plays, game_raw, "game_id"),
-        "plays team reference": orphans(plays, team_wide, "team_id"),
+        "plays game reference": orphans(plays, games, "game_id"),
+        "plays team reference": orphans(plays, teams, "team_id"),
         "plays text length": length_violations(
             plays_raw, PLAYS_SPEC.text_columns),
     }
@@ -148,16 +149,6 @@ def curated_from(spark: SparkSession, data_dir: str) -> Curated:
     return derive_curated(RawTables(spark, data_dir))
 
 
-def all_checks(raw: RawTables, curated: Curated) -> dict[str, DataFrame]:
-    checks: dict[str, DataFrame] = {}
-    checks.update(player_checks(raw.player_raw))
-    checks.update(team_checks(raw.team_wide))
-    checks.update(game_checks(raw.game_raw))
-    checks.update(plays_checks(curated.plays, raw.plays_raw, raw.game_raw,
-                               raw.team_wide))
-    return checks
-
-
 # Reference SQL (DuckDB dialect) for the curated tables, over views named
 # after the raw tables.  Tests prepend it to a report's reference SQL and
 # compare the result with the Spark job.

@@ -14,12 +14,7 @@ from concurrent.futures import ThreadPoolExecutor
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hoopframe.operators.integrity import (
-    key_violations,
-    length_violations,
-    orphans,
-    require,
-)
+from hoopframe.operators.integrity import key_violations, require
 from hoopframe.plans import curated as C
 from hoopframe.schemas import CURATED_SPECS, LOAD_ORDER
 from hoopframe.sources.raw import RawTables
@@ -54,14 +49,7 @@ def _stage_plays(store: TableSet, raw: RawTables, game_ids: DataFrame,
                  team_ids: DataFrame):
     path = store.stage("plays", C.curate_plays(raw.plays_raw, raw.player_raw))
     staged = store.read_paths("plays", [path])
-    checks = {
-        "plays primary key": key_violations(staged, CURATED_SPECS["plays"].primary_key),
-        "plays game reference": orphans(staged, game_ids, "game_id"),
-        "plays team reference": orphans(staged, team_ids, "team_id"),
-        "plays text length": length_violations(
-            raw.plays_raw, CURATED_SPECS["plays"].text_columns),
-    }
-    return path, checks
+    return path, C.plays_checks(staged, raw.plays_raw, game_ids, team_ids)
 
 
 def _publish(store: TableSet, staged: dict[str, str], checks: dict,
