@@ -99,7 +99,8 @@ def stream_arrival_windows(lines: DataFrame, store: TableSet, checkpoint: str,
     counted = (with_arrival(lines, lateness)
                .dropDuplicates(PLAY_COLUMNS + ["received_at", ARRIVAL])
                .groupBy("team_id", F.window(ARRIVAL, "1 day"),
-                        F.date_trunc("day", "received_at").alias("window_start"))
+                        F.to_date("received_at").cast("timestamp_ntz")
+                        .alias("window_start"))
                .agg(F.count(F.lit(1)).alias("lines"),
                     F.sum("player_points").alias("points"))
                .select("team_id", "window_start", "lines", "points"))
