@@ -189,3 +189,7 @@ SELECT p.game_id, p.team_id, p.game_city, p.player_id,
 FROM plays p LEFT JOIN latest l
   ON l.game_id = p.game_id AND l.team_id = p.team_id AND l.player_id = p.player_id
 """
+
+# Batches end where the full loads end: the player and plays tables.
+PLAYER_INCREMENTAL_MERGE_SQL = "SELECT * FROM player"
+PLAYS_INCREMENTAL_BY_ARRIVAL_SQL = "SELECT * FROM plays"

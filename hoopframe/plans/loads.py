@@ -116,3 +116,11 @@ def load_all_curated(store: TableSet, raw: RawTables) -> DataFrame:
 def curated_tables(store: TableSet) -> C.Curated:
     """The published curated tables, for reports."""
     return C.Curated(**{name: store.read(name) for name in LOAD_ORDER})
+
+
+# Reference SQL (DuckDB dialect) for each loaded table; each follows the
+# curated-table CTEs, which state the load rules.
+LOAD_TEAM_SQL = "SELECT * FROM team"
+LOAD_PLAYER_SQL = "SELECT * FROM player"
+LOAD_GAME_SQL = "SELECT * FROM game"
+LOAD_PLAYS_SQL = "SELECT * FROM plays"

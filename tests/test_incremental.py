@@ -8,11 +8,12 @@ import datetime as dt
 import pytest
 
 from hoopframe.operators.integrity import IntegrityError
-from hoopframe.plans import curated, incremental, loads
+from hoopframe.plans import incremental, loads
+from hoopframe.plans.curated import CURATED_TABLES_SQL
 from hoopframe.session import new_run_dir
 from hoopframe.sources.raw import RawTables
 from tests import fixture
-from tests.conftest import data_dir, normalise
+from tests.conftest import data_dir, duck_views, normalise
 
 
 def _store(spark):
@@ -48,8 +49,10 @@ def test_corrections_rerun_is_stable(spark, tmp_path):
 
 
 def test_player_batches_equal_full_load(spark):
-    raw = RawTables(spark, data_dir("sf0.01"))
-    expected = normalise(curated.curate_player(raw.player_raw).collect())
+    folder = data_dir("sf0.01")
+    raw = RawTables(spark, folder)
+    expected = normalise(duck_views(folder).execute(
+        CURATED_TABLES_SQL + incremental.PLAYER_INCREMENTAL_MERGE_SQL).fetchall())
     for seed, order in ((1, 1), (2, -1)):
         store = _store(spark)
         batches = raw.player_raw.randomSplit([0.2, 0.5, 0.3], seed=seed)
@@ -59,8 +62,10 @@ def test_player_batches_equal_full_load(spark):
 
 
 def test_arrival_batches_equal_full_load(spark):
-    raw = RawTables(spark, data_dir("sf0.01"))
-    expected = normalise(curated.curate_plays(raw.plays_raw, raw.player_raw).collect())
+    folder = data_dir("sf0.01")
+    raw = RawTables(spark, folder)
+    expected = normalise(duck_views(folder).execute(
+        CURATED_TABLES_SQL + incremental.PLAYS_INCREMENTAL_BY_ARRIVAL_SQL).fetchall())
     store = _store(spark)
     for through in (dt.date(2010, 1, 1), dt.date(2016, 6, 30), None):
         result = incremental.append_lines_by_arrival(

@@ -134,8 +134,10 @@ def test_full_load_matches_definitions(spark):
     store = _store(spark)
     sizes = dict(loads.load_all_curated(store, RawTables(spark, folder)).collect())
     con = duck_views(folder)
-    for name in ("player", "team", "game", "plays"):
-        expected = con.execute(CURATED_TABLES_SQL + f"SELECT * FROM {name}").fetchall()
+    reference = {"player": loads.LOAD_PLAYER_SQL, "team": loads.LOAD_TEAM_SQL,
+                 "game": loads.LOAD_GAME_SQL, "plays": loads.LOAD_PLAYS_SQL}
+    for name, sql in reference.items():
+        expected = con.execute(CURATED_TABLES_SQL + sql).fetchall()
         assert sizes[name] == len(expected)
         assert normalise(store.read(name).collect()) == normalise(expected)
     derived = curated_from(spark, folder)
