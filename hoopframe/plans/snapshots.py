@@ -5,7 +5,8 @@ later changes to the curated tables do not show in reports run on it.  Two
 layouts serve the reports' access paths: game and plays bucketed alike on
 ``game_id``, so the game-to-line join reads both sides without a shuffle,
 and game and plays partitioned by season, so a season filter reads one
-season's files only.
+season's files only.  A published summary of the city report for every
+nickname serves single-nickname requests from a small table.
 """
 
 from __future__ import annotations
@@ -17,6 +18,7 @@ from pyspark.sql import functions as F
 
 from hoopframe.operators.integrity import key_violations, require
 from hoopframe.plans.curated import Curated
+from hoopframe.plans.reports import team_points_by_city_all_nicknames
 from hoopframe.schemas import CURATED_SPECS, GAME, LOAD_ORDER, PLAYS
 
 _IDENTIFIER = re.compile(r"^[A-Za-z_][A-Za-z0-9_]*$")
@@ -120,3 +122,21 @@ def read_season_plays(spark: SparkSession, namespace: str) -> DataFrame:
     """The season-partitioned plays snapshot: declared columns, season last."""
     return spark.table(f"{namespace}.plays").select(
         *[f.name for f in PLAYS.fields], "season")
+
+
+def publish_city_points(spark: SparkSession, curated: Curated, namespace: str,
+                        location: str) -> DataFrame:
+    """Publish the city report for every nickname as ``namespace.city_points``
+    (one job over all lines), so a single-nickname request reads only that
+    small table; return the published table."""
+    ns = _namespace(spark, namespace, location)
+    summary = team_points_by_city_all_nicknames(curated.team, curated.game, curated.plays)
+    summary.write.mode("overwrite").saveAsTable(f"{ns}.city_points")
+    return spark.table(f"{ns}.city_points")
+
+
+def city_points_for(summary: DataFrame, nickname: str) -> DataFrame:
+    """The city report for one nickname from the published summary, in the
+    report's order; equal to running the report on the tables."""
+    return (summary.where(F.col("nickname") == F.lit(nickname))
+            .orderBy(F.desc_nulls_first("points"), F.asc_nulls_last("game_city")))

@@ -10,6 +10,7 @@ from hoopframe import jobs
 from hoopframe.plans import reports, snapshots
 from hoopframe.plans.curated import Curated, curated_from
 from hoopframe.schemas import CURATED_SPECS
+from hoopframe.session import new_run_dir
 from tests.conftest import data_dir, normalise
 
 
@@ -65,3 +66,14 @@ def test_partitioned_layout_prunes_and_keeps_text_season(spark, folder):
                                      game, "2019").collect()
     assert r3 == reports.free_throw_accuracy(derived.player, derived.plays,
                                              derived.game, "2019").collect()
+
+
+def test_city_points_summary_answers_each_nickname(spark, folder):
+    derived = curated_from(spark, folder)
+    summary = snapshots.publish_city_points(spark, derived, "t_serving",
+                                            new_run_dir(spark, "catalog/t_serving"))
+    nicknames = [r.nickname for r in derived.team.select("nickname").distinct().collect()]
+    for nickname in nicknames[:5] + ["Thunderhawks", "nobody"]:
+        expected = reports.team_points_by_city(derived.team, derived.game, derived.plays,
+                                               nickname).collect()
+        assert snapshots.city_points_for(summary, nickname).collect() == expected
