@@ -54,6 +54,9 @@ def work_root(spark: SparkSession) -> str:
     if not root:
         raise RuntimeError(
             "spark.checkpoint.dir is not set; point it at a shared folder")
+    if root.startswith("file:"):
+        # A local folder: the plain path names the same place.
+        root = "/" + root[len("file:"):].lstrip("/")
     return root.rstrip("/")
 
 
