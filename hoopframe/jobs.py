@@ -1,8 +1,11 @@
 """Runnable jobs: each takes a session and the folder holding the raw tables.
 
-These are the entry points a scheduler calls.  Each reads the raw tables,
-derives what it needs with the library, and returns a lazy DataFrame; the
-caller decides whether to collect, count or write it.
+These are the entry points a scheduler calls.  Each reads the raw tables
+and derives what it needs with the library.  Read-only jobs return a lazy
+DataFrame and leave collecting, counting or writing to the caller; jobs
+that write (loads, snapshots, extracts, quarantines, models) do so when
+called, under a fresh folder in the shared work folder, and return what
+they wrote.
 """
 
 from __future__ import annotations
@@ -19,8 +22,8 @@ from hoopframe.plans import (
     loads,
     models,
     quality,
-    report_sql,
     ratings,
+    report_sql,
     reports,
     snapshots,
 )
