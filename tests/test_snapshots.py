@@ -77,3 +77,18 @@ def test_city_points_summary_answers_each_nickname(spark, folder):
         expected = reports.team_points_by_city(derived.team, derived.game, derived.plays,
                                                nickname).collect()
         assert snapshots.city_points_for(summary, nickname).collect() == expected
+
+
+def test_snapshot_does_not_follow_later_changes(spark, folder):
+    from hoopframe.plans import incremental, loads
+    from hoopframe.sources.raw import RawTables
+    raw = RawTables(spark, folder)
+    store = loads.curated_store(spark, new_run_dir(spark, "test-snapshot-store"))
+    loads.load_all_curated(store, raw)
+    snapshots.snapshot_tables(spark, loads.curated_tables(store), "t_frozen",
+                              new_run_dir(spark, "catalog/t_frozen"))
+    before = normalise(spark.table("t_frozen.plays").collect())
+    changed = incremental.upsert_corrections(store, raw.plays_corrections,
+                                             new_run_dir(spark, "test-quarantine"))
+    assert normalise(changed.collect()) != before
+    assert normalise(spark.table("t_frozen.plays").collect()) == before
