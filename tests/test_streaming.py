@@ -105,3 +105,55 @@ def test_corrections_stream_in_any_order_then_compaction(spark, raw):
     compacted = ingest.compact_corrections(store)
     assert normalise(compacted.collect()) == normalise(expected.collect())
     assert store.read("corrections").count() == 0
+
+
+def test_live_box_state_survives_restart(spark, raw):
+    from hoopframe.streaming import aggregates
+    root = new_run_dir(spark, "test-stream")
+    fixed = loads.curated_store(spark, f"{root}/curated")
+    loads.load_all_curated(fixed, raw)
+    c = loads.curated_tables(fixed)
+    years = [r[0] for r in raw.plays_raw.select(F.year("received_at")).distinct()
+             .orderBy(1).collect()]
+    feed = f"{root}/feed"
+    _feed(raw.plays_raw, feed, years[: len(years) // 2])
+    store = aggregates.changelog_store(spark, f"{root}/out", aggregates.BOX_SCHEMA)
+    aggregates.stream_live_game_box(read_feed(spark, feed, PLAYS_RAW, 3), c.player,
+                                    store, f"{root}/checkpoint")
+    _feed(raw.plays_raw, feed, years[len(years) // 2:])
+    store = aggregates.changelog_store(spark, f"{root}/out", aggregates.BOX_SCHEMA)
+    got = aggregates.stream_live_game_box(read_feed(spark, feed, PLAYS_RAW, 3), c.player,
+                                          store, f"{root}/checkpoint")
+    expected = c.plays.groupBy("game_id", "team_id").agg(
+        F.count(F.lit(1)).alias("lines"), F.count("player_points").alias("players_played"),
+        F.sum("player_points").alias("points"),
+        F.sum("free_throws_successful").alias("ft_made"),
+        F.sum("free_throws_attempted").alias("ft_attempted"))
+    assert normalise(got.collect()) == normalise(expected.collect())
+
+
+def test_points_by_date_sets_late_lines_aside(spark, raw):
+    from hoopframe.streaming import aggregates
+    root = new_run_dir(spark, "test-stream")
+    fixed = loads.curated_store(spark, f"{root}/curated")
+    loads.load_all_curated(fixed, raw)
+    c = loads.curated_tables(fixed)
+    years = [r[0] for r in raw.plays_raw.select(F.year("received_at")).distinct()
+             .orderBy(1).collect()]
+    feed = f"{root}/feed"
+    _feed(raw.plays_raw, feed, years)
+    store = aggregates.changelog_store(spark, f"{root}/out", aggregates.DATE_SCHEMA)
+    counted = aggregates.stream_points_by_game_date(
+        read_feed(spark, feed, PLAYS_RAW, 4), c.player, c.game, store,
+        f"{root}/late", f"{root}/checkpoint", late_days=7)
+    late = spark.read.parquet(f"{root}/late")
+    first = (raw.plays_raw.join(raw.player_raw.select("player_id"), "player_id", "left_semi")
+             .groupBy("game_id", "team_id", "game_city", "player_id", "free_throws_successful",
+                      "free_throws_attempted", "player_points")
+             .agg(F.min("received_at").alias("received_at"))
+             .join(c.game.select("game_id", F.col("game_date_est").alias("game_date"))
+                   .where(F.col("game_date").isNotNull()), "game_id"))
+    cutoff = F.date_add("game_date", 8).cast("timestamp_ntz")
+    assert late.count() == first.where(F.col("received_at") >= cutoff).count()
+    assert counted.agg(F.sum("lines")).first()[0] == \
+        first.where(F.col("received_at") < cutoff).count()
