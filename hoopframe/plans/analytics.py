@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from hoopframe.functions import distinct_sorted, parse_dmy
 from hoopframe.operators.rows import rank_desc, top_n_with_ties
-from hoopframe.operators.sequences import longest_run, runs_of_equal
+from hoopframe.operators.sequences import longest_run, runs_of_equal, trailing_mean
 
 
 def _team_sides(game: DataFrame) -> DataFrame:
@@ -212,13 +212,16 @@ PLAYER_ORDER = ["game_date", "game_id", "team_id"]
 def rolling_player_points(plays: DataFrame, game: DataFrame,
                           window_lines: int = 10) -> DataFrame:
     """Mean of the non-NULL points over each line and the player's
-    ``window_lines - 1`` preceding lines, in game-date order."""
-    w = (Window.partitionBy("player_id").orderBy(*PLAYER_ORDER)
-         .rowsBetween(-(window_lines - 1), 0))
-    return (lines_with_date(plays, game)
-            .select("game_id", "team_id", "player_id", "game_date",
-                    F.avg(F.col("player_points").cast("double")).over(w)
-                    .alias("rolling_points")))
+    ``window_lines - 1`` preceding lines, in game-date order.
+
+    Computed from running totals over range-partitioned lines, so even a
+    player holding a large share of all lines is spread over many tasks.
+    """
+    lines = lines_with_date(plays, game).select(
+        "game_id", "team_id", "player_id", "game_date", "player_points")
+    return trailing_mean(lines, "player_id", PLAYER_ORDER, "player_points",
+                         window_lines, "rolling_points").select(
+        "game_id", "team_id", "player_id", "game_date", "rolling_points")
 
 
 def scoring_streaks(plays: DataFrame, game: DataFrame,

@@ -53,3 +53,33 @@ def test_team_aggregations_combine_before_the_shuffle(spark):
     plan = _plan(latest_per_key(rows, ["player_id"], "season", "player_name"))
     assert "partial_min" in plan
     assert "Window" not in plan
+
+
+def test_trailing_mean_with_a_hot_key(spark):
+    import random
+
+    import pandas as pd
+
+    from hoopframe.operators.sequences import trailing_mean
+    rng = random.Random(5)
+    rows = []
+    for i in range(3000):
+        key = 1 if i % 3 == 0 else rng.randint(2, 400)
+        value = None if rng.random() < 0.1 else rng.randint(0, 40)
+        rows.append((key, i, value))
+    df = spark.createDataFrame(rows, "k int, t int, v int")
+    got = {(r.k, r.t): r.m for r in
+           trailing_mean(df, "k", ["t"], "v", 10, "m").collect()}
+    pdf = pd.DataFrame(rows, columns=["k", "t", "v"]).sort_values(["k", "t"])
+    pdf["m"] = (pdf.groupby("k")["v"]
+                .transform(lambda s: s.astype("float").rolling(10, min_periods=1).mean()))
+    assert len(got) == len(rows)
+    for k, t, m in pdf[["k", "t", "m"]].itertuples(index=False):
+        if pd.isna(m):
+            assert got[(k, t)] is None
+        else:
+            assert abs(got[(k, t)] - m) < 1e-9
+    # The hot key's rows are spread over several range partitions.
+    slices = (df.repartitionByRange(8, "k", "t").where("k = 1")
+              .select(F.spark_partition_id().alias("p")).distinct().count())
+    assert slices > 1
