@@ -14,69 +14,73 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def _undirected(edges: DataFrame, src: str, dst: str) -> DataFrame:
-    e = edges.select(F.col(src).alias("a"), F.col(dst).alias("b"))
-    return e.unionByName(e.select(F.col("b").alias("a"), F.col("a").alias("b"))) \
-            .where(F.col("a") != F.col("b")).distinct()
+def _with_least_neighbour(links: DataFrame) -> DataFrame:
+    """Links ``a, b`` with ``least``, the smallest of ``a`` and its ``b``s.
+
+    The minimum is combined on every task before the shuffle, and the join can
+    split a vertex with very many links over several tasks.
+    """
+    least = links.groupBy("a").agg(F.least(F.min("b"), F.col("a")).alias("least"))
+    return links.join(least, "a")
+
+
+def _large_star(links: DataFrame) -> DataFrame:
+    """Link every larger neighbour of a vertex to its smallest neighbour."""
+    both = links.unionByName(links.select(F.col("b").alias("a"), F.col("a").alias("b")))
+    return (_with_least_neighbour(both).where(F.col("b") > F.col("a"))
+            .select(F.col("b").alias("a"), F.col("least").alias("b")).distinct())
+
+
+def _small_star(links: DataFrame) -> DataFrame:
+    """Link a vertex and its smaller neighbours to the smallest of them."""
+    found = _with_least_neighbour(links)
+    return (found.select("a", F.col("least").alias("b"))
+            .unionByName(found.select(F.col("b").alias("a"), F.col("least").alias("b")))
+            .where(F.col("a") != F.col("b")).distinct())
 
 
 def connected_components(edges: DataFrame, src: str, dst: str,
                          vertices: DataFrame | None = None,
-                         vertex: str = "id",
-                         max_iterations: int = 200) -> DataFrame:
+                         vertex: str = "id") -> DataFrame:
     """Label each vertex with the smallest vertex id in its component.
 
-    Min-label propagation: every round, each vertex takes the smallest label
-    among itself and its neighbours.  Vertices without edges keep their own
-    id.  Returns ``vertex, component``.
+    Alternates large-star and small-star steps (Kiveris et al., "Connected
+    Components in MapReduce and Beyond") until the links no longer change;
+    they then join every vertex to its component's smallest id.  The number of
+    rounds grows with the logarithm of the vertex count, also on long chains.
+    Vertices without edges keep their own id.  Returns ``vertex, component``.
     """
-    links = _undirected(edges, src, dst).checkpoint()
-    ids = links.select(F.col("a").alias(vertex))
+    ends = edges.select(F.col(src).alias("a"), F.col(dst).alias("b"))
+    links = (ends.where(F.col("a") != F.col("b"))
+             .select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b"))
+             .distinct().checkpoint())
+    fingerprint = None
+    while True:
+        seen = links.agg(F.count(F.lit(1)), F.bit_xor(F.xxhash64("a", "b")),
+                         F.bit_xor(F.xxhash64("b", "a"))).first()
+        if seen == fingerprint:
+            break
+        fingerprint = seen
+        links = _small_star(_large_star(links)).checkpoint()
+    ids = links.select(F.col("b").alias(vertex)).unionByName(
+        ends.select(F.col("a").alias(vertex))).unionByName(ends.select(F.col("b").alias(vertex)))
     if vertices is not None:
         ids = ids.unionByName(vertices.select(vertex))
-    labels = ids.distinct().withColumn("component", F.col(vertex)).checkpoint()
-    for _ in range(max_iterations):
-        offers = (links.join(labels.withColumnRenamed(vertex, "a"), "a")
-                  .groupBy(F.col("b").alias(vertex))
-                  .agg(F.min("component").alias("_offer")))
-        updated = (labels.join(offers, vertex, "left")
-                   .select(vertex, F.least("component", F.coalesce("_offer", "component"))
-                           .alias("component"))).checkpoint()
-        changed = (updated.join(labels.withColumnRenamed("component", "_old"), vertex)
-                   .where(F.col("component") != F.col("_old")).limit(1).count())
-        labels = updated
-        if changed == 0:
-            return labels
-    raise RuntimeError("connected components did not converge")
+    return (ids.distinct().join(links.select(F.col("a").alias(vertex), "b"), vertex, "left")
+            .select(vertex, F.coalesce("b", vertex).alias("component")))
 
 
 def components_through_groups(members: DataFrame, member: str,
-                              group: Sequence[str],
-                              max_iterations: int = 200) -> DataFrame:
+                              group: Sequence[str]) -> DataFrame:
     """Components of members linked by sharing a group.
 
-    The graph is kept bipartite, member to group, so a group of k members
-    contributes k links instead of k * (k - 1) / 2 pairs.  Returns
-    ``member, component`` where component is the smallest member id.
+    Every member is linked to the smallest member of each of its groups, so a
+    group of k members contributes k links instead of k * (k - 1) / 2 pairs.
+    Returns ``member, component`` where component is the smallest member id.
     """
-    group = list(group)
-    links = members.select(member, *group).distinct().checkpoint()
-    labels = (links.select(member).distinct()
-              .withColumn("component", F.col(member)).checkpoint())
-    for _ in range(max_iterations):
-        group_min = (links.join(labels, member).groupBy(*group)
-                     .agg(F.min("component").alias("_group_min")))
-        offers = (links.join(group_min, group).groupBy(member)
-                  .agg(F.min("_group_min").alias("_offer")))
-        updated = (labels.join(offers, member, "left")
-                   .select(member, F.least("component", F.coalesce("_offer", "component"))
-                           .alias("component"))).checkpoint()
-        changed = (updated.join(labels.withColumnRenamed("component", "_old"), member)
-                   .where(F.col("component") != F.col("_old")).limit(1).count())
-        labels = updated
-        if changed == 0:
-            return labels
-    raise RuntimeError("connected components did not converge")
+    rows = members.select(member, *group).distinct()
+    least = rows.groupBy(*group).agg(F.min(member).alias("_least"))
+    return connected_components(rows.join(least, list(group)), member, "_least", vertex=member)
 
 
 def with_component_size(labels: DataFrame) -> DataFrame:
