@@ -11,10 +11,19 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hoopframe.llm import bpe, quality_rules, simhash
+from hoopframe.llm import (
+    bpe,
+    decontaminate,
+    html_text,
+    pii,
+    quality_rules,
+    simhash,
+    substring_dedup,
+)
 from hoopframe.llm.tables import read_table
 
 RANK_FILE = "byte_bpe_multi_50k.tiktoken"
+SURROGATE_KEY = os.environ.get("SURROGATE_KEY", "corpus")
 
 
 def rank_file(folder: str | None = None) -> str:
@@ -47,3 +56,28 @@ def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     found = simhash.near_duplicates(read_table(spark, data_dir, "documents"),
                                     shingle_words=3, distance=2)
     return found.withColumn("fingerprint", simhash.hex_digits(F.col("fingerprint")))
+
+
+def repeated_passages_removed(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document without the passages of 13 words or more that a document
+    with a smaller id already holds, as counts and a digest."""
+    docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
+    return substring_dedup.remove_repeats(docs, window_words=13).select(
+        "doc_id", "n_words", "n_removed", F.sha2("kept_text", 256).alias("kept_sha256"))
+
+
+def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every benchmark item that stands in a document, with that document."""
+    items = decontaminate.question_and_answer(read_table(spark, data_dir, "benchmark"))
+    return decontaminate.find_leaks(read_table(spark, data_dir, "documents"), items)
+
+
+def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The main text of every web page."""
+    pages = html_text.extract_text(read_table(spark, data_dir, "pages"))
+    return pages.select("page_id", "url", "text", F.length("text").cast("bigint").alias("n_chars"))
+
+
+def surrogates_for_private_data(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document with personal data replaced by surrogates."""
+    return pii.replace_entities(read_table(spark, data_dir, "documents"), key=SURROGATE_KEY)
