@@ -50,10 +50,9 @@ def connected_components(edges: DataFrame, src: str, dst: str,
     rounds grows with the logarithm of the vertex count, also on long chains.
     Vertices without edges keep their own id.  Returns ``vertex, component``.
     """
-    ends = edges.select(F.col(src).alias("a"), F.col(dst).alias("b"))
-    links = (ends.where(F.col("a") != F.col("b"))
-             .select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b"))
-             .distinct().checkpoint())
+    ends = edges.select(F.greatest(src, dst).alias("a"), F.least(src, dst).alias("b")) \
+        .distinct().checkpoint()
+    links = ends.where(F.col("a") != F.col("b"))
     fingerprint = None
     while True:
         seen = links.agg(F.count(F.lit(1)), F.bit_xor(F.xxhash64("a", "b")),
