@@ -8,14 +8,16 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hoopframe.llm import (
     bpe,
     decontaminate,
     html_text,
+    language,
     pii,
+    quality_model,
     quality_rules,
     simhash,
     substring_dedup,
@@ -81,3 +83,28 @@ def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
 def surrogates_for_private_data(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document with personal data replaced by surrogates."""
     return pii.replace_entities(read_table(spark, data_dir, "documents"), key=SURROGATE_KEY)
+
+
+def _remainder(column: str, parts: int) -> Column:
+    return F.crc32(F.col(column).cast("string")) % parts
+
+
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's probability of good quality; a quarter of the labels is
+    held out, so accuracy can be measured on it."""
+    docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
+    labels = read_table(spark, data_dir, "labels").select("doc_id", "quality")
+    network = quality_model.learn_quality(
+        labels.where(_remainder("doc_id", 4) != 2).join(docs, "doc_id"))
+    return (docs.select("doc_id", (_remainder("doc_id", 4) == 2).alias("held_out"),
+                        quality_model.quality_column(docs, network, F.col("text")).alias("score"))
+            .withColumn("predicted", (F.col("score") >= 0.7).cast("int")))
+
+
+def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's main language, learned from two thirds of the table."""
+    docs = read_table(spark, data_dir, "documents").select("doc_id", "text", "lang")
+    model = language.learn_languages(docs.where(_remainder("doc_id", 3) != 1))
+    return docs.select("doc_id", (_remainder("doc_id", 3) == 1).alias("held_out"),
+                       language.language_column(docs, model, F.col("text")).alias("found")).select(
+        "doc_id", "held_out", "found.*")
