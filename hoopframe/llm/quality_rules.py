@@ -50,6 +50,9 @@ RULES = (
     Rule("stop_word_ratio", least=0.02),
     Rule("dup_line_ratio", most=0.5),
 )
+MEASURES = ("n_words", "word_chars", "n_symbols", "n_lines", "n_dup_lines", "n_stop_words",
+            "n_repeat_words", "repeat_word_percent", "mean_word_chars", "symbol_ratio",
+            "stop_word_ratio", "dup_line_ratio", "base_failed", "kept")
 
 
 def _repeated_windows(docs: DataFrame) -> DataFrame:
@@ -123,5 +126,9 @@ def apply_rules(docs: DataFrame, base: tuple[Rule, ...] = BASE_RULES,
     def all_hold(table: tuple[Rule, ...]) -> Column:
         return reduce(lambda a, b: a & b, [rule.holds() for rule in table], F.lit(True))
 
-    return (measure_quality(docs).withColumn("base_failed", ~all_hold(base))
-            .withColumn("kept", ~F.col("base_failed") & all_hold(rules)))
+    judged = (measure_quality(docs).withColumn("base_failed", ~all_hold(base))
+              .withColumn("kept", ~F.col("base_failed") & all_hold(rules)))
+    # Spark moves a filter on the verdict below these projections and repeats their
+    # expressions there, many times over; it does not do so through a generated row.
+    given = [c for c in docs.columns if c not in MEASURES]
+    return judged.select(*given, F.inline(F.array(F.struct(*MEASURES))))
