@@ -21,7 +21,8 @@ VOID = set("area base br col embed hr img input link meta param source track wbr
 INLINE = set("a abbr acronym b bdi bdo big cite code data del dfn em font i ins kbd label mark q "
              "rp rt ruby s samp small span strike strong sub sup time tt u var wbr".split())
 UNITS = {"article", "main"}
-CONTAINERS = UNITS | {"body", "div", "section", "td"}
+ROOT = {"html", "body"}  # often left out, so they are not part of a path
+CONTAINERS = UNITS | {"", "div", "section", "td"}
 # Elements that never hold article text, whatever their class.
 BOILERPLATE_TAGS = set("aside button dialog footer form head iframe menu nav noscript object "
                        "script select style svg template textarea title".split())
@@ -35,6 +36,7 @@ BOILERPLATE_WORDS = re.compile(
     r"signup|social|sponsor\w*|subscribe|toolbar|widgets?)$")
 _WORD = re.compile(r"[a-z]+|[A-Z][a-z]*")
 PARENT_SHARE = 0.5
+HOST_PARTS = 64
 
 
 def _is_boilerplate(tag: str, attrs: dict[str, str | None], in_unit: bool) -> bool:
@@ -42,7 +44,7 @@ def _is_boilerplate(tag: str, attrs: dict[str, str | None], in_unit: bool) -> bo
         return True
     if tag == "header":
         return not in_unit
-    if tag in ("html", "body", *UNITS) and "comment" not in (attrs.get("class") or "").lower():
+    if tag in ROOT | UNITS and "comment" not in (attrs.get("class") or "").lower():
         return False
     names = f"{attrs.get('class') or ''} {attrs.get('id') or ''}".split()
     return any(BOILERPLATE_WORDS.match(word.lower()) for name in names
@@ -57,7 +59,7 @@ class PageReader(HTMLParser):
     def __init__(self, html: str):
         super().__init__(convert_charrefs=True)
         self.blocks: list[tuple[str, str, int]] = []
-        self.paths: set[str] = set()
+        self.paths: set[str] = {""}
         self._open: list[tuple[str, str, bool]] = [("", "", False)]
         self._text: list[str] = []
         self._linked = 0
@@ -93,7 +95,7 @@ class PageReader(HTMLParser):
                     break
         _, path, skipped = self._open[-1]
         named = dict(attrs)
-        if tag not in INLINE:
+        if tag not in INLINE | ROOT:
             classes = sorted(re.sub(r"\d+", "#", c) for c in (named.get("class") or "").split())
             path = ">".join([path, ".".join([tag, *classes])])
         in_unit = any(open_tag in UNITS for open_tag, _, _ in self._open)
@@ -134,11 +136,12 @@ class PageReader(HTMLParser):
         return scores
 
     def text_below(self, path: str | None) -> str:
-        """Blocks below ``path`` or, if the page has no such element, below its
-        own best container, separated by empty lines."""
+        """Blocks below ``path``, separated by empty lines.  A page without such an
+        element is read below its own article, or else its own best container."""
         if path not in self.paths:
             scores = self.container_scores()
-            path = max(sorted(scores), key=scores.get, default="")
+            units = [p for p in self.paths if p.split(">")[-1].split(".")[0] in UNITS]
+            path = max(sorted(units or scores), key=lambda p: scores.get(p, 0.0), default="")
         return "\n\n".join(text for at, text, _ in self.blocks
                            if at == path or at.startswith(path + ">"))
 
@@ -148,7 +151,7 @@ class PageReader(HTMLParser):
 def _votes(pages: pa.Array) -> pa.Array:
     kind = pa.list_(pa.struct([("path", pa.string()), ("score", pa.float64())]))
     return pa.array([[{"path": p, "score": s} for p, s in
-                      PageReader(html or "").container_scores().items()]
+                      PageReader(html or "").container_scores().items() if p]
                      for html in pages.to_pylist()], kind)
 
 
@@ -160,7 +163,8 @@ def _extract(pages: pa.Array, paths: pa.Array) -> pa.Array:
 
 def host_paths(pages: DataFrame) -> DataFrame:
     """``_host, _path``: for each host the container path with the highest sum of
-    scores; ties go to the path that sorts last."""
+    scores; ties go to the path that sorts last.  The page as a whole is no
+    candidate, since it says nothing about where the article lies."""
     votes = (pages.where(F.col("_host") != "")
              .select("_host", F.explode(_votes(F.col("html"))).alias("vote"))
              .groupBy("_host", "vote.path").agg(F.sum("vote.score").alias("score")))
@@ -179,5 +183,10 @@ def extract_text(pages: DataFrame) -> DataFrame:
     host = F.lower(F.regexp_extract(F.coalesce("url", F.lit("")),
                                     r"^[A-Za-z][A-Za-z0-9+.-]*://(?:[^/?#@]*@)?([^/?#:]+)", 1))
     hosted = pages.withColumn("_host", host)
-    return (hosted.join(host_paths(hosted), "_host", "left")
-            .withColumn("text", _extract(F.col("html"), F.col("_path"))).drop("_host", "_path"))
+    # A host may own a large part of all pages, so its pages are dealt to several
+    # tasks and its path goes to each of them.
+    paths = host_paths(hosted).withColumn("_part", F.explode(F.sequence(F.lit(0), F.lit(HOST_PARTS - 1))))
+    part = F.pmod(F.xxhash64("html", "url"), F.lit(HOST_PARTS)).cast("int")
+    return (hosted.withColumn("_part", part).join(paths, ["_host", "_part"], "left")
+            .withColumn("text", _extract(F.col("html"), F.col("_path")))
+            .drop("_host", "_part", "_path"))

@@ -129,13 +129,15 @@ class ByteConvNet:
         return self
 
 
-def learn_quality(labelled: DataFrame, rows: int = 3000, sample_bytes: int = 8192) -> ByteConvNet:
-    """Train on ``text, quality`` (1 good, 0 poor) of at most ``rows`` rows, those
-    with the smallest hashes of their text.
-
-    This bounds the driver's memory: a text longer than ``sample_bytes`` is
-    represented by chunks taken at even distances over its whole length.  Rows
-    without text or label are left out; without any rows the network is untrained.
+def learn_quality(docs: DataFrame, labels: DataFrame, rows: int = 3000,
+                  sample_bytes: int = 8192) -> ByteConvNet:
+    """Train on the ``text`` of ``docs`` with the ``quality`` (1 good, 0 poor) that
+    ``labels`` give by ``doc_id``.
+
+    At most ``rows`` labels are used, those with the smallest hashes of their id,
+    and a text longer than ``sample_bytes`` is represented by chunks taken at even
+    distances over its whole length; this bounds the driver's memory.  Rows without
+    text or label are left out; without any rows the network is untrained.
     """
     @F.arrow_udf("binary")
     def sampled(texts: pa.Array) -> pa.Array:
@@ -148,12 +150,14 @@ def learn_quality(labelled: DataFrame, rows: int = 3000, sample_bytes: int = 819
             parts.append(data)
         return pa.array(parts, pa.binary())
 
-    usable = labelled.where(F.col("text").isNotNull() & F.col("quality").isNotNull())
-    chosen = (usable.select(F.xxhash64("text").alias("place"), "quality", "text")
-              .orderBy("place", "text", "quality").limit(rows)
-              .select("quality", sampled(F.col("text")).alias("data")).toArrow())
-    return ByteConvNet().fit([bytes(d) for d in chosen["data"].to_pylist()],
-                             np.array(chosen["quality"].to_pylist(), np.float32))
+    chosen = (labels.where(F.col("quality").isNotNull()).select("doc_id", "quality")
+              .orderBy(F.xxhash64("doc_id"), "doc_id", "quality").limit(rows))
+    # At most ``rows`` pairs of numbers, so the broadcast is small at any scale.
+    known = (docs.where(F.col("text").isNotNull()).join(F.broadcast(chosen), "doc_id")
+             .select("doc_id", "quality", sampled(F.col("text")).alias("data")).toArrow()
+             .sort_by([("doc_id", "ascending"), ("data", "ascending")]))
+    return ByteConvNet().fit([bytes(d) for d in known["data"].to_pylist()],
+                             np.array(known["quality"].to_pylist(), np.float32))
 
 
 def quality_column(docs: DataFrame, network: ByteConvNet, text: Column) -> Column:

@@ -94,8 +94,7 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     held out, so accuracy can be measured on it."""
     docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
     labels = read_table(spark, data_dir, "labels").select("doc_id", "quality")
-    network = quality_model.learn_quality(
-        labels.where(_remainder("doc_id", 4) != 2).join(docs, "doc_id"))
+    network = quality_model.learn_quality(docs, labels.where(_remainder("doc_id", 4) != 2))
     return (docs.select("doc_id", (_remainder("doc_id", 4) == 2).alias("held_out"),
                         quality_model.quality_column(docs, network, F.col("text")).alias("score"))
             .withColumn("predicted", (F.col("score") >= 0.7).cast("int")))

@@ -28,7 +28,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 SEED_WORDS = 5
-WORDS_AT_ONCE = 2_000_000
+WORDS_AT_ONCE = 1_000_000
 PIECES = "doc_id bigint, start int, windows int, source_doc bigint, source_start int"
 _MIX = (0xBF58476D1CE4E5B9, 0x94D049BB133111EB)
 
@@ -58,7 +58,7 @@ def _sliding_min(x: np.ndarray, width: int) -> np.ndarray:
     return x
 
 
-def _first_sources(hashes: np.ndarray, doc: np.ndarray) -> np.ndarray:
+def _first_sources(hashes: np.ndarray) -> np.ndarray:
     """For every window the position of its first occurrence; windows must be
     in document order."""
     order = np.argsort(hashes, kind="stable")
@@ -105,7 +105,7 @@ def _deal(window_words: int, blocks: int):
             return None
         start = np.flatnonzero(inside) - (np.cumsum(sizes) - sizes)[at]
         doc = np.array(ids, np.int64)[order][at]
-        first = _first_sources(hashes, doc)
+        first = _first_sources(hashes)
         known = doc[first] < doc
         local = _pieces(doc[known], start[known], doc[first][known], start[first][known])
         block = (_mixed(seed) % np.uint64(blocks)).astype(np.int32)
@@ -167,7 +167,7 @@ def _search_block(rows: pa.Table) -> pa.Table:
         offset = np.arange(len(hashes)) - np.repeat(np.cumsum(count) - count, count)
         hashes = hashes[np.repeat(begin, count) + offset]
         doc, start = np.repeat(runs["doc"], count), np.repeat(runs["start"], count) + offset
-        first = _first_sources(hashes, doc)
+        first = _first_sources(hashes)
         known = doc[first] < doc
         found = _pieces(doc[known], start[known], doc[first][known], start[first][known])
         columns = {name: np.concatenate((columns[name], found[name])) for name in columns}
@@ -193,8 +193,8 @@ def factor_pieces(docs: DataFrame, window_words: int = 13) -> DataFrame:
 
 
 def join_factors(pieces: list[dict], window_words: int) -> list[tuple[int, int]]:
-    """Word spans (first, end) of a document's factors, longest first choice at
-    every place: pieces that meet or overlap at a boundary become one span."""
+    """Word spans (first, end) that a document's factors cover; factors that meet or
+    overlap at a boundary become one span."""
     spans: list[tuple[int, int]] = []
     for first, windows in sorted((p["start"], p["windows"]) for p in pieces):
         end = first + windows + window_words - 1
