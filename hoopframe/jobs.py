@@ -374,7 +374,9 @@ def player_archetype_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def box_score_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
     c = curated_from(spark, data_dir)
-    return models.box_score_anomalies(c.plays, c.game)
+    received = RawTables(spark, data_dir).plays_raw.select(
+        "game_id", "team_id", "player_id", "player_points").distinct()
+    return models.box_score_anomalies(c.plays, c.game, received)
 
 
 def free_throw_skill_estimates(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -96,12 +96,16 @@ def game_checks(game_raw: DataFrame) -> dict[str, DataFrame]:
 
 
 def curate_plays(plays_raw: DataFrame, player_raw: DataFrame) -> DataFrame:
-    """Lines of known players, exact repeats removed, in declared order."""
+    """Lines of known players, exact repeats removed, in declared order.
+
+    Repeats are looked for by game: a player may hold a large part of all
+    lines, a game never does.
+    """
     known = keep_matching(plays_raw.select(*PLAY_COLUMNS), player_raw,
                           "player_id")
     return known.select(
         *[cut_text(c).alias(c) if c == "game_city" else F.col(c)
-          for c in PLAY_COLUMNS]).distinct()
+          for c in PLAY_COLUMNS]).repartition("game_id").distinct()
 
 
 def plays_checks(plays: DataFrame, plays_raw: DataFrame, games: DataFrame,

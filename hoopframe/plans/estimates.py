@@ -15,6 +15,9 @@ from hoopframe.plans.analytics import lines_with_season
 # Relative standard deviation of the HyperLogLog++ distinct counts: one
 # percent keeps estimates well inside a few percent of the exact count.
 DISTINCT_RSD = 0.01
+# The one count of all names can afford a larger sketch, which keeps it within
+# two percent at five standard deviations.
+NAMES_RSD = 0.004
 # Rank accuracy of approximate percentiles: the rank error is at most
 # n / QUANTILE_ACCURACY.
 QUANTILE_ACCURACY = 10_000
@@ -23,7 +26,7 @@ QUANTILE_ACCURACY = 10_000
 def approx_distinct_player_names(player: DataFrame) -> DataFrame:
     """Estimated number of distinct non-NULL player names."""
     return player.agg(
-        F.approx_count_distinct("player_name", DISTINCT_RSD)
+        F.approx_count_distinct("player_name", NAMES_RSD)
         .cast("double").alias("names_estimate"))
 
 
@@ -68,17 +71,22 @@ def heavy_hitter_cities(plays_raw: DataFrame, share: float = 0.01) -> DataFrame:
 def sampled_free_throw_rate_by_season(plays: DataFrame, game: DataFrame,
                                       fraction: float = 0.1,
                                       seed: int = 17) -> DataFrame:
-    """Each season's free-throw success rate estimated from a Bernoulli
-    sample of lines, with a standard error and a 95% interval.
+    """Each season's free-throw success rate estimated from a random sample of
+    lines, with a standard error and a 95% interval.
+
+    A line is in the sample if the hash of its key and ``seed`` is small, so
+    the sample is the same however the table is partitioned, and the rest is
+    left out before lines meet their games.
 
     The rate is a ratio estimator, sum(made) / sum(attempted) over sampled
     lines; its standard error uses the linearised variance of the ratio,
     and ``attempted_estimate`` scales the sampled attempts by 1 / fraction.
     """
-    sample = (lines_with_season(plays, game)
-              .where(F.col("free_throws_attempted").isNotNull()
-                     & F.col("free_throws_successful").isNotNull())
-              .sample(withReplacement=False, fraction=fraction, seed=seed))
+    place = F.pmod(F.xxhash64("game_id", "team_id", "player_id", F.lit(seed)), F.lit(1 << 30))
+    sample = lines_with_season(
+        plays.where(F.col("free_throws_attempted").isNotNull()
+                    & F.col("free_throws_successful").isNotNull()
+                    & (place < int(fraction * (1 << 30)))), game)
     per_season = sample.groupBy("season").agg(
         F.count(F.lit(1)).alias("sampled_lines"),
         F.sum("free_throws_successful").alias("made"),

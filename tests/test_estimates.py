@@ -5,7 +5,8 @@ from __future__ import annotations
 import pytest
 
 from hoopframe import jobs
-from hoopframe.plans.curated import CURATED_TABLES_SQL
+from hoopframe.plans.curated import CURATED_TABLES_SQL, curated_from
+from hoopframe.plans.estimates import sampled_free_throw_rate_by_season
 from tests.conftest import data_dir, duck_views
 
 
@@ -82,3 +83,10 @@ def test_sampled_rate_interval_covers_exact_rate(spark):
     assert covered >= len(rows) - 3
     for r in rows:
         assert abs(r.rate_estimate - exact[r.season]) < 0.05
+
+
+def test_sample_does_not_depend_on_partitions(spark):
+    c = curated_from(spark, data_dir("sf0.01"))
+    one, many = ({(r.season, r.sampled_lines, r.made) for r in sampled_free_throw_rate_by_season(
+        c.plays.repartition(n), c.game).collect()} for n in (1, 13))
+    assert one == many

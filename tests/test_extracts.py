@@ -12,7 +12,8 @@ import pyarrow.parquet as pq
 import pytest
 
 from hoopframe import jobs
-from hoopframe.sources.delimited import LAYOUTS
+from hoopframe.plans.extracts import trim_team_export
+from hoopframe.sources.delimited import LAYOUTS, parse_lines, rejected_lines
 from tests.conftest import data_dir
 
 INTEGER = re.compile(r"^ *[0-9]+ *$")
@@ -97,7 +98,6 @@ def test_team_export_file(spark):
 
 
 def test_team_export_writes_header_and_lines(spark, tmp_path):
-    from hoopframe.plans.extracts import trim_team_export
     from hoopframe.sources.raw import RawTables
 
     folder = data_dir("sf0.01")
@@ -112,3 +112,27 @@ def test_team_export_writes_header_and_lines(spark, tmp_path):
         assert content[0] == "league_id;team_id;nickname;city;arena"
         written.extend(content[1:])
     assert sorted(written) == sorted(r.line for r in lines.collect())
+
+
+def test_quoting_rules_on_hand_written_lines(spark):
+    # Lines made up for the test, with their expected fields written out.
+    long_name = "x;" * 50_000
+    lines = {2: f'"{long_name}";1;2019', 3: '"abc"def;1;2019', 4: '"abc;1;2019', 5: '"a""b;c";2;2018',
+             6: '"";3;', 7: ";4;2017", 8: "O'Hara \"Ace\";5;2016", 9: '"' + '""' * 40_000 + '";6;2015'}
+    table = spark.createDataFrame([("player_extract_1", n, text) for n, text in lines.items()],
+                                  "file_name string, line_no bigint, line string")
+    good = {r.line_no: (r.player_name, r.player_id, r.season)
+            for r in parse_lines(table, LAYOUTS["player"]).collect()}
+    assert good == {2: (long_name, 1, 2019), 5: ('a"b;c', 2, 2018), 6: ("", 3, None), 7: (None, 4, 2017),
+                    8: ("O'Hara \"Ace\"", 5, 2016), 9: ('"' * 40_000, 6, 2015)}
+    assert {r.line_no for r in rejected_lines(table, [LAYOUTS["player"]]).collect()} == {3, 4}
+
+
+def test_exported_line_breaks_stay_inside_quotes(spark, tmp_path):
+    teams = spark.createDataFrame([("00", 1, "Two\nLines", "City", None), ("01", 2, "Plain", None, "A;B")],
+                                  "league_id string, team_id bigint, nickname string, city string, arena string")
+    trim_team_export(teams.coalesce(1), str(tmp_path / "out"))
+    (part,) = glob.glob(str(tmp_path / "out" / "part-*"))
+    with open(part, encoding="utf-8", newline="") as file:
+        assert file.read() == ('league_id;team_id;nickname;city;arena\n'
+                               '0;1;"Two\nLines";City;\n1;2;Plain;;"A;B"\n')

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import math
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -114,7 +115,7 @@ def test_anomalies_follow_their_rules(spark, tmp_path):
     folder = fixture.write_fixture(spark, str(tmp_path / "fx"), plays_raw=bad)
     c = curated_from(spark, folder)
     kinds = {(r.kind, r.player_id, r.game_id)
-             for r in models.box_score_anomalies(c.plays, c.game).collect()}
+             for r in models.box_score_anomalies(c.plays, c.game, c.plays).collect()}
     assert ("made above attempted", 11, 103) in kinds
     assert ("points below free throws made", 13, 103) in kinds
     assert ("partly missing statistics", 12, 103) in kinds
@@ -136,3 +137,25 @@ def test_identity_relations(spark, tmp_path):
     assert got[(4, "Cy Öz")].relation == "spelling variant"
     assert got[(2, "Bo Lee")].namesake_ids == [2, 3]
     assert got[(2, "Bo Lee")].person_id == 2
+
+
+def test_free_throw_skill_recovers_a_known_prior(spark):
+    # Generated players whose skill follows Beta(15, 5); most took one free throw.
+    r = np.random.default_rng(11)
+    attempts = np.where(r.random(20_000) < 0.7, 1, r.integers(5, 60, 20_000))
+    made = r.binomial(attempts, r.beta(15, 5, 20_000))
+    lines = spark.createDataFrame(
+        [(i, int(m), int(a)) for i, (m, a) in enumerate(zip(made, attempts))],
+        "player_id bigint, free_throws_successful int, free_throws_attempted int")
+    prior = models.free_throw_skill_estimates(lines).first()
+    assert abs(prior.prior_mean - 0.75) < 0.01
+    assert 15 < prior.prior_strength < 27
+
+
+def test_score_mismatches_count_lines_of_unlisted_players(spark):
+    folder = data_dir("sf0.01")
+    c = curated_from(spark, folder)
+    listed_only = models.box_score_anomalies(c.plays, c.game, c.plays)
+    mismatch = F.col("kind") == "score differs from line points"
+    assert (jobs.box_score_anomalies(spark, folder).where(mismatch).count() * 5
+            < listed_only.where(mismatch).count())

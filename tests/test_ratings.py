@@ -141,3 +141,11 @@ def test_elo_chunking_does_not_change_ratings(spark, folder):
     assert set(whole) == set(chunked)
     for t in whole:
         assert chunked[t] == pytest.approx(whole[t], abs=1e-9)
+
+
+def test_a_long_chain_is_one_component(spark):
+    from hoopframe.operators.graph import connected_components
+
+    chain = spark.range(1000).selectExpr("id * 7919 % 1001 AS a", "(id + 1) * 7919 % 1001 AS b")
+    found = connected_components(chain, "a", "b").collect()
+    assert len(found) == 1001 and {r.component for r in found} == {0}

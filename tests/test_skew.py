@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from hoopframe.operators.rows import latest_per_key
 from hoopframe.plans import analytics, estimates
-from hoopframe.plans.curated import curated_from
+from hoopframe.plans.curated import curate_plays, curated_from
+from hoopframe.sources.raw import RawTables
 from tests.conftest import data_dir
 
 
@@ -83,3 +84,17 @@ def test_trailing_mean_with_a_hot_key(spark):
     slices = (df.repartitionByRange(8, "k", "t").where("k = 1")
               .select(F.spark_partition_id().alias("p")).distinct().count())
     assert slices > 1
+
+
+def test_repeated_lines_are_looked_for_by_game(spark):
+    """With broadcasts off the semi join deals lines by player; dropping repeats
+    must not keep that layout, since one player may hold very many lines."""
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        raw = RawTables(spark, data_dir("sf0.001"))
+        plan = curate_plays(raw.plays_raw, raw.player_raw)._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    above_join = plan.split("SortMergeJoin")[0].split("ShuffledHashJoin")[0]
+    assert "hashpartitioning(game_id" in above_join
