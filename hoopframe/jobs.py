@@ -301,6 +301,31 @@ def snapshot_partitioned_by_season(spark: SparkSession, data_dir: str,
         new_run_dir(spark, f"catalog/{namespace}"))
 
 
+def published_reports(spark: SparkSession, data_dir: str, nickname: str = "Thunderhawks",
+                      season1: str = "2019", season2: str = "2018",
+                      season: str = "2019") -> DataFrame:
+    """Publish the curated tables, then answer the three reports from them."""
+    store = _fresh_curated_store(spark)
+    loads.load_all_curated(store, RawTables(spark, data_dir))
+    c = loads.curated_tables(store)
+    return reports.all_reports(c.team, c.player, c.game, c.plays, nickname,
+                               (season1, season2), season)
+
+
+def team_points_by_city_on_snapshots(spark: SparkSession, data_dir: str,
+                                     nickname: str = "Thunderhawks",
+                                     namespace: str = "box_snapshots_for_reports") -> DataFrame:
+    """The city report read from freshly published bucketed snapshots."""
+    snapshot_bucketed(spark, data_dir, namespace)
+    team, game, plays = (spark.table(f"{namespace}.{name}") for name in ("team", "game", "plays"))
+    return reports.team_points_by_city(team, game, plays, nickname)
+
+
+def season_standings_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    c = curated_from(spark, data_dir)
+    return analytics.season_standings_history(c.game, c.team)
+
+
 def apply_plays_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the curated tables, then upsert the correction feed into plays."""
     raw = RawTables(spark, data_dir)

@@ -53,6 +53,38 @@ def league_standings(game: DataFrame, team: DataFrame) -> DataFrame:
         rank_desc(["league_id", "season"], "win_pct").alias("rank"))
 
 
+def season_standings_history(game: DataFrame, team: DataFrame) -> DataFrame:
+    """Standings of every league after each day on which one of its teams played
+    a dated, decided game.
+
+    Every team of a league and season gets a row for each of these days, which is
+    what the result holds, and its wins and losses are added up over them; teams
+    without a game so far are left out.
+    """
+    decided = (game.where(F.col("game_date_est").isNotNull()
+                          & (F.col("points_home") != F.col("points_away")))
+               .withColumn("home_won", (F.col("points_home") > F.col("points_away")).cast("int")))
+    results = decided.select(F.col("home_team_id").alias("team_id"), "season",
+                             F.col("game_date_est").alias("game_date"), F.col("home_won").alias("won"))
+    results = results.unionByName(decided.select(
+        F.col("visitor_team_id").alias("team_id"), "season",
+        F.col("game_date_est").alias("game_date"), (1 - F.col("home_won")).alias("won")))
+    league = ["league_id", "season"]
+    daily = (results.join(team.select("team_id", "league_id"), "team_id")
+             .groupBy(*league, "team_id", "game_date")
+             .agg(F.sum("won").alias("_won"), F.sum(1 - F.col("won")).alias("_lost")))
+    days = daily.select(*league, "game_date").distinct()
+    so_far = Window.partitionBy(*league, "team_id").orderBy("game_date")
+    table = (days.join(daily.select(*league, "team_id").distinct(), league)
+             .join(daily, [*league, "team_id", "game_date"], "left")
+             .withColumn("wins", F.coalesce(F.sum("_won").over(so_far), F.lit(0)))
+             .withColumn("losses", F.coalesce(F.sum("_lost").over(so_far), F.lit(0)))
+             .where(F.col("wins") + F.col("losses") > 0)
+             .withColumn("win_pct", F.col("wins").cast("double") / (F.col("wins") + F.col("losses"))))
+    return table.select(*league, "game_date", "team_id", "wins", "losses", "win_pct",
+                        rank_desc([*league, "game_date"], "win_pct").alias("rank"))
+
+
 def _scored(game: DataFrame) -> DataFrame:
     return game.where(F.col("points_home").isNotNull()
                       & F.col("points_away").isNotNull())
@@ -343,6 +375,26 @@ SELECT *, CAST(rank() OVER (PARTITION BY league_id, season ORDER BY win_pct DESC
 FROM pct
 """
 
+SEASON_STANDINGS_HISTORY_SQL = """
+, results AS (
+  SELECT t.league_id, g.season, g.game_date_est AS game_date, t.team_id,
+         (g.points_home > g.points_away) = (g.home_team_id = t.team_id) AS won
+  FROM game g JOIN team t ON t.team_id IN (g.home_team_id, g.visitor_team_id)
+  WHERE g.game_date_est IS NOT NULL AND g.points_home <> g.points_away
+), days AS (SELECT DISTINCT league_id, season, game_date FROM results)
+, standing AS (
+  SELECT d.league_id, d.season, d.game_date, r.team_id,
+         COUNT(*) FILTER (WHERE r.won) AS wins, COUNT(*) FILTER (WHERE NOT r.won) AS losses
+  FROM days d JOIN results r
+    ON r.league_id = d.league_id AND r.season = d.season AND r.game_date <= d.game_date
+  GROUP BY ALL
+)
+SELECT *, CAST(wins AS DOUBLE) / (wins + losses) AS win_pct,
+       CAST(rank() OVER (PARTITION BY league_id, season, game_date
+                         ORDER BY CAST(wins AS DOUBLE) / (wins + losses) DESC) AS INTEGER) AS rank
+FROM standing
+"""
+
 HOME_ADVANTAGE_BY_SEASON_SQL = """
 SELECT season, COUNT(*) AS games,
        COUNT(*) FILTER (WHERE points_home > points_away) AS home_wins,

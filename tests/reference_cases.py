@@ -22,6 +22,8 @@ ON_CURATED = {
     "team_points_by_venue": (jobs.team_points_by_venue, reports.TEAM_POINTS_BY_VENUE_SQL),
     "team_season_record": (jobs.team_season_record, analytics.TEAM_SEASON_RECORD_SQL),
     "league_standings": (jobs.league_standings, analytics.LEAGUE_STANDINGS_SQL),
+    "season_standings_history": (jobs.season_standings_history,
+                                 analytics.SEASON_STANDINGS_HISTORY_SQL),
     "home_advantage_by_season": (jobs.home_advantage_by_season,
                                  analytics.HOME_ADVANTAGE_BY_SEASON_SQL),
     "head_to_head_records": (jobs.head_to_head_records, analytics.HEAD_TO_HEAD_RECORDS_SQL),

@@ -92,3 +92,21 @@ def test_snapshot_does_not_follow_later_changes(spark, folder):
                                              new_run_dir(spark, "test-quarantine"))
     assert normalise(changed.collect()) != before
     assert normalise(spark.table("t_frozen.plays").collect()) == before
+
+
+def test_reports_from_stored_tables_equal_those_from_raw_data(spark):
+    folder = data_dir("sf0.01")
+    stored = jobs.published_reports(spark, folder, nickname="Thunderhawks").collect()
+    direct = {"team_points_by_city": jobs.team_points_by_city, "multi_team_players": jobs.multi_team_players,
+              "free_throw_accuracy": jobs.free_throw_accuracy}
+    for report, job in direct.items():
+        expected = job(spark, folder).withColumnsRenamed({"nickname": "name", "player_name": "name"})
+        got = [tuple(r[c] for c in expected.columns) for r in stored if r.report == report]
+        assert got and normalise(got) == normalise(expected.collect())
+    on_snapshots = jobs.team_points_by_city_on_snapshots(spark, folder).collect()
+    assert on_snapshots == jobs.team_points_by_city(spark, folder).collect()
+
+
+def test_any_text_is_a_valid_report_parameter(spark):
+    odd = "O'Hara\" OR 1=1 --"
+    assert jobs.published_reports(spark, data_dir("sf0.001"), odd, odd, odd, odd).count() == 0
