@@ -1,65 +1,65 @@
-"""Streaming aggregates over the raw line feed.
-
-Running totals live in Spark's state store, which the checkpoint carries
-across micro-batches and restarts.  Update-mode results are appended, per
-micro-batch, to a changelog published through the table set (so each batch
-lands once); the current result is the newest row of each key.
+"""Running totals over the raw line feed.
+
+Each micro-batch first drops the lines that arrived before, whenever that was,
+and appends the rest to ``seen``; what they add to the totals is appended to
+``changes`` in the same commit.  The current result is the sum of the changes.
+So no line is missed for being late or counted twice for being repeated, nothing
+is kept in memory between batches, and a busy team's lines are added up on every
+task before they are shuffled.
 """
 
 from __future__ import annotations
 
-import datetime as dt
-from collections.abc import Iterator
+from collections.abc import Callable
 
-import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from hoopframe.plans.analytics import game_dates_from_raw
 from hoopframe.plans.curated import PLAY_COLUMNS
+from hoopframe.plans.incremental import null_safe_on
+from hoopframe.schemas import PLAYS_RAW
 from hoopframe.sources.tableset import TableSet
-from hoopframe.streaming.feeds import ARRIVAL, once_per_batch, run_to_end, with_arrival
+from hoopframe.streaming.feeds import once_per_batch, run_to_end
 
-CHANGES = "changes"
+SEEN, CHANGES, TOO_LATE = "seen", "changes", "too_late"
 
 
-def changelog_store(spark, root: str, schema: T.StructType) -> TableSet:
-    return TableSet(spark, root, {CHANGES: T.StructType(
-        schema.fields + [T.StructField("batch_id", T.LongType())])})
+def totals_store(spark: SparkSession, root: str, schema: T.StructType) -> TableSet:
+    """Tables behind running totals whose rows have ``schema``."""
+    return TableSet(spark, root, {SEEN: PLAYS_RAW, CHANGES: schema, TOO_LATE: PLAYS_RAW})
 
 
-def write_changes(updates: DataFrame, store: TableSet, checkpoint: str) -> None:
-    """Append each micro-batch's updated rows, tagged with its batch id."""
-    if CHANGES not in store.manifest():
-        store.commit({CHANGES: []}, note="stream batch -1")
+def _not_seen(store: TableSet, batch: DataFrame, columns: list[str]) -> DataFrame:
+    """The first arrival of each line of the batch that equals no earlier one in
+    ``columns``.  Earlier lines are read for the batch's range of games only."""
+    others = [F.min(c).alias(c) for c in ("received_at",) if c not in columns]
+    first = (batch.groupBy(*columns).agg(*others) if others else batch.select(*columns).distinct())
+    low, high = batch.agg(F.min("game_id"), F.max("game_id")).first()
+    seen = store.read(SEEN).where(F.col("game_id").between(F.lit(low), F.lit(high)))
+    return first.join(seen, null_safe_on(first, seen, columns), "left_anti")
 
-    def apply(batch, batch_id):
-        paths = store.manifest()[CHANGES][0]
-        staged = store.stage(CHANGES, batch.withColumn("batch_id", F.lit(batch_id)))
-        return {CHANGES: paths + [staged]}
 
-    run_to_end(updates.writeStream.outputMode("update")
-               .foreachBatch(once_per_batch(store, apply)), checkpoint)
+def _add_up(lines: DataFrame, store: TableSet, checkpoint: str, columns: list[str],
+            changes: Callable[[DataFrame], dict[str, DataFrame]]) -> None:
+    """Run the stream; ``changes`` turns a batch's new lines into rows to append."""
+    if SEEN not in store.manifest():
+        store.commit({name: [] for name in store.schemas}, note="stream batch -1")
 
+    def apply(batch: DataFrame, batch_id: int) -> dict[str, list[str]]:
+        published = {name: paths for name, (paths, _) in store.manifest().items()}
+        new = store.stage(SEEN, _not_seen(store, batch, columns).sortWithinPartitions("game_id"))
+        staged = {name: store.stage(name, rows)
+                  for name, rows in changes(store.read_paths(SEEN, [new])).items()}
+        return {name: published[name] + [path] for name, path in (staged | {SEEN: new}).items()}
 
-def current_rows(store: TableSet, key: list[str]) -> DataFrame:
-    """The newest changelog row of each key."""
-    changes = store.read(CHANGES)
-    values = [c for c in changes.columns if c not in key and c != "batch_id"]
-    latest = changes.groupBy(*key).agg(
-        F.max_by(F.struct(*values), "batch_id").alias("_v"))
-    return latest.select(*key, *[F.col(f"_v.{c}").alias(c) for c in values])
+    run_to_end(lines.writeStream.foreachBatch(once_per_batch(store, apply)), checkpoint)
 
 
-def known_new_lines(lines: DataFrame, player: DataFrame,
-                    repeat_horizon: str) -> DataFrame:
-    """Lines of known players, repeats of a line within ``repeat_horizon``
-    of arrival dropped.  The player table is a static side of the join."""
-    known = lines.join(player.select("player_id"), "player_id", "left_semi")
-    return (with_arrival(known, repeat_horizon)
-            .dropDuplicatesWithinWatermark(PLAY_COLUMNS))
+def current_totals(store: TableSet, key: list[str]) -> DataFrame:
+    changes = store.read(CHANGES)
+    return changes.groupBy(*key).agg(*[F.sum(c).alias(c) for c in changes.columns if c not in key])
 
 
 BOX_SCHEMA = T.StructType([
@@ -70,17 +70,17 @@ BOX_SCHEMA = T.StructType([
 
 
 def stream_live_game_box(lines: DataFrame, player: DataFrame, store: TableSet,
-                         checkpoint: str, repeat_horizon: str = "1 day") -> DataFrame:
+                         checkpoint: str) -> DataFrame:
     """Running box score per game and team; returns the current totals."""
-    box = (known_new_lines(lines, player, repeat_horizon)
-           .groupBy("game_id", "team_id")
-           .agg(F.count(F.lit(1)).alias("lines"),
-                F.count("player_points").alias("players_played"),
-                F.sum("player_points").alias("points"),
-                F.sum("free_throws_successful").alias("ft_made"),
-                F.sum("free_throws_attempted").alias("ft_attempted")))
-    write_changes(box, store, checkpoint)
-    return current_rows(store, ["game_id", "team_id"])
+    def box(new: DataFrame) -> dict[str, DataFrame]:
+        return {CHANGES: new.groupBy("game_id", "team_id").agg(
+            F.count(F.lit(1)).alias("lines"), F.count("player_points").alias("players_played"),
+            F.sum("player_points").alias("points"), F.sum("free_throws_successful").alias("ft_made"),
+            F.sum("free_throws_attempted").alias("ft_attempted"))}
+
+    known = lines.join(player.select("player_id"), "player_id", "left_semi")
+    _add_up(known, store, checkpoint, PLAY_COLUMNS, box)
+    return current_totals(store, ["game_id", "team_id"])
 
 
 WINDOW_SCHEMA = T.StructType([
@@ -89,96 +89,41 @@ WINDOW_SCHEMA = T.StructType([
     T.StructField("lines", T.LongType()), T.StructField("points", T.LongType())])
 
 
-def stream_arrival_windows(lines: DataFrame, store: TableSet, checkpoint: str,
-                           lateness: str = "1 hour") -> DataFrame:
-    """Lines and points received per team per calendar day of arrival.
+def stream_arrival_windows(lines: DataFrame, store: TableSet, checkpoint: str) -> DataFrame:
+    """Lines and points received per team per calendar day of arrival.  Rows equal
+    in all columns, arrival time included, count once."""
+    def days(new: DataFrame) -> dict[str, DataFrame]:
+        start = F.to_date("received_at").cast("timestamp_ntz").alias("window_start")
+        return {CHANGES: new.groupBy("team_id", start).agg(
+            F.count(F.lit(1)).alias("lines"), F.sum("player_points").alias("points"))}
 
-    Rows equal in all columns, arrival time included, count once.  A day's
-    state is dropped once the watermark passes its end.
-    """
-    counted = (with_arrival(lines, lateness)
-               .dropDuplicates(PLAY_COLUMNS + ["received_at", ARRIVAL])
-               .groupBy("team_id", F.window(ARRIVAL, "1 day"),
-                        F.to_date("received_at").cast("timestamp_ntz")
-                        .alias("window_start"))
-               .agg(F.count(F.lit(1)).alias("lines"),
-                    F.sum("player_points").alias("points"))
-               .select("team_id", "window_start", "lines", "points"))
-    write_changes(counted, store, checkpoint)
-    return current_rows(store, ["team_id", "window_start"])
+    _add_up(lines, store, checkpoint, PLAY_COLUMNS + ["received_at"], days)
+    return current_totals(store, ["team_id", "window_start"])
 
 
 DATE_SCHEMA = T.StructType([
     T.StructField("team_id", T.LongType()), T.StructField("game_date", T.DateType()),
     T.StructField("lines", T.LongType()), T.StructField("points", T.LongType())])
-DATE_STATE = T.StructType([
-    T.StructField("lines", T.LongType()), T.StructField("points", T.LongType()),
-    T.StructField("scored", T.BooleanType())])
-
-_EPOCH = dt.date(1970, 1, 1)
-
-
-def _date_totals(late_days: int):
-    """State function for one (team_id, game_date): add the on-time lines,
-    emit the running totals, and drop the state once the watermark passes
-    the date's cutoff, when no line can count any more."""
-    cutoff_days = late_days + 1
-
-    def update(key, batches: Iterator[pd.DataFrame],
-               state: GroupState) -> Iterator[pd.DataFrame]:
-        if state.hasTimedOut:
-            state.remove()
-            return
-        lines, points, scored = state.get if state.exists else (0, 0, False)
-        for pdf in batches:
-            lines += len(pdf)
-            known = pdf["player_points"].dropna()
-            points += int(known.sum())
-            scored = scored or len(known) > 0
-        state.update((lines, points, scored))
-        game_date = key[1]
-        cutoff = (game_date - _EPOCH).days + cutoff_days
-        state.setTimeoutTimestamp(cutoff * 86_400_000)
-        yield pd.DataFrame({"team_id": [key[0]], "game_date": [game_date],
-                            "lines": [lines],
-                            "points": [points if scored else None]})
-    return update
-
-
-def on_time_lines(lines: DataFrame, game_dates: DataFrame,
-                  late_days: int) -> DataFrame:
-    """Lines with their game date and whether they arrived before midnight
-    starting the date plus ``late_days + 1`` days."""
-    cutoff = (F.date_add("game_date", late_days + 1).cast("timestamp_ntz"))
-    return (lines.join(game_dates, "game_id")
-            .withColumn("on_time", F.col("received_at") < cutoff))
-
-
-def stream_points_by_game_date(lines: DataFrame, player: DataFrame,
-                               game: DataFrame, store: TableSet,
-                               too_late_path: str, checkpoint: str,
-                               late_days: int = 7,
-                               repeat_horizon: str = "1 day") -> DataFrame:
-    """Lines and points per team and game date, counting lines that arrive
-    within the lateness cutoff; later lines are written to ``too_late_path``.
-    Lines of games without a date are left out."""
-    dates = game.select("game_id", F.col("game_date_est").alias("game_date")) \
-                .where(F.col("game_date").isNotNull())
-    timed = on_time_lines(known_new_lines(lines, player, repeat_horizon), dates,
-                          late_days)
-    totals = (timed.where("on_time")
-              .select("team_id", "game_date", "player_points", ARRIVAL)
-              .groupBy("team_id", "game_date")
-              .applyInPandasWithState(_date_totals(late_days), DATE_SCHEMA,
-                                      DATE_STATE, "update",
-                                      GroupStateTimeout.EventTimeTimeout))
-    late = timed.where(~F.col("on_time")).drop("on_time")
-    late_query = (late.writeStream.format("parquet").option("path", too_late_path)
-                  .option("checkpointLocation", f"{checkpoint}/too_late")
-                  .trigger(availableNow=True).start())
-    write_changes(totals, store, f"{checkpoint}/totals")
-    late_query.awaitTermination()
-    return current_rows(store, ["team_id", "game_date"])
+
+
+def stream_points_by_game_date(lines: DataFrame, player: DataFrame, game: DataFrame,
+                               store: TableSet, checkpoint: str, late_days: int = 7) -> DataFrame:
+    """Lines and points per team and game date, counting lines that arrive before
+    midnight starting the date plus ``late_days + 1`` days; later ones are set aside
+    in the store's ``too_late`` table.  Lines of games without a date are left out."""
+    dates = (game.select("game_id", F.col("game_date_est").alias("game_date"))
+             .where(F.col("game_date").isNotNull()))
+    on_time = F.col("received_at") < F.date_add("game_date", late_days + 1).cast("timestamp_ntz")
+
+    def by_date(new: DataFrame) -> dict[str, DataFrame]:
+        dated = new.join(dates, "game_id")
+        return {CHANGES: dated.where(on_time).groupBy("team_id", "game_date").agg(
+                    F.count(F.lit(1)).alias("lines"), F.sum("player_points").alias("points")),
+                TOO_LATE: dated.where(~on_time)}
+
+    known = lines.join(player.select("player_id"), "player_id", "left_semi")
+    _add_up(known, store, checkpoint, PLAY_COLUMNS, by_date)
+    return current_totals(store, ["team_id", "game_date"])
 
 
 def stream_late_line_alerts(lines: DataFrame, game_raw: DataFrame, path: str,

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from hoopframe.functions import parse_dmy
 from hoopframe.plans.curated import GAME_COLUMNS, PLAY_COLUMNS, game_row_columns
 from hoopframe.plans.incremental import LINE_KEY, apply_corrections, null_safe_on
 from hoopframe.schemas import GAME, PLAYS, PLAYS_CORRECTIONS
@@ -96,8 +97,12 @@ def stream_plays_ingest(lines: DataFrame, store: TableSet, player: DataFrame,
 
 def ingest_games_batch(store: TableSet, batch: DataFrame) -> dict[str, list[str]]:
     """Accept the first version of each new game id; drop rows equal to an
-    accepted game; quarantine other versions as conflicts."""
-    rows = batch.select(*game_row_columns(), "received_at")
+    accepted game; quarantine other versions as conflicts, and rows whose date
+    text is no date."""
+    impossible = F.col("game_date_est").isNotNull() & parse_dmy("game_date_est").isNull()
+    undated = (batch.where(impossible).select(*game_row_columns())
+               .withColumn("reason", F.lit("impossible date")))
+    rows = batch.where(~impossible).select(*game_row_columns(), "received_at")
     distinct = _first_arrival(rows, GAME_COLUMNS)
     accepted_so_far = store.read("game").join(
         rows.select("game_id").distinct(), "game_id", "left_semi")
@@ -110,7 +115,8 @@ def ingest_games_batch(store: TableSet, batch: DataFrame) -> dict[str, list[str]
     taken = first_of_key.join(accepted_so_far.select("game_id"), "game_id", "left_semi")
     good = first_of_key.join(accepted_so_far.select("game_id"), "game_id", "left_anti")
     rejected = later_versions.unionByName(taken).drop("received_at") \
-                             .withColumn("reason", F.lit("conflicting re-send"))
+                             .withColumn("reason", F.lit("conflicting re-send")) \
+                             .unionByName(undated)
     return {"game": _append(store, "game", good.drop("received_at")),
             "game_rejected": _append(store, "game_rejected", rejected)}
 

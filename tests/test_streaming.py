@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 
 import pytest
@@ -69,7 +70,6 @@ def test_replayed_batch_is_skipped(spark, raw):
 
 def test_game_stream_sets_conflicts_aside(spark, tmp_path):
     from tests import fixture
-    import datetime as dt
     later = fixture.T0 + dt.timedelta(days=400)
     folder = fixture.write_fixture(spark, str(tmp_path / "fx"), game_raw=fixture.GAME_RAW + [
         ("05-11-2018", 100, 1, 2, 2018, 101, 90, 1, later)])
@@ -84,6 +84,16 @@ def test_game_stream_sets_conflicts_aside(spark, tmp_path):
     assert [r.points_home for r in store.read("game_rejected").collect()] == [101]
 
 
+def test_game_stream_sets_impossible_dates_aside(spark, raw):
+    # A made-up result with a date that does not exist.
+    row = ("31-02-2019", 1, 2, 3, 2018, 90, 80, 1, dt.datetime(2019, 3, 1))
+    store = TableSet(spark, new_run_dir(spark, "test-stream"), ingest.GAME_SCHEMAS)
+    store.commit({"game": [], "game_rejected": []})
+    store.commit(ingest.ingest_games_batch(store, spark.createDataFrame([row], GAME_RAW)))
+    assert store.read("game").count() == 0
+    assert [r.reason for r in store.read("game_rejected").collect()] == ["impossible date"]
+
+
 def test_corrections_stream_in_any_order_then_compaction(spark, raw):
     from hoopframe.plans.incremental import apply_corrections
     from hoopframe.schemas import CURATED_SPECS, PLAYS_CORRECTIONS
@@ -117,11 +127,11 @@ def test_live_box_state_survives_restart(spark, raw):
              .orderBy(1).collect()]
     feed = f"{root}/feed"
     _feed(raw.plays_raw, feed, years[: len(years) // 2])
-    store = aggregates.changelog_store(spark, f"{root}/out", aggregates.BOX_SCHEMA)
+    store = aggregates.totals_store(spark, f"{root}/out", aggregates.BOX_SCHEMA)
     aggregates.stream_live_game_box(read_feed(spark, feed, PLAYS_RAW, 3), c.player,
                                     store, f"{root}/checkpoint")
     _feed(raw.plays_raw, feed, years[len(years) // 2:])
-    store = aggregates.changelog_store(spark, f"{root}/out", aggregates.BOX_SCHEMA)
+    store = aggregates.totals_store(spark, f"{root}/out", aggregates.BOX_SCHEMA)
     got = aggregates.stream_live_game_box(read_feed(spark, feed, PLAYS_RAW, 3), c.player,
                                           store, f"{root}/checkpoint")
     expected = c.plays.groupBy("game_id", "team_id").agg(
@@ -142,11 +152,11 @@ def test_points_by_date_sets_late_lines_aside(spark, raw):
              .orderBy(1).collect()]
     feed = f"{root}/feed"
     _feed(raw.plays_raw, feed, years)
-    store = aggregates.changelog_store(spark, f"{root}/out", aggregates.DATE_SCHEMA)
+    store = aggregates.totals_store(spark, f"{root}/out", aggregates.DATE_SCHEMA)
     counted = aggregates.stream_points_by_game_date(
         read_feed(spark, feed, PLAYS_RAW, 4), c.player, c.game, store,
-        f"{root}/late", f"{root}/checkpoint", late_days=7)
-    late = spark.read.parquet(f"{root}/late")
+        f"{root}/checkpoint", late_days=7)
+    late = store.read(aggregates.TOO_LATE)
     first = (raw.plays_raw.join(raw.player_raw.select("player_id"), "player_id", "left_semi")
              .groupBy("game_id", "team_id", "game_city", "player_id", "free_throws_successful",
                       "free_throws_attempted", "player_points")
@@ -157,3 +167,20 @@ def test_points_by_date_sets_late_lines_aside(spark, raw):
     assert late.count() == first.where(F.col("received_at") >= cutoff).count()
     assert counted.agg(F.sum("lines")).first()[0] == \
         first.where(F.col("received_at") < cutoff).count()
+
+
+def test_late_repeats_count_once_and_late_lines_count(spark):
+    """A repeat 30 days later adds nothing; a line three days out of order does."""
+    from hoopframe.streaming import aggregates
+    day = dt.timedelta(days=1)
+    start = dt.datetime(2020, 1, 10)
+    line = (100, 1, "City", 7, 1, 2, 10)
+    arrivals = [[(*line, start)], [(*line, start + 30 * day), (100, 1, "City", 8, 0, 0, 5, start - 3 * day)]]
+    root = new_run_dir(spark, "test-stream")
+    for rows in arrivals:
+        spark.createDataFrame(rows, PLAYS_RAW).coalesce(1).write.mode("append").parquet(f"{root}/feed")
+    store = aggregates.totals_store(spark, f"{root}/out", aggregates.BOX_SCHEMA)
+    players = spark.createDataFrame([(7,), (8,)], "player_id bigint")
+    box = aggregates.stream_live_game_box(read_feed(spark, f"{root}/feed", PLAYS_RAW), players, store,
+                                          f"{root}/checkpoint").collect()
+    assert [tuple(r) for r in box] == [(100, 1, 2, 2, 15, 1, 2)]
