@@ -274,6 +274,21 @@ def load_plays(spark: SparkSession, data_dir: str) -> DataFrame:
     return loads.load_plays(_fresh_curated_store(spark), RawTables(spark, data_dir))
 
 
+def load_from_extract_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load the curated tables from the archive's extract files and account for
+    every line."""
+    store = _fresh_curated_store(spark)
+    return loads.load_from_extracts(store, RawTables(spark, data_dir).archive_lines,
+                                    f"{store.root}/extracts")
+
+
+def _published_tables(spark: SparkSession, data_dir: str):
+    """The curated tables after a full load, which refuses faulty data."""
+    store = _fresh_curated_store(spark)
+    loads.load_all_curated(store, RawTables(spark, data_dir))
+    return loads.curated_tables(store)
+
+
 def load_all_curated(spark: SparkSession, data_dir: str) -> DataFrame:
     return loads.load_all_curated(_fresh_curated_store(spark),
                                   RawTables(spark, data_dir))
@@ -282,14 +297,14 @@ def load_all_curated(spark: SparkSession, data_dir: str) -> DataFrame:
 def snapshot_tables(spark: SparkSession, data_dir: str,
                     namespace: str = "box_snapshots") -> DataFrame:
     return snapshots.snapshot_tables(
-        spark, curated_from(spark, data_dir), namespace,
+        spark, _published_tables(spark, data_dir), namespace,
         new_run_dir(spark, f"catalog/{namespace}"))
 
 
 def snapshot_bucketed(spark: SparkSession, data_dir: str,
                       namespace: str = "box_snapshots_bucketed") -> DataFrame:
     return snapshots.snapshot_bucketed(
-        spark, curated_from(spark, data_dir), namespace,
+        spark, _published_tables(spark, data_dir), namespace,
         new_run_dir(spark, f"catalog/{namespace}"))
 
 
@@ -297,7 +312,7 @@ def snapshot_partitioned_by_season(spark: SparkSession, data_dir: str,
                                    namespace: str = "box_snapshots_by_season"
                                    ) -> DataFrame:
     return snapshots.snapshot_partitioned_by_season(
-        spark, curated_from(spark, data_dir), namespace,
+        spark, _published_tables(spark, data_dir), namespace,
         new_run_dir(spark, f"catalog/{namespace}"))
 
 
@@ -305,9 +320,7 @@ def published_reports(spark: SparkSession, data_dir: str, nickname: str = "Thund
                       season1: str = "2019", season2: str = "2018",
                       season: str = "2019") -> DataFrame:
     """Publish the curated tables, then answer the three reports from them."""
-    store = _fresh_curated_store(spark)
-    loads.load_all_curated(store, RawTables(spark, data_dir))
-    c = loads.curated_tables(store)
+    c = _published_tables(spark, data_dir)
     return reports.all_reports(c.team, c.player, c.game, c.plays, nickname,
                                (season1, season2), season)
 
@@ -331,8 +344,7 @@ def apply_plays_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
     raw = RawTables(spark, data_dir)
     store = _fresh_curated_store(spark)
     loads.load_all_curated(store, raw)
-    return incremental.upsert_corrections(
-        store, raw.plays_corrections, f"{store.root}/quarantine/corrections")
+    return incremental.upsert_corrections(store, raw.plays_corrections)
 
 
 def approx_distinct_player_names(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -10,7 +10,7 @@ from __future__ import annotations
 from collections.abc import Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hoopframe.schemas import TEXT_LIMIT
@@ -46,13 +46,18 @@ def orphans(child: DataFrame, parent: DataFrame, child_key: str,
     return keys.join(parents, child_key, "left_anti")
 
 
+def over_limit(column: str, limit: int = TEXT_LIMIT) -> Column:
+    """Whether a text, less trailing blanks, has more than ``limit`` characters."""
+    return F.coalesce(F.length(F.rtrim(F.col(column))) > limit, F.lit(False))
+
+
 def length_violations(df: DataFrame, columns: Sequence[str],
                       limit: int = TEXT_LIMIT) -> DataFrame:
     """Rows of ``column, value, length`` whose text, less trailing blanks,
     exceeds ``limit`` characters."""
     parts = [
-        df.select(F.lit(c).alias("column_name"), F.col(c).alias("value"))
-          .where(F.length(F.rtrim(F.col(c))) > limit)
+        df.where(over_limit(c, limit))
+          .select(F.lit(c).alias("column_name"), F.col(c).alias("value"))
         for c in columns
     ]
     out = parts[0]

@@ -95,6 +95,12 @@ def game_checks(game_raw: DataFrame) -> dict[str, DataFrame]:
     }
 
 
+def play_row_columns() -> list:
+    """Curated line columns from raw ones: text cut to its limit."""
+    return [cut_text(c).alias(c) if c in PLAYS_SPEC.text_columns else F.col(c)
+            for c in PLAY_COLUMNS]
+
+
 def curate_plays(plays_raw: DataFrame, player_raw: DataFrame) -> DataFrame:
     """Lines of known players, exact repeats removed, in declared order.
 
@@ -103,9 +109,7 @@ def curate_plays(plays_raw: DataFrame, player_raw: DataFrame) -> DataFrame:
     """
     known = keep_matching(plays_raw.select(*PLAY_COLUMNS), player_raw,
                           "player_id")
-    return known.select(
-        *[cut_text(c).alias(c) if c == "game_city" else F.col(c)
-          for c in PLAY_COLUMNS]).repartition("game_id").distinct()
+    return known.select(*play_row_columns()).repartition("game_id").distinct()
 
 
 def plays_checks(plays: DataFrame, plays_raw: DataFrame, games: DataFrame,

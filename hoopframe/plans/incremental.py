@@ -14,10 +14,15 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from hoopframe.functions import cut_text
-from hoopframe.operators.integrity import IntegrityError, length_violations, require
+from hoopframe.operators.integrity import (
+    IntegrityError,
+    length_violations,
+    over_limit,
+    require,
+)
 from hoopframe.operators.rows import keep_matching, latest_per_key
-from hoopframe.plans.curated import PLAY_COLUMNS
-from hoopframe.schemas import PLAYER_SPEC
+from hoopframe.plans.curated import PLAY_COLUMNS, play_row_columns
+from hoopframe.schemas import PLAYER_SPEC, PLAYS_SPEC
 from hoopframe.sources.tableset import TableSet
 
 LINE_KEY = ["game_id", "team_id", "player_id"]
@@ -60,17 +65,16 @@ def apply_corrections(plays: DataFrame, corrections: DataFrame
     return corrected, unmatched
 
 
-def upsert_corrections(store: TableSet, corrections: DataFrame,
-                       quarantine: str) -> DataFrame:
-    """Write the corrected plays table as a new version of ``plays`` and the
-    unmatched corrections to ``quarantine``; return the published table.
+def upsert_corrections(store: TableSet, corrections: DataFrame) -> DataFrame:
+    """Publish the corrected lines as ``plays`` and the corrections that match no
+    line as ``corrections_rejected``; return the published lines.
 
     Applying the same feed again gives the same table.
     """
     corrected, unmatched = apply_corrections(store.read("plays"), corrections)
     path = store.stage("plays", corrected)
-    unmatched.write.mode("errorifexists").parquet(quarantine)
-    store.commit({"plays": [path]}, note="corrections")
+    rejected = store.stage("corrections_rejected", unmatched)
+    store.commit({"plays": [path], "corrections_rejected": [rejected]}, note="corrections")
     return store.read("plays")
 
 
@@ -97,14 +101,12 @@ def merge_player_batch(store: TableSet, batch: DataFrame) -> DataFrame:
 
 # -- player lines in arrival order ----------------------------------------
 
-ARRIVED_THROUGH = "arrived through "
+ARRIVALS = "player lines by arrival day"
 
 
 def _last_arrival_day(store: TableSet) -> dt.date | None:
-    note = store.last_note() or ""
-    if note.startswith(ARRIVED_THROUGH):
-        return dt.date.fromisoformat(note[len(ARRIVED_THROUGH):])
-    return None
+    day = store.progress(ARRIVALS)
+    return dt.date.fromisoformat(day) if day else None
 
 
 def append_lines_by_arrival(store: TableSet, plays_raw: DataFrame,
@@ -117,8 +119,8 @@ def append_lines_by_arrival(store: TableSet, plays_raw: DataFrame,
     time order.  A day's batch drops lines of unknown players and lines
     equal to ones already loaded; each remaining distinct line belongs to
     the day it first arrived.  A day whose lines break the line key (against
-    loaded lines or each other) or name an unknown game or team fails, and
-    no later day is applied; the days before it are published.
+    loaded lines or each other), name an unknown game or team, or hold a text
+    over its limit fails, and no later day is applied; the days before it are published.
 
     All days are computed in one distributed pass and the accepted days are
     published together in one commit that records the last of them, instead
@@ -131,7 +133,7 @@ def append_lines_by_arrival(store: TableSet, plays_raw: DataFrame,
         lines = lines.where(F.col("batch_day") > F.lit(after))
     if through is not None:
         lines = lines.where(F.col("batch_day") <= F.lit(through))
-    known = keep_matching(lines.select(*PLAY_COLUMNS, "batch_day"), player_raw,
+    known = keep_matching(lines.select(*play_row_columns(), "batch_day"), player_raw,
                           "player_id")
     firsts = known.groupBy(*PLAY_COLUMNS).agg(F.min("batch_day").alias("batch_day"))
     loaded = store.read("plays") if "plays" in store.manifest() else None
@@ -158,7 +160,9 @@ def append_lines_by_arrival(store: TableSet, plays_raw: DataFrame,
                 .unionByName(firsts.join(team_ids.select("team_id").distinct(),
                                          "team_id", "left_anti"))
                 .agg(F.min("batch_day")).first()[0])
-    failures = [d for d in (key_fail, ref_fail) if d is not None]
+    text_fail = (lines.where(reduce(lambda a, b: a | b, map(over_limit, PLAYS_SPEC.text_columns)))
+                 .agg(F.min("batch_day")).first()[0])
+    failures = [d for d in (key_fail, ref_fail, text_fail) if d is not None]
     fail_day = min(failures) if failures else None
 
     accepted = firsts if fail_day is None else firsts.where(
@@ -167,7 +171,8 @@ def append_lines_by_arrival(store: TableSet, plays_raw: DataFrame,
     if last_day is not None:
         path = store.stage("plays", accepted)
         paths = (store.manifest().get("plays", ([], 0))[0]) + [path]
-        store.commit({"plays": paths}, note=f"{ARRIVED_THROUGH}{last_day.isoformat()}")
+        store.commit({"plays": paths}, note="lines by arrival",
+                     progress={ARRIVALS: last_day.isoformat()})
     if fail_day is not None:
         raise IntegrityError({"plays batch": [("first failing arrival day",
                                                fail_day.isoformat())]})

@@ -10,21 +10,26 @@ publish with one commit only if every check passes.  A failed check raises
 from __future__ import annotations
 
 from concurrent.futures import ThreadPoolExecutor
+from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hoopframe.operators.integrity import key_violations, require
 from hoopframe.plans import curated as C
-from hoopframe.schemas import CURATED_SPECS, LOAD_ORDER
+from hoopframe.schemas import CURATED_SPECS, LOAD_ORDER, PLAYS_CORRECTIONS
 from hoopframe.sources.raw import RawTables
+from hoopframe.sources.delimited import LAYOUTS, check_lines
 from hoopframe.sources.tableset import TableSet
 
 
 def curated_store(spark: SparkSession, root: str) -> TableSet:
-    """The curated player, team, game and plays tables published at root."""
-    return TableSet(spark, root,
-                    {name: spec.schema for name, spec in CURATED_SPECS.items()})
+    """The curated player, team, game and plays tables published at root, with the
+    corrections applied to the lines and those that matched none."""
+    schemas = {name: spec.schema for name, spec in CURATED_SPECS.items()}
+    return TableSet(spark, root, schemas | {"corrections": PLAYS_CORRECTIONS,
+                                            "corrections_rejected": PLAYS_CORRECTIONS})
 
 
 def _stage_player(store: TableSet, raw: RawTables):
@@ -113,6 +118,53 @@ def load_all_curated(store: TableSet, raw: RawTables) -> DataFrame:
                     "load all")
 
 
+@dataclass(frozen=True)
+class ExtractRows:
+    """Typed rows of extract files, in place of the raw tables."""
+    team_wide: DataFrame
+    player_raw: DataFrame
+    game_raw: DataFrame
+    plays_raw: DataFrame
+
+
+def load_from_extracts(store: TableSet, lines: DataFrame, staging: str) -> DataFrame:
+    """Load the four curated tables from lines of delimited extract files.
+
+    ``lines`` has ``file_name, line_no, line``; names start with the kind of file.
+    Every line is parsed once into ``staging``, a folder that must not exist yet;
+    bad lines are also listed in ``staging/rejected_lines`` with file, number and
+    reason.  The good ones load as raw tables do: all four tables or none.
+
+    Returns what became of the lines, one row per table: ``data_lines`` without
+    headers, ``bad_lines``, ``dropped_lines`` (good, but of an unknown player) and
+    ``rows`` published.
+    """
+    spark = lines.sparkSession
+    bad = F.col("reason").isNotNull()
+    parsed = {}
+    for kind, layout in LAYOUTS.items():
+        (check_lines(lines, layout).withColumn("line", F.when(bad, F.col("line")))
+         .write.mode("errorifexists").parquet(f"{staging}/{kind}"))
+        parsed[kind] = spark.read.parquet(f"{staging}/{kind}")
+    reduce(DataFrame.unionByName, [rows.where(bad).select("file_name", "line_no", "line", "reason")
+                                   for rows in parsed.values()]
+           ).write.mode("errorifexists").parquet(f"{staging}/rejected_lines")
+
+    good = {kind: rows.where(~bad) for kind, rows in parsed.items()}
+    load_all_curated(store, ExtractRows(good["team"], good["player"], good["game"], good["plays"]))
+    unknown = (good["plays"].groupBy("player_id").agg(F.count(F.lit(1)).alias("n"))
+               .join(store.read("player"), "player_id", "left_anti")
+               .agg(F.coalesce(F.sum("n"), F.lit(0)).alias("dropped_lines"))
+               .withColumn("table_name", F.lit("plays")))
+    counts = reduce(DataFrame.unionByName, [
+        rows.agg(F.count(F.lit(1)).alias("data_lines"), F.count("reason").alias("bad_lines"))
+        .withColumn("table_name", F.lit(kind)) for kind, rows in parsed.items()])
+    return (counts.join(unknown, "table_name", "left").join(store.sizes(), "table_name")
+            .select("table_name", "data_lines", "bad_lines",
+                    F.coalesce("dropped_lines", F.lit(0)).cast("bigint").alias("dropped_lines"),
+                    "rows"))
+
+
 def curated_tables(store: TableSet) -> C.Curated:
     """The published curated tables, for reports."""
     return C.Curated(**{name: store.read(name) for name in LOAD_ORDER})

@@ -84,6 +84,7 @@ RAW_SCHEMAS: dict[str, T.StructType] = {
     "plays_raw": PLAYS_RAW,
     "plays_corrections": PLAYS_CORRECTIONS,
     "extract_lines": EXTRACT_LINES,
+    "archive_lines": EXTRACT_LINES,
 }
 
 # Curated, keyed tables.

@@ -9,7 +9,8 @@ exactly the folders it lists, so a run that stops part way leaves no partial
 or doubled rows visible, and a restarted run simply publishes a new commit.
 
 A commit lists, for every table in the set, the folders holding its rows,
-so appends add a folder and rewrites replace the list.  One writer at a time
+so appends add a folder and rewrites replace the list.  It also carries how far
+each feed has been taken in, whatever was committed since.  One writer at a time
 is assumed.
 """
 
@@ -31,6 +32,7 @@ COMMIT_SCHEMA = T.StructType([
     T.StructField("paths", T.ArrayType(T.StringType())),
     T.StructField("rows", T.LongType()),
     T.StructField("note", T.StringType()),
+    T.StructField("progress", T.MapType(T.StringType(), T.StringType())),
 ])
 
 
@@ -44,7 +46,7 @@ class TableSet:
         self.schemas = dict(schemas)
         # The single writer keeps the newest commit in memory after reading
         # or writing it once.
-        self._state: tuple[int, dict, str | None] | None = None
+        self._state: tuple[int, dict, dict[str, str]] | None = None
 
     # -- reading -----------------------------------------------------------
     def _log(self) -> DataFrame | None:
@@ -55,8 +57,8 @@ class TableSet:
         except AnalysisException:
             return None
 
-    def _newest(self) -> tuple[int, dict, str | None]:
-        """(sequence number, manifest, note) of the newest commit; -1 if none.
+    def _newest(self) -> tuple[int, dict, dict[str, str]]:
+        """(sequence number, manifest, progress) of the newest commit; -1 if none.
 
         Only the newest commit's rows are collected: a few per table.
         """
@@ -65,12 +67,12 @@ class TableSet:
         log = self._log()
         latest = None if log is None else log.agg(F.max("seq")).first()[0]
         if latest is None:
-            self._state = (-1, {}, None)
+            self._state = (-1, {}, {})
         else:
             rows = log.where(F.col("seq") == latest).collect()
             self._state = (latest,
                            {r.table_name: (list(r.paths), r.rows) for r in rows},
-                           rows[0].note if rows else None)
+                           dict(rows[0].progress or {}))
         return self._state
 
     def refresh(self) -> None:
@@ -81,8 +83,9 @@ class TableSet:
         """Table name -> (folders, rows) as of the newest commit."""
         return dict(self._newest()[1])
 
-    def last_note(self) -> str | None:
-        return self._newest()[2]
+    def progress(self, feed: str) -> str | None:
+        """How far ``feed`` was taken in, as its last commit said."""
+        return self._newest()[2].get(feed)
 
     def read(self, name: str) -> DataFrame:
         paths, _ = self.manifest()[name]
@@ -99,6 +102,10 @@ class TableSet:
         return reader.parquet(*paths).select(
             *[f.name for f in self.schemas[name].fields])
 
+    def files(self, name: str) -> list[str]:
+        """The files that hold the table's rows."""
+        return self.read(name).inputFiles() if self.manifest()[name][0] else []
+
     def sizes(self) -> DataFrame:
         """One row per published table: table_name, rows."""
         items = [(name, rows) for name, (_, rows) in self.manifest().items()]
@@ -120,11 +127,13 @@ class TableSet:
     def count_paths(self, name: str, paths: Sequence[str]) -> int:
         return self.read_paths(name, paths).count() if paths else 0
 
-    def commit(self, changes: Mapping[str, Sequence[str]],
-               note: str = "") -> dict[str, tuple[list[str], int]]:
-        """Publish new folder lists for the changed tables; the others keep
-        theirs.  Row counts come from the Parquet footers of the folders."""
-        top, current, _ = self._newest()
+    def commit(self, changes: Mapping[str, Sequence[str]], note: str = "",
+               progress: Mapping[str, str] | None = None) -> dict[str, tuple[list[str], int]]:
+        """Publish new folder lists for the changed tables and new progress of the
+        named feeds; the others keep theirs.  Row counts come from the Parquet
+        footers of the folders."""
+        top, current, reached = self._newest()
+        reached = reached | dict(progress or {})
         seq = top + 1
         now = _dt.datetime.now(_dt.timezone.utc).isoformat()
         state = dict(current)
@@ -137,9 +146,9 @@ class TableSet:
             else:
                 rows = self.count_paths(name, paths)
             state[name] = (paths, rows)
-        records = [(seq, now, name, paths, rows, note)
+        records = [(seq, now, name, paths, rows, note, reached)
                    for name, (paths, rows) in sorted(state.items())]
         (self.spark.createDataFrame(records, COMMIT_SCHEMA).coalesce(1)
          .write.mode("errorifexists").json(f"{self.root}/_commits/{seq:012d}"))
-        self._state = (seq, state, note)
+        self._state = (seq, state, reached)
         return state

@@ -45,7 +45,7 @@ def _add_up(lines: DataFrame, store: TableSet, checkpoint: str, columns: list[st
             changes: Callable[[DataFrame], dict[str, DataFrame]]) -> None:
     """Run the stream; ``changes`` turns a batch's new lines into rows to append."""
     if SEEN not in store.manifest():
-        store.commit({name: [] for name in store.schemas}, note="stream batch -1")
+        store.commit({name: [] for name in store.schemas}, note="empty totals")
 
     def apply(batch: DataFrame, batch_id: int) -> dict[str, list[str]]:
         published = {name: paths for name, (paths, _) in store.manifest().items()}
@@ -54,7 +54,7 @@ def _add_up(lines: DataFrame, store: TableSet, checkpoint: str, columns: list[st
                   for name, rows in changes(store.read_paths(SEEN, [new])).items()}
         return {name: published[name] + [path] for name, path in (staged | {SEEN: new}).items()}
 
-    run_to_end(lines.writeStream.foreachBatch(once_per_batch(store, apply)), checkpoint)
+    run_to_end(lines.writeStream.foreachBatch(once_per_batch(store, "player lines", apply)), checkpoint)
 
 
 def current_totals(store: TableSet, key: list[str]) -> DataFrame:

@@ -9,8 +9,6 @@ from pyspark.sql import types as T
 
 from hoopframe.sources.tableset import TableSet
 
-BATCH_NOTE = "stream batch "
-
 
 def read_feed(spark: SparkSession, folder: str, schema: T.StructType,
               files_per_batch: int = 1) -> DataFrame:
@@ -21,25 +19,21 @@ def read_feed(spark: SparkSession, folder: str, schema: T.StructType,
             .parquet(folder))
 
 
-def last_committed_batch(store: TableSet) -> int:
-    note = store.last_note() or ""
-    return int(note[len(BATCH_NOTE):]) if note.startswith(BATCH_NOTE) else -1
-
-
-def once_per_batch(store: TableSet,
+def once_per_batch(store: TableSet, feed: str,
                    apply: Callable[[DataFrame, int], dict[str, list[str]]]):
     """Wrap a micro-batch writer so that each batch id is published once.
 
     ``apply`` stages the batch's changes and returns the new folder lists;
-    they are published in one commit tagged with the batch id.  A batch that
-    is replayed after a restart (its id at or below the last commit) is
-    skipped, which makes the sink exactly-once.
+    they are published in one commit that records the batch id as the progress
+    of ``feed``.  A batch that is replayed after a restart (its id at or below
+    that progress) is skipped, which makes the sink exactly-once, also when other
+    commits came in between.
     """
     def handle(batch: DataFrame, batch_id: int) -> None:
-        if batch_id <= last_committed_batch(store):
+        if batch_id <= int(store.progress(feed) or -1):
             return
-        changes = apply(batch, batch_id)
-        store.commit(changes, note=f"{BATCH_NOTE}{batch_id}")
+        store.commit(apply(batch, batch_id), note=f"{feed} {batch_id}",
+                     progress={feed: str(batch_id)})
     return handle
 
 

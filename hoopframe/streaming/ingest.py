@@ -3,18 +3,32 @@ line corrections.
 
 Each micro-batch is classified against the table as published so far;
 accepted rows are appended and rejected rows are appended to a quarantine
-table, all in one commit.  Corrections are logged and applied on read.
+table, all in one commit.  Corrections rewrite the files that hold their lines.
 """
 
 from __future__ import annotations
 
+from urllib.parse import unquote
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from hoopframe.functions import parse_dmy
-from hoopframe.plans.curated import GAME_COLUMNS, PLAY_COLUMNS, game_row_columns
-from hoopframe.plans.incremental import LINE_KEY, apply_corrections, null_safe_on
+from hoopframe.operators.integrity import over_limit
+from hoopframe.plans.curated import (
+    GAME_COLUMNS,
+    PLAY_COLUMNS,
+    game_row_columns,
+    play_row_columns,
+)
+from hoopframe.plans.incremental import (
+    LINE_KEY,
+    STATS,
+    apply_corrections,
+    latest_corrections,
+    null_safe_on,
+)
 from hoopframe.schemas import GAME, PLAYS, PLAYS_CORRECTIONS
 from hoopframe.sources.tableset import TableSet
 from hoopframe.streaming.feeds import once_per_batch, run_to_end
@@ -35,6 +49,13 @@ def _append(store: TableSet, name: str, df: DataFrame) -> list[str]:
     return current + [store.stage(name, df)]
 
 
+def _published_near(store: TableSet, name: str, batch: DataFrame) -> DataFrame:
+    """Published rows of the batch's range of games.  Files are sorted by game, so
+    the scan skips the rest."""
+    low, high = batch.agg(F.min("game_id"), F.max("game_id")).first()
+    return store.read(name).where(F.col("game_id").between(F.lit(low), F.lit(high)))
+
+
 def _first_arrival(df: DataFrame, key: list[str]) -> DataFrame:
     """Rows that are the earliest arrival of their key in the batch."""
     w = Window.partitionBy(*key).orderBy("received_at", *[
@@ -49,15 +70,17 @@ def ingest_lines_batch(store: TableSet, batch: DataFrame, player: DataFrame,
     Unknown players and lines equal to accepted ones are dropped (the former
     quarantined); of the rest, the first arrival of each line key is
     accepted if its key is new and its game and team exist; the others are
-    quarantined with a reason.
+    quarantined with a reason, and so are lines with a text over its limit.
     """
-    lines = batch.select(*PLAY_COLUMNS, "received_at")
+    too_long = (batch.where(over_limit("game_city")).select(*PLAY_COLUMNS, "received_at")
+                .withColumn("reason", F.lit("text too long")))
+    lines = batch.where(~over_limit("game_city")).select(*play_row_columns(), "received_at")
     unknown = lines.join(player.select("player_id"), "player_id", "left_anti") \
                    .withColumn("reason", F.lit("unknown player"))
     known = lines.join(player.select("player_id"), "player_id", "left_semi")
     distinct = _first_arrival(known, PLAY_COLUMNS)
     # Only published lines of this batch's games can equal or clash with it.
-    accepted_so_far = store.read("plays").join(
+    accepted_so_far = _published_near(store, "plays", lines).join(
         lines.select("game_id").distinct(), "game_id", "left_semi")
     fresh = distinct.join(accepted_so_far,
                           null_safe_on(distinct, accepted_so_far, PLAY_COLUMNS),
@@ -76,8 +99,8 @@ def ingest_lines_batch(store: TableSet, batch: DataFrame, player: DataFrame,
     good = (candidates.join(game.select("game_id"), "game_id", "left_semi")
                       .join(team.select("team_id"), "team_id", "left_semi"))
     rejected = unknown.unionByName(later_versions).unionByName(taken) \
-                      .unionByName(no_game).unionByName(no_team)
-    return {"plays": _append(store, "plays", good),
+                      .unionByName(no_game).unionByName(no_team).unionByName(too_long)
+    return {"plays": _append(store, "plays", good.sortWithinPartitions("game_id")),
             "plays_rejected": _append(store, "plays_rejected", rejected)}
 
 
@@ -85,12 +108,12 @@ def stream_plays_ingest(lines: DataFrame, store: TableSet, player: DataFrame,
                         game: DataFrame, team: DataFrame, checkpoint: str) -> DataFrame:
     """Run the line stream into ``plays`` and return the published table."""
     if "plays" not in store.manifest():
-        store.commit({"plays": [], "plays_rejected": []}, note="stream batch -1")
+        store.commit({"plays": [], "plays_rejected": []}, note="empty tables")
 
     def apply(batch, batch_id):
         return ingest_lines_batch(store, batch, player, game, team)
 
-    run_to_end(lines.writeStream.foreachBatch(once_per_batch(store, apply)),
+    run_to_end(lines.writeStream.foreachBatch(once_per_batch(store, "player lines", apply)),
                checkpoint)
     return store.read("plays")
 
@@ -104,7 +127,7 @@ def ingest_games_batch(store: TableSet, batch: DataFrame) -> dict[str, list[str]
                .withColumn("reason", F.lit("impossible date")))
     rows = batch.where(~impossible).select(*game_row_columns(), "received_at")
     distinct = _first_arrival(rows, GAME_COLUMNS)
-    accepted_so_far = store.read("game").join(
+    accepted_so_far = _published_near(store, "game", rows).join(
         rows.select("game_id").distinct(), "game_id", "left_semi")
     fresh = distinct.join(accepted_so_far,
                           null_safe_on(distinct, accepted_so_far, GAME_COLUMNS),
@@ -117,7 +140,7 @@ def ingest_games_batch(store: TableSet, batch: DataFrame) -> dict[str, list[str]
     rejected = later_versions.unionByName(taken).drop("received_at") \
                              .withColumn("reason", F.lit("conflicting re-send")) \
                              .unionByName(undated)
-    return {"game": _append(store, "game", good.drop("received_at")),
+    return {"game": _append(store, "game", good.drop("received_at").sortWithinPartitions("game_id")),
             "game_rejected": _append(store, "game_rejected", rejected)}
 
 
@@ -125,45 +148,55 @@ def stream_game_results(games: DataFrame, store: TableSet,
                         checkpoint: str) -> DataFrame:
     """Run the game result stream into ``game`` and return the table."""
     if "game" not in store.manifest():
-        store.commit({"game": [], "game_rejected": []}, note="stream batch -1")
+        store.commit({"game": [], "game_rejected": []}, note="empty tables")
 
     def apply(batch, batch_id):
         return ingest_games_batch(store, batch)
 
-    run_to_end(games.writeStream.foreachBatch(once_per_batch(store, apply)),
+    run_to_end(games.writeStream.foreachBatch(once_per_batch(store, "game results", apply)),
                checkpoint)
     return store.read("game")
 
 
 def upsert_corrections_batch(store: TableSet, batch: DataFrame) -> dict[str, list[str]]:
-    """Record one micro-batch of corrections (merge on read).
-
-    Corrections matching a published line are appended to the correction
-    log, the others to the quarantine.  The plays table itself is not
-    rewritten: readers apply, per line, the logged correction with the
-    latest received_at (ties to the larger correction_id), so a batch
-    arriving out of order cannot undo a later correction.  Only this
-    batch's keys are looked up among the lines.
-    """
-    keys = batch.select(*LINE_KEY).distinct()
-    matched_keys = store.read("plays").select(*LINE_KEY).join(keys, LINE_KEY)
-    matched = batch.join(matched_keys, LINE_KEY, "left_semi")
-    unmatched = batch.join(matched_keys, LINE_KEY, "left_anti")
-    return {"corrections": _append(store, "corrections", matched),
-            "corrections_rejected": _append(store, "corrections_rejected", unmatched)}
+    """Apply one micro-batch of corrections to ``plays``.
 
-
-def corrected_plays(store: TableSet) -> DataFrame:
-    """The plays table with the logged corrections applied."""
-    corrected, _ = apply_corrections(store.read("plays"), store.read("corrections"))
-    return corrected
+    ``corrections`` logs what was applied.  A line takes the latest of its
+    corrections in the batch and the log (by received_at, ties to the larger
+    correction_id), so one that arrives out of order cannot undo a later one.
+    Only files that hold a corrected line are written anew; the driver sees their
+    names.  Corrections without a line go to the quarantine.
+    """
+    lines = _published_near(store, "plays", batch).select(
+        *LINE_KEY, F.col("_metadata.file_name").alias("file"))
+    found = lines.join(batch.select(*LINE_KEY).distinct(), LINE_KEY).checkpoint()
+    matched = batch.join(found, LINE_KEY, "left_semi")
+    changes = {"corrections_rejected": _append(
+        store, "corrections_rejected", batch.join(found, LINE_KEY, "left_anti"))}
+    touched = {row.file for row in found.select("file").distinct().collect()}
+    if not touched:
+        return changes
+    applied = store.read("corrections").join(found, LINE_KEY, "left_semi")
+    files = {True: [], False: []}
+    for path in map(unquote, store.files("plays")):
+        files[path.rsplit("/", 1)[-1] in touched].append(path)
+    corrected, _ = apply_corrections(store.read_paths("plays", files[True]),
+                                     applied.unionByName(matched))
+    new = store.stage("plays", corrected.repartitionByRange(
+        len(files[True]), "game_id").sortWithinPartitions("game_id"))
+    return changes | {"plays": files[False] + [new],
+                      "corrections": _append(store, "corrections", matched)}
 
 
 def compact_corrections(store: TableSet) -> DataFrame:
-    """Fold the correction log into the plays table in one commit (the
-    table rewritten once, the log emptied) and return the table."""
-    path = store.stage("plays", corrected_plays(store))
-    store.commit({"plays": [path], "corrections": []}, note="compaction")
+    """Write ``plays`` into one folder sorted by game, and shorten the log to the
+    correction that each line took last; return the lines, which stay the same."""
+    lines = store.read("plays")
+    latest = latest_corrections(store.read("corrections")).select(
+        "correction_id", *LINE_KEY, *STATS, "received_at")
+    store.commit({"plays": [store.stage("plays", lines.repartitionByRange("game_id")
+                                        .sortWithinPartitions("game_id"))],
+                  "corrections": [store.stage("corrections", latest)]}, note="compaction")
     return store.read("plays")
 
 
@@ -172,12 +205,11 @@ def stream_corrections_upsert(corrections: DataFrame, store: TableSet,
     """Run the correction stream against ``plays`` (already published in
     ``store``) and return the corrected table."""
     if "corrections" not in store.manifest():
-        store.commit({"corrections": [], "corrections_rejected": []},
-                     note="stream batch -1")
+        store.commit({"corrections": [], "corrections_rejected": []}, note="empty log")
 
     def apply(batch, batch_id):
         return upsert_corrections_batch(store, batch)
 
-    run_to_end(corrections.writeStream.foreachBatch(once_per_batch(store, apply)),
+    run_to_end(corrections.writeStream.foreachBatch(once_per_batch(store, "corrections", apply)),
                checkpoint)
-    return corrected_plays(store)
+    return store.read("plays")

@@ -26,25 +26,22 @@ def test_corrections_on_fixture(spark, tmp_path):
     store = _store(spark)
     loads.load_all_curated(store, raw)
     out = {tuple(r[k] for k in ("game_id", "team_id", "player_id")): r
-           for r in incremental.upsert_corrections(
-               store, raw.plays_corrections, str(tmp_path / "q")).collect()}
+           for r in incremental.upsert_corrections(store, raw.plays_corrections).collect()}
     assert (out[(100, 1, 10)].free_throws_successful, out[(100, 1, 10)].player_points) == (4, 14)
     assert out[(101, 1, 13)].player_points is None
     assert out[(101, 1, 11)].player_points == 7
     assert len(out) == 8
-    quarantined = spark.read.parquet(str(tmp_path / "q")).collect()
+    quarantined = store.read("corrections_rejected").collect()
     assert [r.correction_id for r in quarantined] == [5]
 
 
-def test_corrections_rerun_is_stable(spark, tmp_path):
+def test_corrections_rerun_is_stable(spark):
     folder = data_dir("sf0.01")
     raw = RawTables(spark, folder)
     store = _store(spark)
     loads.load_all_curated(store, raw)
-    first = normalise(incremental.upsert_corrections(
-        store, raw.plays_corrections, str(tmp_path / "q1")).collect())
-    second = normalise(incremental.upsert_corrections(
-        store, raw.plays_corrections, str(tmp_path / "q2")).collect())
+    first = normalise(incremental.upsert_corrections(store, raw.plays_corrections).collect())
+    second = normalise(incremental.upsert_corrections(store, raw.plays_corrections).collect())
     assert first == second
 
 
@@ -87,3 +84,15 @@ def test_arrival_batch_stops_at_first_bad_day(spark, tmp_path):
         incremental.append_lines_by_arrival(store, raw.plays_raw, raw.player_raw,
                                             raw.game_raw, raw.team_wide)
     assert store.read("plays").count() == 8
+
+
+def test_arrival_batch_with_a_text_over_its_limit_stops(spark, tmp_path):
+    late = fixture.T0 + dt.timedelta(days=3)
+    folder = fixture.write_fixture(spark, str(tmp_path / "fx"), plays_raw=fixture.PLAYS_RAW + [
+        (101, 2, "x" * 256, 10, 3, 4, 13, late)])
+    raw = RawTables(spark, folder)
+    store = _store(spark)
+    with pytest.raises(IntegrityError):
+        incremental.append_lines_by_arrival(store, raw.plays_raw, raw.player_raw,
+                                            raw.game_raw, raw.team_wide)
+    assert store.read("plays").count() == 8

@@ -88,8 +88,7 @@ def test_snapshot_does_not_follow_later_changes(spark, folder):
     snapshots.snapshot_tables(spark, loads.curated_tables(store), "t_frozen",
                               new_run_dir(spark, "catalog/t_frozen"))
     before = normalise(spark.table("t_frozen.plays").collect())
-    changed = incremental.upsert_corrections(store, raw.plays_corrections,
-                                             new_run_dir(spark, "test-quarantine"))
+    changed = incremental.upsert_corrections(store, raw.plays_corrections)
     assert normalise(changed.collect()) != before
     assert normalise(spark.table("t_frozen.plays").collect()) == before
 
@@ -110,3 +109,13 @@ def test_reports_from_stored_tables_equal_those_from_raw_data(spark):
 def test_any_text_is_a_valid_report_parameter(spark):
     odd = "O'Hara\" OR 1=1 --"
     assert jobs.published_reports(spark, data_dir("sf0.001"), odd, odd, odd, odd).count() == 0
+
+
+def test_data_that_the_load_refuses_is_not_published(spark, tmp_path):
+    from hoopframe.operators.integrity import IntegrityError
+    from tests import fixture
+    folder = fixture.write_fixture(spark, str(tmp_path / "fx"), plays_raw=fixture.PLAYS_RAW + [
+        (100, 1, "Northport", 10, 3, 4, 13, fixture.T0)])
+    for number, job in enumerate((jobs.snapshot_tables, jobs.snapshot_partitioned_by_season)):
+        with pytest.raises(IntegrityError):
+            job(spark, folder, f"t_refused_{number}")

@@ -57,9 +57,9 @@ def test_ingest_restart_is_exactly_once(spark, raw):
 def test_replayed_batch_is_skipped(spark, raw):
     root = new_run_dir(spark, "test-stream")
     store = TableSet(spark, f"{root}/out", ingest.GAME_SCHEMAS)
-    store.commit({"game": [], "game_rejected": []}, note="stream batch -1")
+    store.commit({"game": [], "game_rejected": []}, note="empty tables")
     from hoopframe.streaming.feeds import once_per_batch
-    handle = once_per_batch(store, lambda b, i: ingest.ingest_games_batch(store, b))
+    handle = once_per_batch(store, "games", lambda b, i: ingest.ingest_games_batch(store, b))
     batch = raw.game_raw
     handle(batch, 0)
     handle(batch, 0)
@@ -114,7 +114,48 @@ def test_corrections_stream_in_any_order_then_compaction(spark, raw):
     assert store.read("corrections_rejected").count() == unmatched.count()
     compacted = ingest.compact_corrections(store)
     assert normalise(compacted.collect()) == normalise(expected.collect())
-    assert store.read("corrections").count() == 0
+    log = store.read("corrections")
+    assert log.count() == log.select("game_id", "team_id", "player_id").distinct().count() > 0
+
+
+def test_corrections_after_compaction(spark, tmp_path):
+    from hoopframe.schemas import PLAYS_CORRECTIONS
+    from hoopframe.streaming.feeds import once_per_batch
+    from tests import fixture
+    raw = RawTables(spark, fixture.write_fixture(spark, str(tmp_path / "fx")))
+    store = loads.curated_store(spark, new_run_dir(spark, "test-stream"))
+    loads.load_all_curated(store, raw)
+    store.commit({"corrections": [], "corrections_rejected": []})
+    handle = once_per_batch(store, "corrections",
+                            lambda b, i: ingest.upsert_corrections_batch(store, b))
+
+    def correct(batch_id, points, day):
+        received = fixture.T0 + dt.timedelta(days=day)
+        handle(spark.createDataFrame([(batch_id, 100, 1, 10, 1, 1, points, received)],
+                                     PLAYS_CORRECTIONS), batch_id)
+        return store.read("plays").where("game_id = 100 and team_id = 1 and player_id = 10") \
+                    .first().player_points
+
+    assert correct(0, 50, day=10) == 50  # visible at once
+    ingest.compact_corrections(store)
+    assert correct(0, 60, day=20) == 50  # the same batch again is skipped
+    assert correct(1, 10, day=5) == 50  # an older correction changes nothing
+    assert correct(2, 70, day=11) == 70
+    assert store.read("plays").count() == 8
+
+
+def test_line_with_a_text_over_its_limit_is_set_aside(spark, tmp_path):
+    from tests import fixture
+    folder = fixture.write_fixture(spark, str(tmp_path / "fx"), plays_raw=[
+        (100, 1, "x" * 256, 10, 3, 4, 13, fixture.T0),
+        (100, 1, "y" * 255 + "  ", 11, 3, 4, 13, fixture.T0)])
+    raw = RawTables(spark, folder)
+    store = TableSet(spark, new_run_dir(spark, "test-stream"), ingest.INGEST_SCHEMAS)
+    store.commit({"plays": [], "plays_rejected": []})
+    store.commit(ingest.ingest_lines_batch(store, raw.plays_raw, raw.player_raw,
+                                           curated.curate_game(raw.game_raw), raw.team_wide))
+    assert [r.game_city for r in store.read("plays").collect()] == ["y" * 255]
+    assert [r.reason for r in store.read("plays_rejected").collect()] == ["text too long"]
 
 
 def test_live_box_state_survives_restart(spark, raw):
