@@ -23,6 +23,10 @@ INLINE = set("a abbr acronym b bdi bdo big cite code data del dfn em font i ins
 UNITS = {"article", "main"}
 ROOT = {"html", "body"}  # often left out, so they are not part of a path
 CONTAINERS = UNITS | {"", "div", "section", "td"}
+# Elements that a start tag ends when their own end tag was left out, inner ones first.
+ENDED_BY = {"li": [{"li"}], "dt": [{"dt", "dd"}], "dd": [{"dt", "dd"}],
+            "td": [{"td", "th"}], "th": [{"td", "th"}], "tr": [{"td", "th"}, {"tr"}]}
+MAX_DEPTH = 512  # elements nested deeper count as siblings, as in browsers
 # Elements that never hold article text, whatever their class.
 BOILERPLATE_TAGS = set("aside button dialog footer form head iframe menu nav noscript object "
                        "script select style svg template textarea title".split())
@@ -78,6 +82,16 @@ class PageReader(HTMLParser):
             self._end_block()
         del self._open[depth:]
 
+    def _end_unclosed(self, tag: str) -> None:
+        """End the paragraph, list item or table cell that ``tag`` cannot be part of."""
+        for ended in [{"p"}, *ENDED_BY.get(tag, [])]:
+            for depth in range(len(self._open) - 1, 0, -1):
+                if self._open[depth][0] in ended:
+                    del self._open[depth:]
+                    break
+                if self._open[depth][0] not in INLINE:
+                    break
+
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if tag in VOID:
             if tag == "hr":
@@ -87,12 +101,9 @@ class PageReader(HTMLParser):
             return
         if tag not in INLINE:
             self._end_block()
-            for depth in range(len(self._open) - 1, 0, -1):
-                if self._open[depth][0] == "p":
-                    del self._open[depth:]
-                    break
-                if self._open[depth][0] not in INLINE:
-                    break
+            self._end_unclosed(tag)
+        if len(self._open) > MAX_DEPTH:
+            self._leave(MAX_DEPTH)
         _, path, skipped = self._open[-1]
         named = dict(attrs)
         if tag not in INLINE | ROOT:

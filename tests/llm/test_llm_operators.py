@@ -172,6 +172,13 @@ def test_page_text_keeps_the_article_only(spark):
     assert text == {1: article, 2: article, 3: "", 4: "", 5: ""}
 
 
+def test_unclosed_and_deeply_nested_elements_stay_cheap():
+    page = "<article>" + "<ul>" + "<li>item" * 20_000 + "</ul>" + "<b>" * 3000 + "<div>" * 20_000 + "end"
+    reader = html_text.PageReader(page)
+    assert reader.text_below(None) == "\n\n".join(["item"] * 20_000 + ["end"])
+    assert len(reader.paths) < 1000
+
+
 def test_surrogates_keep_format_and_identity(spark):
     # Invented addresses, numbers and names.
     text = ("Jo.99@mail.example.com, JO.99@MAIL.EXAMPLE.COM; +1 (017) 555-7713 or +1 017 555 7713; "
