@@ -37,11 +37,14 @@ def token_digests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Encode every document, decode the ids, and digest both."""
     encoder = bpe.ByteBpe(spark, rank_file())
     docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
-    return (docs.select("doc_id", encoder.encode(F.col("text")).alias("ids"))
-            .select("doc_id", F.size("ids").cast("bigint").alias("n_tokens"),
-                    F.sha2(F.array_join(F.col("ids").cast("array<string>"), ","), 256)
-                    .alias("ids_sha256"),
-                    F.sha2(encoder.decode(F.col("ids")), 256).alias("decoded_sha256")))
+    # Spark merges neighbouring projections, which would encode once for the ids and
+    # again for decoding; it does not merge them across a generated row.
+    encoded = docs.select("doc_id", F.inline(F.array(F.struct(
+        encoder.encode(F.col("text")).alias("ids")))))
+    return encoded.select(
+        "doc_id", F.size("ids").cast("bigint").alias("n_tokens"),
+        F.sha2(F.array_join(F.col("ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
+        F.sha2(encoder.decode(F.col("ids")), 256).alias("decoded_sha256"))
 
 
 def rule_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
