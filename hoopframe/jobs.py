@@ -17,6 +17,7 @@ from hoopframe.plans import (
     analytics,
     estimates,
     extracts,
+    history,
     identity,
     incremental,
     loads,
@@ -32,6 +33,7 @@ from hoopframe.schemas import RAW_SCHEMAS
 from hoopframe.session import new_run_dir
 from hoopframe.sources.delimited import LAYOUTS, rejected_lines, stage_lines
 from hoopframe.sources.raw import RawTables
+from hoopframe.sources.tableset import TableSet
 
 
 def team_points_by_city(spark: SparkSession, data_dir: str,
@@ -347,6 +349,32 @@ def apply_plays_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
     return incremental.upsert_corrections(store, raw.plays_corrections)
 
 
+def refresh_reports_after_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish the free-throw report of all seasons, bring it up to date with the
+    correction feed, and list every figure that changed."""
+    raw = RawTables(spark, data_dir)
+    store = _fresh_curated_store(spark)
+    loads.load_all_curated(store, raw)
+    return incremental.refresh_free_throw_report(store, raw.plays_corrections)
+
+
+def player_line_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write every version of each player line as a history table; return it."""
+    raw = RawTables(spark, data_dir)
+    target = new_run_dir(spark, "history/plays")
+    history.player_line_history(curated_from(spark, data_dir).plays, raw.plays_raw,
+                                raw.plays_corrections).write.mode("errorifexists").parquet(target)
+    return spark.read.parquet(target)
+
+
+def daily_archive_update(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Take in games and lines in order of arrival, lines waiting for their game;
+    return what each day brought."""
+    raw = RawTables(spark, data_dir)
+    store = TableSet(spark, new_run_dir(spark, "archive"), history.ARCHIVE_SCHEMAS)
+    return history.update_archive(store, raw.game_raw, raw.plays_raw, raw.player_raw, raw.team_wide)
+
+
 def approx_distinct_player_names(spark: SparkSession, data_dir: str) -> DataFrame:
     return estimates.approx_distinct_player_names(curated_from(spark, data_dir).player)
 

@@ -22,6 +22,7 @@ from hoopframe.operators.integrity import (
 )
 from hoopframe.operators.rows import keep_matching, latest_per_key
 from hoopframe.plans.curated import PLAY_COLUMNS, play_row_columns
+from hoopframe.plans.reports import free_throw_accuracy_all_seasons
 from hoopframe.schemas import PLAYER_SPEC, PLAYS_SPEC
 from hoopframe.sources.tableset import TableSet
 
@@ -78,6 +79,41 @@ def upsert_corrections(store: TableSet, corrections: DataFrame) -> DataFrame:
     return store.read("plays")
 
 
+def refresh_free_throw_report(store: TableSet, corrections: DataFrame) -> DataFrame:
+    """Apply corrections to ``plays`` and bring the published ``free_throw_report``
+    up to date with them, in one commit; return the figures that changed.
+
+    The report is published from the present lines first if there is none yet.
+    ``change`` says whether a season and name was added, removed or changed.
+    """
+    def report(plays: DataFrame) -> str:
+        return store.stage("free_throw_report", free_throw_accuracy_all_seasons(
+            store.read("player"), plays, store.read("game")))
+
+    if "free_throw_report" not in store.manifest():
+        store.commit({"free_throw_report": [report(store.read("plays"))]}, note="first report")
+    old = store.read("free_throw_report")
+    corrected, unmatched = apply_corrections(store.read("plays"), corrections)
+    lines = store.stage("plays", corrected)
+    store.commit({"plays": [lines],
+                  "corrections_rejected": [store.stage("corrections_rejected", unmatched)],
+                  "free_throw_report": [report(store.read_paths("plays", [lines]))]},
+                 note="corrections and report")
+
+    def figures(rows: DataFrame, version: str) -> DataFrame:
+        return rows.select("season", "player_name", F.struct("attempted", "made").alias(version))
+
+    # Each report has one row per season and name, so max only picks it.
+    both = (figures(old, "old").unionByName(figures(store.read("free_throw_report"), "new"),
+                                            allowMissingColumns=True)
+            .groupBy("season", "player_name").agg(F.max("old").alias("old"), F.max("new").alias("new")))
+    change = (F.when(F.col("old").isNull(), "added").when(F.col("new").isNull(), "removed")
+              .otherwise("changed"))
+    return both.where(~F.col("old").eqNullSafe(F.col("new"))).select(
+        "season", "player_name", change.alias("change"),
+        *[F.col(f"{v}.{c}").alias(f"{v}_{c}") for v in ("old", "new") for c in ("attempted", "made")])
+
+
 # -- player batches ------------------------------------------------------
 
 def merge_player_batch(store: TableSet, batch: DataFrame) -> DataFrame:
@@ -195,6 +231,24 @@ FROM plays p LEFT JOIN latest l
   ON l.game_id = p.game_id AND l.team_id = p.team_id AND l.player_id = p.player_id
 """
 
+REFRESH_REPORTS_SQL = APPLY_PLAYS_CORRECTIONS_SQL.replace(
+    "SELECT p.game_id", ", corrected AS (SELECT p.game_id", 1) + """
+), old AS (
+  SELECT g.season, n.player_name, SUM(free_throws_attempted) AS attempted, SUM(free_throws_successful) AS made
+  FROM plays JOIN game g USING (game_id) LEFT JOIN player n USING (player_id)
+  WHERE g.season IS NOT NULL GROUP BY ALL HAVING SUM(free_throws_attempted) > 0
+), new AS (
+  SELECT g.season, n.player_name, SUM(free_throws_attempted) AS attempted, SUM(free_throws_successful) AS made
+  FROM corrected JOIN game g USING (game_id) LEFT JOIN player n USING (player_id)
+  WHERE g.season IS NOT NULL GROUP BY ALL HAVING SUM(free_throws_attempted) > 0
+)
+SELECT coalesce(o.season, n.season), coalesce(o.player_name, n.player_name),
+       CASE WHEN o.season IS NULL THEN 'added' WHEN n.season IS NULL THEN 'removed' ELSE 'changed' END,
+       CAST(o.attempted AS BIGINT), CAST(o.made AS BIGINT), CAST(n.attempted AS BIGINT), CAST(n.made AS BIGINT)
+FROM old o FULL JOIN new n ON o.season = n.season AND o.player_name IS NOT DISTINCT FROM n.player_name
+WHERE o.attempted IS DISTINCT FROM n.attempted OR o.made IS DISTINCT FROM n.made
+"""
+
 # Batches end where the full loads end: the player and plays tables.
 PLAYER_INCREMENTAL_MERGE_SQL = "SELECT * FROM player"
 PLAYS_INCREMENTAL_BY_ARRIVAL_SQL = "SELECT * FROM plays"

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from hoopframe.operators.integrity import key_violations, require
 from hoopframe.plans import curated as C
-from hoopframe.schemas import CURATED_SPECS, LOAD_ORDER, PLAYS_CORRECTIONS
+from hoopframe.schemas import CURATED_SPECS, FREE_THROW_REPORT, LOAD_ORDER, PLAYS_CORRECTIONS
 from hoopframe.sources.raw import RawTables
 from hoopframe.sources.delimited import LAYOUTS, check_lines
 from hoopframe.sources.tableset import TableSet
@@ -26,10 +26,11 @@ from hoopframe.sources.tableset import TableSet
 
 def curated_store(spark: SparkSession, root: str) -> TableSet:
     """The curated player, team, game and plays tables published at root, with the
-    corrections applied to the lines and those that matched none."""
+    corrections applied to the lines, those that matched none and the free-throw report."""
     schemas = {name: spec.schema for name, spec in CURATED_SPECS.items()}
     return TableSet(spark, root, schemas | {"corrections": PLAYS_CORRECTIONS,
-                                            "corrections_rejected": PLAYS_CORRECTIONS})
+                                            "corrections_rejected": PLAYS_CORRECTIONS,
+                                            "free_throw_report": FREE_THROW_REPORT})
 
 
 def _stage_player(store: TableSet, raw: RawTables):

@@ -123,6 +123,14 @@ PLAYS = T.StructType([
     T.StructField("player_points", T.IntegerType()),
 ])
 
+FREE_THROW_REPORT = T.StructType([
+    T.StructField("season", T.StringType()),
+    T.StructField("player_name", T.StringType()),
+    T.StructField("attempted", T.LongType()),
+    T.StructField("made", T.LongType()),
+    T.StructField("percentage", T.DoubleType()),
+])
+
 
 @dataclass(frozen=True)
 class TableSpec:
