@@ -12,32 +12,65 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# Frequent function words of languages written with spaces between words.
+# Frequent function words of languages written in Latin letters.
 STOP_WORDS = {
+    "af": "die van en in is het dat nie wat vir met op te om hy sy ek was aan ook",
+    "az": "və bir bu da də ilə üçün o ki olan isə daha çox kimi sonra var",
+    "ca": "de la i el que a en els les un una per amb del no és al es com més",
+    "cs": "a v se na je že o s z do i to k ve pro za by ale si po jako od jsou",
+    "cy": "y yn a i o ar yr mae wedi ei gan am oedd bod er hefyd",
+    "da": "og i at det en den til er som på de med han af for ikke der var et har",
     "de": "der die das und in den von zu mit sich des auf für ist im dem nicht ein eine als",
     "en": "the of and to in a is that for it as was with be by on not he are this",
     "es": "de la que el en y a los del se las por un para con no una su al es",
+    "et": "ja on ei et see ta oli kui ka mis oma ning aga või siis selle",
+    "eu": "eta da ez bat du zen dira ere izan baina hau egin dute",
+    "fi": "ja on ei se että hän oli joka mutta ovat kun niin myös sen tai kuin ole",
     "fr": "de la le et les des en un du une que est pour qui dans a par sur au pas",
+    "ga": "an na a ar agus is i go le do bhí sé ag as tá ní",
+    "hr": "i je u se na da su za od s a koji ne o kao to bi iz što ili",
+    "hu": "a az és hogy nem is egy meg ez volt van de csak már mint el",
+    "id": "yang dan di itu dengan untuk tidak ini dari dalam akan pada juga ke ada oleh",
+    "is": "og að í á er sem það til við um með var en ekki hann fyrir af",
     "it": "di e il la che in un a per è una sono con non del si da le dei al",
+    "lt": "ir yra kad į su tai iš o kaip bet buvo jis ne už nuo apie",
+    "lv": "un ir ka no ar uz tas par bija kas arī viņš lai bet kā",
     "nl": "de het een van en in is dat op te zijn met voor niet aan er om ook als bij",
+    "no": "og i det er på som en til å av for at med de den ikke har han var et",
+    "pl": "i w na z się nie do to że jest o a jak po od za przez ale co dla są",
     "pt": "de a o que e do da em um para é com não uma os no se na por mais",
+    "ro": "de și în a la cu pe care nu o un din este să mai pentru că au",
+    "sk": "a v sa na je že o s z do to k vo pre za by ale si po ako od sú",
+    "sl": "in je v se na da so za ki z ne pa s o kot bi tudi od po",
+    "so": "oo ka ku iyo waa la ay in u ah uu soo waxaa",
+    "sq": "të e në dhe një i për me që nga është së më nuk si ka",
+    "sv": "och i att det som en på är av för med den till inte har de om ett han var",
+    "sw": "ya na wa kwa ni katika la za cha kuwa hii huo yake lakini pia",
+    "tl": "ang ng sa na mga at ay si ni para hindi ito siya kung may",
+    "tr": "ve bir bu da de için ile çok ne o gibi daha olarak ama var kadar sonra",
+    "uz": "va bu bilan uchun bir ham edi deb bo'lgan o'z esa",
+    "vi": "và của là có không được một cho người trong các đã với những này khi để",
 }
+OTHER_LETTER = r"[\p{L}&&\P{IsLatin}]"
 WHITE_SPACE = r"[\x20\x09-\x0D]"
 WINDOW_WORDS = 8
 
 
 @dataclass(frozen=True)
 class Rule:
-    """Keep documents whose ``measure`` lies between ``least`` and ``most``."""
+    """Keep documents whose ``measure`` lies between ``least`` and ``most``, and
+    those for which the measure named ``where`` is false."""
     measure: str
     least: float | None = None
     most: float | None = None
+    where: str | None = None
 
     def holds(self) -> Column:
         value = F.col(self.measure)
         bounds = ([value >= self.least] if self.least is not None else []) + (
             [value <= self.most] if self.most is not None else [])
-        return reduce(lambda a, b: a & b, bounds)
+        within = reduce(lambda a, b: a & b, bounds)
+        return within if self.where is None else ~F.col(self.where) | within
 
 
 BASE_RULES = (
@@ -47,12 +80,12 @@ BASE_RULES = (
 RULES = (
     Rule("mean_word_chars", least=2, most=15),
     Rule("symbol_ratio", most=0.1),
-    Rule("stop_word_ratio", least=0.02),
+    Rule("stop_word_ratio", least=0.02, where="stop_words_fit"),
     Rule("dup_line_ratio", most=0.5),
 )
 MEASURES = ("n_words", "word_chars", "n_symbols", "n_lines", "n_dup_lines", "n_stop_words",
             "n_repeat_words", "repeat_word_percent", "mean_word_chars", "symbol_ratio",
-            "stop_word_ratio", "dup_line_ratio", "base_failed", "kept")
+            "stop_word_ratio", "stop_words_fit", "dup_line_ratio", "base_failed", "kept")
 
 
 def _repeated_windows(docs: DataFrame) -> DataFrame:
@@ -87,12 +120,23 @@ def _repeated_windows(docs: DataFrame) -> DataFrame:
             .drop("_pairs", "_fours", "_windows", "_by_hash", "_starts"))
 
 
+def _mostly_latin(text: Column) -> Column:
+    """Whether at least half of a text's letters are Latin; true without letters."""
+    def letters(pattern: str) -> Column:
+        return F.length(text) - F.length(F.regexp_replace(text, f"{pattern}+", ""))
+
+    return F.when(text.rlike(OTHER_LETTER), letters(r"\p{IsLatin}") >= letters(OTHER_LETTER)
+                  ).otherwise(True)
+
+
 def measure_quality(docs: DataFrame, stop_words: dict[str, str] = STOP_WORDS) -> DataFrame:
     """``docs`` with the counts and ratios that the rules refer to.
 
     Words are runs of characters other than ASCII white space; a null text has
-    none, and every ratio of a text without words is zero.  Columns that
-    already carry a measure's name are replaced.
+    none, and every ratio of a text without words is zero.  Stop words are listed
+    for languages in Latin letters, so they say nothing about a text in another
+    script; ``stop_words_fit`` is false there.  Columns that already carry a
+    measure's name are replaced.
     """
     text = F.coalesce("text", F.lit(""))
     stops = sorted({w for words in stop_words.values() for w in words.split()})
@@ -105,6 +149,7 @@ def measure_quality(docs: DataFrame, stop_words: dict[str, str] = STOP_WORDS) ->
         .withColumn("n_symbols", F.regexp_count(text, F.lit(r"[#*$%&|<>]")).cast("bigint"))
         .withColumn("n_lines", F.size("_lines").cast("bigint"))
         .withColumn("n_dup_lines", F.col("n_lines") - F.size(F.array_distinct("_lines")))
+        .withColumn("stop_words_fit", _mostly_latin(text))
         .withColumn("n_stop_words", F.size(F.filter(
             "_words", lambda w: w.isin(stops))).cast("bigint")))
 

@@ -91,6 +91,23 @@ def test_quality_measures_equal_brute_force(docs):
         assert not (row.base_failed and row.kept)
 
 
+def test_clean_texts_of_any_language_are_kept(spark):
+    # Texts written for this test; the last one is made up of words without grammar.
+    texts = {
+        "ru": "Вчера вечером мы долго гуляли по берегу реки и говорили о том, как быстро прошло это "
+              "лето, а потом вернулись домой и пили чай с вареньем на старой веранде.",
+        "el": "Χθες το βράδυ περπατήσαμε για πολλή ώρα δίπλα στο ποτάμι και μιλήσαμε για το καλοκαίρι "
+              "που πέρασε τόσο γρήγορα, και μετά γυρίσαμε στο σπίτι για να πιούμε τσάι.",
+        "pl": "Wczoraj wieczorem długo spacerowaliśmy brzegiem rzeki i rozmawialiśmy o tym, jak szybko "
+              "minęło lato, a potem wróciliśmy do domu na herbatę z sokiem malinowym.",
+        "none": "cheap watches buy shoes online discount bags sale jeans outlet store phones deals "
+                "coupon code laptops tablets cameras lenses tripods printers ink paper",
+    }
+    docs = spark.createDataFrame(list(texts.items()), "lang string, text string")
+    kept = {r.lang for r in quality_rules.apply_rules(docs).where("kept").collect()}
+    assert kept == {"ru", "el", "pl"}
+
+
 def test_fingerprints_within_two_bits_are_grouped(docs):
     rows = {r.doc_id: r for r in simhash.near_duplicates(docs).collect()}
     group = {i: i for i in rows}
