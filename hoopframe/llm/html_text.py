@@ -3,7 +3,9 @@
 Pages of one host share a template, so they are asked together where the
 article lies.  Every page scores its containers by the text they hold; scores
 are summed in Spark by host and path (tags with their classes, numbers left
-out), and each page is read again below its host's winning path.
+out).  An article may be split over neighbouring containers, so the winning path
+is widened while there is article text beside it: text that differs from page to
+page, unlike the template's.  Each page is read again below its host's path.
 """
 
 from __future__ import annotations
@@ -13,6 +15,7 @@ from collections import defaultdict
 from html.parser import HTMLParser
 
 import pyarrow as pa
+import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -41,6 +44,7 @@ BOILERPLATE_WORDS = re.compile(
 _WORD = re.compile(r"[a-z]+|[A-Z][a-z]*")
 PARENT_SHARE = 0.5
 HOST_PARTS = 64
+PRINTS = 1 << 62
 
 
 def _is_boilerplate(tag: str, attrs: dict[str, str | None], in_unit: bool) -> bool:
@@ -56,6 +60,22 @@ def _is_boilerplate(tag: str, attrs: dict[str, str | None], in_unit: bool) -> bo
                for word in _WORD.findall(name))
 
 
+def _tag(path: str) -> str:
+    return path.rsplit(">", 1)[-1].split(".")[0]
+
+
+def is_unit(path: str) -> bool:
+    return _tag(path) in UNITS
+
+
+def container_around(path: str) -> str:
+    """Path of the nearest container around the element at ``path``."""
+    path = path.rpartition(">")[0]
+    while _tag(path) not in CONTAINERS:
+        path = path.rpartition(">")[0]
+    return path
+
+
 class PageReader(HTMLParser):
     """Text blocks of a page in order, each with the path of its element.
     Boilerplate elements are skipped with all they hold."""
@@ -146,24 +166,52 @@ class PageReader(HTMLParser):
                 share *= PARENT_SHARE
         return scores
 
+    def container_prints(self) -> dict[str, int]:
+        """For each container the sum of the hashes of its blocks, those that are
+        mostly links left out."""
+        blocks: dict[str, int] = defaultdict(int)
+        for path, text, linked in self.blocks:
+            if 2 * linked < len(text):
+                blocks[path] += xxhash.xxh64_intdigest(text.encode("utf-8", "replace"))
+        prints: dict[str, int] = defaultdict(int)
+        for path, value in blocks.items():
+            prints[path] = (prints[path] + value) % PRINTS
+            while path:
+                path = container_around(path)
+                prints[path] = (prints[path] + value) % PRINTS
+        return prints
+
     def text_below(self, path: str | None) -> str:
-        """Blocks below ``path``, separated by empty lines.  A page without such an
-        element is read below its own article, or else its own best container."""
-        if path not in self.paths:
+        """Blocks below ``path``, separated by empty lines.  Without a path, or such an
+        element, a page is read below its own article, or else its own best container
+        and those around it that hold more text."""
+        if not path or path not in self.paths:
             scores = self.container_scores()
-            units = [p for p in self.paths if p.split(">")[-1].split(".")[0] in UNITS]
+            units = [p for p in self.paths if is_unit(p)]
             path = max(sorted(units or scores), key=lambda p: scores.get(p, 0.0), default="")
+            prints = self.container_prints()
+            while path and not is_unit(path) and prints[path] != prints[container_around(path)]:
+                path = container_around(path)
         return "\n\n".join(text for at, text, _ in self.blocks
                            if at == path or at.startswith(path + ">"))
 
 
-@F.arrow_udf(T.ArrayType(T.StructType([T.StructField("path", T.StringType()),
-                                       T.StructField("score", T.DoubleType())])))
+@F.arrow_udf(T.ArrayType(T.StructType([
+    T.StructField("path", T.StringType()), T.StructField("score", T.DoubleType()),
+    T.StructField("own", T.LongType()), T.StructField("beside", T.LongType())])))
 def _votes(pages: pa.Array) -> pa.Array:
-    kind = pa.list_(pa.struct([("path", pa.string()), ("score", pa.float64())]))
-    return pa.array([[{"path": p, "score": s} for p, s in
-                      PageReader(html or "").container_scores().items() if p]
-                     for html in pages.to_pylist()], kind)
+    """Containers of each page with their score, a print of their text and one of
+    the text beside them in the next container around; null if there is none."""
+    kind = pa.list_(pa.struct([("path", pa.string()), ("score", pa.float64()),
+                               ("own", pa.int64()), ("beside", pa.int64())]))
+    rows = []
+    for html in pages.to_pylist():
+        reader = PageReader(html or "")
+        prints = reader.container_prints()
+        rows.append([{"path": p, "score": s, "own": prints[p], "beside": None if is_unit(p) else (
+            prints[container_around(p)] - prints[p]) % PRINTS or None}
+            for p, s in reader.container_scores().items() if p])
+    return pa.array(rows, kind)
 
 
 @F.arrow_udf(T.StringType())
@@ -175,12 +223,29 @@ def _extract(pages: pa.Array, paths: pa.Array) -> pa.Array:
 def host_paths(pages: DataFrame) -> DataFrame:
     """``_host, _path``: for each host the container path with the highest sum of
     scores; ties go to the path that sorts last.  The page as a whole is no
-    candidate, since it says nothing about where the article lies."""
+    candidate, since it says nothing about where the article lies.
+
+    The path is widened to the container around it while that holds text beside
+    it which differs between pages.  Where the pages' own texts do not differ
+    either, as on a single page, all text beside it counts.  The path is empty if
+    the article lies in no single container.
+    """
     votes = (pages.where(F.col("_host") != "")
              .select("_host", F.explode(_votes(F.col("html"))).alias("vote"))
-             .groupBy("_host", "vote.path").agg(F.sum("vote.score").alias("score")))
-    return votes.groupBy("_host").agg(F.max(F.struct("score", "path")).alias("best")).select(
-        "_host", F.col("best.path").alias("_path"))
+             .groupBy("_host", "vote.path").agg(
+                 F.sum("vote.score").alias("score"),
+                 (F.min("vote.beside").isNotNull() & (
+                     (F.min("vote.beside") != F.max("vote.beside"))
+                     | (F.min("vote.own") == F.max("vote.own")))).alias("wider"))
+             .checkpoint())
+    best = votes.groupBy("_host").agg(F.max(F.struct("score", "path")).alias("best"))
+    steps = F.split("best.path", ">")
+    around = best.select("_host", F.explode(F.transform(
+        F.sequence(F.lit(2), F.size(steps)), lambda n: F.array_join(F.slice(steps, 1, n), ">")))
+        .alias("path"))
+    # Of the paths on the way to the best one, the longest that is not widened.
+    return (around.join(votes, ["_host", "path"]).groupBy("_host")
+            .agg(F.coalesce(F.max(F.when(~F.col("wider"), F.col("path"))), F.lit("")).alias("_path")))
 
 
 def extract_text(pages: DataFrame) -> DataFrame:

@@ -189,6 +189,17 @@ def test_page_text_keeps_the_article_only(spark):
     assert text == {1: article, 2: article, 3: "", 4: "", 5: ""}
 
 
+def test_article_split_over_containers_is_read_whole(spark):
+    page = ("<div class='top'>Our motto</div><div class='content'><div class='intro'><p>{0}</div>"
+            "<div class='body'><p>{1}</div></div><div class='legal'>All rights reserved</div>")
+    parts = [(f"Opening {i} " * 20, f"Story {i} " * 120) for i in range(3)]
+    rows = [(i, f"https://b.example/{i}", page.format(*part)) for i, part in enumerate(parts)]
+    rows += [(3, None, page.split("</div>", 1)[1].rsplit("<div", 1)[0].format(*parts[0]))]
+    pages = spark.createDataFrame(rows, "page_id int, url string, html string")
+    text = {r.page_id: r.text for r in html_text.extract_text(pages).collect()}
+    assert text == {i: "\n\n".join(map(str.strip, parts[i % 3])) for i in range(4)}
+
+
 def test_unclosed_and_deeply_nested_elements_stay_cheap():
     page = "<article>" + "<ul>" + "<li>item" * 20_000 + "</ul>" + "<b>" * 3000 + "<div>" * 20_000 + "end"
     reader = html_text.PageReader(page)
