@@ -8,6 +8,9 @@ Block-max WAND returns all items that score above the threshold: it skips those
 whose upper bounds cannot add up to it.  A hit counts once the item's question
 and its answer are both found in the passage as five-word shingles.
 
+Items of a few words have too few pairs to be ranked.  They are looked up by the
+hash of their question and count only where they stand word for word.
+
 Documents are only scanned, never shuffled.  Items are indexed in blocks of a
 bounded size, and one block's index at a time is broadcast to the tasks.
 """
@@ -18,7 +21,7 @@ import math
 import re
 from bisect import bisect_left
 from collections import Counter, defaultdict
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from functools import reduce
 
 import numpy as np
@@ -26,7 +29,14 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+# Scripts written without spaces, where each character counts as a word: Thai, Lao,
+# Tibetan, Burmese, Khmer, Japanese and Chinese.
+UNSPACED = ("\u0e01-\u0e4e\u0e50-\u0e59\u0e81-\u0edf\u0f40-\u0f84\u0f90-\u0fbc\u1000-\u1049\u1050-\u109f"
+            "\u1780-\u17d3\u3005-\u3007\u3041-\u309f\u30a1-\u30fa\u30fc-\u30ff\u31f0-\u31ff\u3400-\u4dbf"
+            "\u4e00-\u9fff\uf900-\ufaff\U00020000-\U0003ffff")
 WORD = re.compile(r"\w+")
+CHARACTER = re.compile(f"[{UNSPACED}]")
+WORD_OR_CHARACTER = re.compile(rf"[{UNSPACED}]|[^\W{UNSPACED}]+")
 SHINGLE_WORDS = 5
 K1, B = 1.2, 0.75
 POSTINGS_PER_BLOCK = 64
@@ -35,7 +45,10 @@ HITS = ("doc_id bigint, item_id bigint, score double, question_overlap double, "
 
 
 def words_of(text: str | None) -> list[str]:
-    return WORD.findall((text or "").lower())
+    text = (text or "").lower()
+    if text.isascii() or not CHARACTER.search(text):
+        return WORD.findall(text)
+    return WORD_OR_CHARACTER.findall(text)
 
 
 def shingles(words: list[str]) -> set[tuple[str, ...]]:
@@ -72,10 +85,21 @@ class ItemIndex:
         parts = [(item_id, words_of(question), words_of(answer))
                  for item_id, question, answer in rows]
         self.parts = [p for p in parts if len(p[1]) + len(p[2]) >= min_words]
+        short = [p for p in parts if 0 < len(p[1]) + len(p[2]) < min_words]
         texts = [question + answer for _, question, answer in self.parts]
         self.passage_words = 2 * max(map(len, texts), default=1)
-        self.vocabulary = {w: i for i, w in enumerate(sorted({w for t in texts for w in t}))}
-        counts = [Counter(self._pairs(t).tolist()) for t in texts]
+        self.short_words = 2 * min_words
+        self.vocabulary = {w: i for i, w in enumerate(sorted(
+            {w for t in texts for w in t} | {w for _, *p in short for w in p[0] or p[1]}))}
+        self.short = defaultdict(list)
+        for item_id, question, answer in short:
+            self.short[tuple(question or answer)].append((item_id, answer if question else []))
+        runs = defaultdict(list)
+        for first in self.short:
+            runs[len(first)].append(int(self._runs(self.ids(first), len(first))[0]))
+        self.short_runs = {length: np.unique(np.array(codes, np.uint64))
+                           for length, codes in runs.items()}
+        counts = [Counter(self._pairs(self.ids(t)).tolist()) for t in texts]
         holding = Counter(term for c in counts for term in c)
         mean = sum(map(len, texts)) / max(1, len(texts))
         postings = defaultdict(list)
@@ -90,27 +114,55 @@ class ItemIndex:
         self.postings = [Postings(postings[t]) for t in self.terms.tolist()]
         self.most = np.array([p.most for p in self.postings])
 
-    def _pairs(self, words: list[str]) -> np.ndarray:
-        """Code of each pair of neighbouring words; negative if one is unknown."""
+    def ids(self, words: Sequence[str]) -> np.ndarray:
+        """Number of each word; negative if it is unknown."""
         get = self.vocabulary.get
-        ids = np.array([get(w, -1) for w in words], np.int64)
+        return np.array([get(w, -1) for w in words], np.int64)
+
+    @staticmethod
+    def _runs(ids: np.ndarray, length: int) -> np.ndarray:
+        """Hash of each run of ``length`` words."""
+        n = max(0, len(ids) - length + 1)
+        total = np.zeros(n, np.uint64)
+        for k in range(length):
+            total = total * np.uint64(0x9E3779B97F4A7C15) + ids[k:k + n].astype(np.uint64)
+        return total
+
+    def short_items(self, words: list[str], ids: np.ndarray) -> set[int]:
+        """Short items that stand in ``words`` in full, the answer soon after the
+        question."""
+        found = set()
+        for length, codes in self.short_runs.items():
+            for at in np.flatnonzero(np.isin(self._runs(ids, length), codes)).tolist():
+                following = words[at + length:at + self.short_words]
+                for item_id, answer in self.short.get(tuple(words[at:at + length]), ()):
+                    if item_id not in found and any(
+                            following[i:i + len(answer)] == answer
+                            for i in range(len(following) - len(answer) + 1)):
+                        found.add(item_id)
+        return found
+
+    def _pairs(self, ids: np.ndarray) -> np.ndarray:
+        """Code of each pair of neighbouring words; negative if one is unknown."""
         return np.where((ids[:-1] >= 0) & (ids[1:] >= 0),
                         ids[:-1] * len(self.vocabulary) + ids[1:], -1)
 
-    def passages(self, words: list[str], threshold: float) -> Iterator[tuple[int, set[int]]]:
+    def passages(self, ids: np.ndarray, threshold: float) -> Iterator[tuple[int, set[int]]]:
         """Start and known terms of every passage whose terms' largest weights
         add up to the threshold.  Passages overlap by half, so an item lies
         whole in at least one."""
-        codes = self._pairs(words)
+        codes = self._pairs(ids)
         place = np.flatnonzero(codes >= 0)
+        if not len(place) or not len(self.terms):
+            return
         term = np.minimum(np.searchsorted(self.terms, codes[place]), len(self.terms) - 1)
         known = self.terms[term] == codes[place]
         place, term = place[known], term[known]
         if not len(place):
             return
         step = self.passage_words // 2
-        first = np.searchsorted(place, np.arange(0, len(words), step))
-        last = np.searchsorted(place, np.arange(0, len(words), step) + self.passage_words - 1)
+        first = np.searchsorted(place, np.arange(0, len(ids), step))
+        last = np.searchsorted(place, np.arange(0, len(ids), step) + self.passage_words - 1)
         bound = np.r_[0.0, np.cumsum(self.most[term])]
         for i in np.flatnonzero(bound[last] - bound[first] >= threshold - 1e-6):
             yield int(i) * step, set(term[first[i]:last[i]].tolist())
@@ -180,8 +232,10 @@ def find_leaks(docs: DataFrame, items: DataFrame, score: float = 0.6, similarity
 
     ``items`` has ``item_id, question, answer``.  A hit scores at least
     ``score`` and has at least ``similarity`` of the question's and of the
-    answer's shingles.  Case and punctuation do not count.  Items of fewer than
-    ``min_words`` words are left out, since they occur by chance; null or empty
+    answer's shingles.  Case and punctuation do not count, and in scripts without
+    spaces each character is a word.  Items of fewer than ``min_words`` words must
+    stand in the document word for word, with the answer soon after the question;
+    an item of a single word is thus found wherever that word stands.  Null or empty
     texts match nothing, and an item without an answer is judged by its question.
     Repeated rows give one result.  Each block of ``block_chars`` characters of
     items costs one scan of the documents.
@@ -207,9 +261,9 @@ def _search_documents(shared, score: float, similarity: float):
             rows = []
             for doc_id, text in zip(batch.column(0).to_pylist(), batch.column(1)):
                 words = words_of(text.as_py())
-                if len(words) < 2 or not len(index.terms):
-                    continue
-                for start, terms in index.passages(words, score):
+                ids = index.ids(words)
+                rows += [(doc_id, item_id, 1.0, 1.0, 1.0) for item_id in index.short_items(words, ids)]
+                for start, terms in index.passages(ids, score):
                     passage = words[start:start + index.passage_words]
                     for item, found in index.search(terms, score):
                         item_id, question, answer = index.parts[item]

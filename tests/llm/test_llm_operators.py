@@ -174,6 +174,19 @@ def test_leaks_are_found_and_clean_documents_left_alone(spark):
     assert decontaminate.find_leaks(docs, table.limit(0)).count() == 0
 
 
+def test_short_items_and_scripts_without_spaces_are_found(spark):
+    # Questions and texts made up for this test.
+    items = [(1, "Capital of France?", "Paris"), (2, "法国的首都是哪座城市?", "巴黎"), (3, "最高的山?", None),
+             (4, None, "Blue whale"), (5, "?", "")]
+    docs = [(1, "Quiz: capital of France? Answer: Paris. Next"), (2, "The capital of France is old."),
+            (3, "问题:法国的首都是哪座城市?答案是巴黎。"), (4, "世界上最高的山在哪里"), (5, "a blue whale"),
+            (6, "法国的城市很多"), (7, "whale")]
+    found = decontaminate.find_leaks(
+        spark.createDataFrame(docs, "doc_id int, text string"),
+        spark.createDataFrame(items, "item_id int, question string, answer string"))
+    assert {(r.doc_id, r.item_id) for r in found.collect()} == {(1, 1), (3, 2), (4, 3), (5, 4)}
+
+
 def test_page_text_keeps_the_article_only(spark):
     page = """<html><head><title>T</title></head><body><header>Site</header><nav><a>x</a></nav>
       <div class="cookie-notice">Cookies</div><{0}><h1>A &amp; B</h1><p>One  <b>bo</b>ld<br>two
