@@ -6,7 +6,8 @@ item, so a passage that holds the whole item scores 1 whatever its length.
 Every document is cut into overlapping passages, and each passage is a query.
 Block-max WAND returns all items that score above the threshold: it skips those
 whose upper bounds cannot add up to it.  A hit counts once the item's question
-and its answer are both found in the passage as five-word shingles.
+and its answer are both found in the passage as five-word shingles.  Short ones
+are also compared word by word, since one changed word voids up to five shingles.
 
 Items of a few words have too few pairs to be ranked.  They are looked up by the
 hash of their question and count only where they stand word for word.
@@ -38,6 +39,7 @@ WORD = re.compile(r"\w+")
 CHARACTER = re.compile(f"[{UNSPACED}]")
 WORD_OR_CHARACTER = re.compile(rf"[{UNSPACED}]|[^\W{UNSPACED}]+")
 SHINGLE_WORDS = 5
+ALIGNED_WORDS = 30  # from here on, one changed word leaves four fifths of the shingles
 K1, B = 1.2, 0.75
 POSTINGS_PER_BLOCK = 64
 HITS = ("doc_id bigint, item_id bigint, score double, question_overlap double, "
@@ -57,14 +59,42 @@ def shingles(words: list[str]) -> set[tuple[str, ...]]:
             for i in range(max(1, len(words) - SHINGLE_WORDS + 1))} if words else set()
 
 
+def words_in_order(part: list[str], passage: list[str]) -> float:
+    """Share of the part's words that stay when the fewest words are changed, added
+    or left out to find it in the passage."""
+    number = {w: i for i, w in enumerate(part)}
+    text = np.array([number.get(w, -1) for w in passage], np.int64)
+    place = np.arange(len(text) + 1)
+    edits = np.zeros(len(text) + 1, np.int64)
+    for word in part:
+        changed = np.minimum(edits[:-1] + (text != number[word]), edits[1:] + 1)
+        edits = np.minimum.accumulate(np.r_[edits[0] + 1, changed] - place) + place
+    return 1 - int(edits.min()) / len(part)
+
+
 def overlap(part: list[str], passage: list[str]) -> float:
-    """Share of the part's shingles in the passage; 1 for an empty part."""
+    """Share of the part's shingles in the passage, or of a short part's words if
+    that is more; 1 for an empty part."""
     wanted = shingles(part)
     if not wanted:
         return 1.0
     length = min(len(part), SHINGLE_WORDS)
     found = {tuple(passage[i:i + length]) for i in range(len(passage) - length + 1)}
-    return len(wanted & found) / len(wanted)
+    share = len(wanted & found) / len(wanted)
+    if share < 1 and len(part) < ALIGNED_WORDS:
+        share = max(share, words_in_order(part, passage))
+    return share
+
+
+def is_copy(parts: Sequence[list[str]], overlaps: Sequence[float], similarity: float) -> bool:
+    """Whether every part is similar enough.  A part of two to four words may lack
+    one of them if the parts together are similar enough."""
+    if min(overlaps) >= similarity:
+        return True
+    words = sum(map(len, parts))
+    return (sum(len(p) * o for p, o in zip(parts, overlaps)) >= similarity * words
+            and all(o >= similarity or len(p) > 1 and round((1 - o) * len(p)) <= 1
+                    for p, o in zip(parts, overlaps)))
 
 
 class Postings:
@@ -232,7 +262,8 @@ def find_leaks(docs: DataFrame, items: DataFrame, score: float = 0.6, similarity
 
     ``items`` has ``item_id, question, answer``.  A hit scores at least
     ``score`` and has at least ``similarity`` of the question's and of the
-    answer's shingles.  Case and punctuation do not count, and in scripts without
+    answer's shingles or words; one changed word does not void a part of two words
+    or more.  Case and punctuation do not count, and in scripts without
     spaces each character is a word.  Items of fewer than ``min_words`` words must
     stand in the document word for word, with the answer soon after the question;
     an item of a single word is thus found wherever that word stands.  Null or empty
@@ -268,7 +299,7 @@ def _search_documents(shared, score: float, similarity: float):
                     for item, found in index.search(terms, score):
                         item_id, question, answer = index.parts[item]
                         overlaps = overlap(question, passage), overlap(answer, passage)
-                        if min(overlaps) >= similarity:
+                        if is_copy((question, answer), overlaps, similarity):
                             rows.append((doc_id, item_id, found, *overlaps))
             columns = list(zip(*rows)) or [()] * len(names)
             kinds = [pa.int64(), pa.int64(), pa.float64(), pa.float64(), pa.float64()]

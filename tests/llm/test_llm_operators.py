@@ -174,6 +174,22 @@ def test_leaks_are_found_and_clean_documents_left_alone(spark):
     assert decontaminate.find_leaks(docs, table.limit(0)).count() == 0
 
 
+def test_copies_with_one_changed_word_are_found(spark):
+    r = random.Random(12)
+    made_up = ["".join(r.choices("abcdefghij", k=6)) for _ in range(3000)]
+    items, docs = [], []
+    for i, (asked, answered) in enumerate([(32, 8), (20, 5), (12, 3), (14, 2), (28, 12)] * 4):
+        words = r.sample(made_up, asked + answered)
+        items.append((i, " ".join(words[:asked]), " ".join(words[asked:])))
+        words[asked + answered // 2 if i < 10 else r.randrange(asked)] = "changed"
+        docs.append((i, " ".join(r.choices(made_up, k=90) + words + r.choices(made_up, k=90))))
+        docs.append((100 + i, items[-1][1] + " " + " ".join(r.choices(made_up, k=90))))
+    found = decontaminate.find_leaks(
+        spark.createDataFrame(docs, "doc_id int, text string"),
+        spark.createDataFrame(items, "item_id int, question string, answer string"))
+    assert {(x.doc_id, x.item_id) for x in found.collect()} == {(i, i) for i in range(20)}
+
+
 def test_short_items_and_scripts_without_spaces_are_found(spark):
     # Questions and texts made up for this test.
     items = [(1, "Capital of France?", "Paris"), (2, "法国的首都是哪座城市?", "巴黎"), (3, "最高的山?", None),
