@@ -3,7 +3,9 @@
 Detected entities (e-mail and IP addresses, phone, card and account numbers,
 access tokens, titled names) receive stand-ins of the same type and format: digits
 stay digits, letters keep their case and script, separators stay in place, and a
-name keeps its title, gender and script.  Surrogates come from a keyed hash of the
+name keeps its title, gender and script.  Given and family names have surrogates of
+their own, and a document that names someone with a title has the same names replaced
+where they stand without one.  Surrogates come from a keyed hash of the
 entity without its separators and case, so every mention of it in the corpus gets
 the same one.  All entities are then compared: where two would share a surrogate,
 or one equals a real entity, a new one is drawn until all are distinct.
@@ -19,6 +21,8 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from hoopframe.llm.quality_rules import STOP_WORDS
+
 MALE_TITLES = "Mr Herr Monsieur Sr Señor господин".split()
 FEMALE_TITLES = "Mrs Ms Miss Frau Madame Mme Sra Señora госпожа".split()
 _TITLES = "|".join(sorted(MALE_TITLES + FEMALE_TITLES, key=len, reverse=True))
@@ -60,10 +64,15 @@ DETECTORS = (
              fixed=r"^[A-Z]{2}"),
     Detector("number", r"(?:\d{13,19}|\d{4}(?:[ -]\d{4}){3}|\d{4}[ -]\d{6}[ -]\d{5}|\d{3}-\d{2}-\d{4})"
              r"(?![\p{L}\p{N}])"),
-    Detector("name", rf"(?:{_TITLES})\.? \p{{Lu}}\p{{Ll}}+(?: \p{{Lu}}\p{{Ll}}+)?",
-             fixed=rf"^(?:{_TITLES})\.? "),
 )
-ANY_ENTITY = r"(?<![\p{L}\p{N}])(?:" + "|".join(d.pattern for d in DETECTORS) + ")"
+TITLED_NAME = rf"(?:{_TITLES})\.? \p{{Lu}}\p{{Ll}}+(?: \p{{Lu}}\p{{Ll}}+)?"
+NAME_KINDS = ("family", "male", "female")
+START = r"(?<![\p{L}\p{N}])(?:"
+UNNAMED_ENTITY = START + "|".join(d.pattern for d in DETECTORS)
+ANY_ENTITY = f"{UNNAMED_ENTITY}|{TITLED_NAME})"
+# Names that are also function words are names only behind a title.
+FUNCTION_WORDS = sorted({w.capitalize() for words in STOP_WORDS.values() for w in words.split()})
+BEHIND_TITLE = rf"(?<=(?:{_TITLES})\.? (?:\p{{Lu}}\p{{Ll}}{{1,40}} )?\p{{Lu}}\p{{Ll}}{{1,40}})"
 
 
 def holds_entity(text: Column) -> Column:
@@ -84,6 +93,28 @@ def kind_of(entity: Column) -> Column:
     return F.coalesce(*[F.when(entity.rlike(f"^(?:{d.pattern})$"), F.lit(d.kind)) for d in DETECTORS])
 
 
+def _names(titled: Column) -> dict[str, Column]:
+    """Family names, male and female given names among titled names."""
+    def given(titles: list[str]) -> Column:
+        named = F.filter(titled, lambda name: (F.size(F.split(name, " ")) == 3)
+                         & F.regexp_replace(F.split(name, " ")[0], r"\.", "").isin(titles))
+        return F.array_distinct(F.transform(named, lambda name: F.split(name, " ")[1]))
+
+    family = F.array_distinct(F.transform(titled, lambda name: F.element_at(F.split(name, " "), -1)))
+    return dict(zip(NAME_KINDS, (family, given(MALE_TITLES), given(FEMALE_TITLES))))
+
+
+def _name_pattern(names: Column) -> Column:
+    """Pattern for a document's names, in capitals too; empty without names."""
+    def any_of(words: Column, where: str) -> Column:
+        return F.when(F.size(words) > 0, F.concat(
+            F.lit("|(?:"), F.array_join(words, "|"), F.lit(r")(?![\p{L}\p{N}])" + where))).otherwise("")
+
+    plain = F.filter(names, lambda w: ~w.isin(FUNCTION_WORDS))
+    return F.concat(any_of(F.concat(plain, F.transform(plain, F.upper)), ""),
+                    any_of(F.filter(names, lambda w: w.isin(FUNCTION_WORDS)), BEHIND_TITLE))
+
+
 def identity(entity: Column) -> Column:
     """An entity without case, and numbers without separators: what its mentions
     have in common."""
@@ -117,29 +148,29 @@ def surrogate(key: str) -> Column:
     at an e-mail address or a name are longer, so they never run out."""
     entity, attempt = F.col("identity"), F.col("attempt")
     seed = F.sha2(F.concat_ws("|", F.lit(key), "kind", entity, attempt.cast("string")), 256)
-    fixed = _by_kind({d.kind: F.regexp_extract(entity, f"(?i){d.fixed}", 0) for d in DETECTORS})
+    fixed = _by_kind({d.kind: F.regexp_extract(entity, f"(?i){d.fixed}", 0) for d in DETECTORS},
+                     F.lit(""))
     leading = F.col("kind") != "email"
     free = F.when(leading, F.substring(entity, F.length(fixed) + 1, F.length(entity))).otherwise(
         F.substring(entity, F.lit(1), F.length(entity) - F.length(fixed)))
     spelled = _disguised(free, seed, F.col("kind") == "token")
     octets = F.concat_ws(".", (_number(seed, 0) % 223 + 1).cast("string"),
                          *[(_number(seed, i) % 256).cast("string") for i in (1, 2, 3)])
-    title = F.regexp_replace(fixed, r"\.? $", "")
-    script = F.when(free.rlike(r"\p{IsCyrillic}"), "cyrillic").otherwise("latin")
-    gender = F.when(title.isin([t.lower() for t in MALE_TITLES]), "male").otherwise("female")
-    given = reduce(lambda when, item: when.when((script == item[0][0]) & (gender == item[0][1]),
-                                                _pick(item[1], _number(seed, 0))),
+    script = F.when(entity.rlike(r"\p{IsCyrillic}"), "cyrillic").otherwise("latin")
+    given = reduce(lambda when, item: when.when((script == item[0][0]) & (F.col("kind") == item[0][1]),
+                                                F.lower(_pick(item[1], _number(seed, 0)))),
                    GIVEN_NAMES.items(), F.when(F.lit(False), F.lit("")))
 
-    def family_name(syllables: list[str]) -> Column:
-        return F.array_join(F.transform(F.sequence(F.lit(1), attempt + 4),
-                                        lambda i: _pick(syllables, _number(seed, i))), "")
+    def syllables(count: Column) -> Column:
+        def joined(choices: list[str]) -> Column:
+            return F.array_join(F.transform(F.sequence(F.lit(1), count),
+                                            lambda i: _pick(choices, _number(seed, i))), "")
+        return F.when(count < 1, "").when(script == "cyrillic", joined(SYLLABLES["cyrillic"])).otherwise(
+            joined(SYLLABLES["latin"]))
 
-    family = F.when(script == "cyrillic", family_name(SYLLABLES["cyrillic"])).otherwise(
-        family_name(SYLLABLES["latin"]))
-    name = F.when(free.contains(" "), F.concat_ws(" ", F.lower(given), family)).otherwise(family)
+    given = F.concat(given, syllables(2 * attempt))
     longer = F.substring(F.translate(seed, DIGITS, LATIN[:10]), F.lit(1), attempt)
-    return _by_kind({"ip": octets, "name": F.concat(fixed, name),
+    return _by_kind({"ip": octets, "family": syllables(attempt + 4), "male": given, "female": given,
                      "email": F.concat(longer, spelled, fixed)}, F.concat(fixed, spelled))
 
 
@@ -172,10 +203,8 @@ def _as_written(entity: Column, replacement: Column) -> Column:
 
     spaced = F.array_join(F.transform(F.split(entity, ""), placed), "")
     text = _by_kind({"phone": spaced, "number": spaced, "iban": spaced}, replacement)
-    title = F.regexp_extract(entity, DETECTORS[-1].fixed, 0)
     return (F.when(entity == F.upper(entity), F.upper(text))
-            .when(F.col("kind") == "name", F.concat(title, F.initcap(F.substring(
-                text, F.length(title) + 1, F.length(text)))))
+            .when(F.col("kind").isin(*NAME_KINDS), F.initcap(text))
             .when((F.col("kind") == "email") & entity.rlike(r"^\p{Lu}"),
                   F.concat(F.upper(F.substring(text, 1, 1)), F.substring(text, F.lit(2), F.length(text))))
             .otherwise(text))
@@ -185,24 +214,36 @@ def replace_entities(docs: DataFrame, key: str) -> DataFrame:
     """``docs`` with every detected entity in ``text`` replaced.
 
     Rows without an entity, null and empty texts included, come back unchanged,
-    as do all other columns.  The same ``key`` gives the same surrogates unless a
+    as do all other columns.  A name is known by a title before it somewhere in the
+    document; there every mention of it counts, so an equal word with a capital is
+    replaced as well, except for function words.  The same ``key`` gives the same surrogates unless a
     clash with new entities forces another draw; keep it secret, since it allows
     guesses to be tested.
     """
     columns = docs.columns
     text = F.coalesce("text", F.lit(""))
     clean = docs.where(~holds_entity(text))
+    pattern = F.concat(F.lit(UNNAMED_ENTITY), "_names", F.lit(")"))
     found = (docs.where(holds_entity(text))
-             .withColumn("_found", F.regexp_extract_all("text", F.lit(ANY_ENTITY), F.lit(0)))
-             .withColumn("_key", F.sha2(F.array_join("_found", "\n"), 256)))
-    mentions = (found.select("_key", F.posexplode("_found").alias("place", "entity")).distinct()
-                .withColumn("kind", kind_of(F.col("entity")))
+             .withColumn("_titled", F.regexp_extract_all(
+                 "text", F.lit(f"{START}{TITLED_NAME})"), F.lit(0)))
+             .withColumns({f"_{kind}": names for kind, names in _names(F.col("_titled")).items()})
+             .withColumn("_names", _name_pattern(F.array_distinct(F.concat("_family", "_male", "_female"))))
+             .withColumn("_found", F.regexp_extract_all("text", pattern, F.lit(0)))
+             .withColumn("_key", F.sha2(F.to_json(F.array("_found", "_family", "_male", "_female")), 256)))
+    word = F.initcap("entity")
+    mentions = (found.select("_key", "_family", "_male", "_female",
+                             F.posexplode("_found").alias("place", "entity"))
+                .withColumn("kind", F.coalesce(
+                    *[F.when(F.array_contains(f"_{kind}", word), F.lit(kind)) for kind in NAME_KINDS],
+                    kind_of(F.col("entity"))))
+                .select("_key", "place", "entity", "kind").distinct()
                 .withColumn("identity", identity(F.col("entity"))).checkpoint())
     written = (mentions.join(assign_surrogates(mentions, key), ["kind", "identity"])
                .withColumn("written", _as_written(F.col("entity"), F.col("surrogate")))
                .groupBy("_key").agg(F.sort_array(F.collect_list(F.struct("place", "written")))
                                     .alias("_written")))
-    between = F.split("text", ANY_ENTITY, -1)
+    between = F.split("text", pattern, -1)
     joined = F.array_join(F.zip_with(between, F.col("_written.written"), lambda before, entity:
                                      F.concat(before, F.coalesce(entity, F.lit("")))), "")
     replaced = found.join(written, "_key").withColumn("text", joined).select(*columns)

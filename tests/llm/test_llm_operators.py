@@ -254,6 +254,21 @@ def test_surrogates_keep_format_and_identity(spark):
     assert first.split("; ")[4].startswith("Mrs. ")
 
 
+def test_mentions_of_a_person_keep_one_name(spark):
+    # Invented people.
+    rows = [(1, "Mr Smith|Mr. Smith|Mr John Smith|Smith|John|SMITH|Smithson|Mrs Anna Le|Le"),
+            (2, "Mrs. Smith|John|Smith"), (3, "Smith|John")]
+    docs = spark.createDataFrame(rows, "doc_id int, text string")
+    out = {r.doc_id: r.text.split("|") for r in pii.replace_entities(docs, "key").collect()}
+    family, given = out[1][3], out[1][4]
+    assert not {family, given} & {"Smith", "John"}
+    assert out[1][:7] == [f"Mr {family}", f"Mr. {family}", f"Mr {given} {family}", family, given,
+                          family.upper(), "Smithson"]
+    assert out[1][7].startswith("Mrs ") and not {"Anna", "Le"} & set(out[1][7].split())
+    assert out[1][8] == "Le"
+    assert out[2] == [f"Mrs. {family}", "John", family] and out[3] == ["Smith", "John"]
+
+
 def test_surrogates_stay_distinct(spark):
     rows = [(f"a{i}@b.co",) for i in range(400)]
     entities = spark.createDataFrame(rows, "identity string").selectExpr("'email' kind", "identity")
