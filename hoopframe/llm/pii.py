@@ -39,6 +39,17 @@ SYLLABLES = {
     "cyrillic": "ба бе во га де до жа ка ке ко ла ле ло ма ме мо на не но па ре ро са се то ва".split(),
 }
 DIGITS, LATIN, CYRILLIC = "0123456789", "abcdefghijklmnopqrstuvwxyz", "абвгдежзиклмнопрстуфхцчшэюя"
+# Countries by the length of their account numbers, which may hold letters anywhere
+# behind the check digits; the length tells where a number ends before other capitals.
+IBAN_COUNTRIES = {
+    15: "NO", 16: "BE", 18: "DK FI FK FO GL NL SD", 19: "MK SI", 20: "AT BA EE KZ LT LU MN XK",
+    21: "CH HR LI LV", 22: "BG BH CR DE GB GE IE ME RS VA", 23: "AE GI IL IQ OM SO TL",
+    24: "AD CZ ES MD PK RO SA SE SK TN VG", 25: "LY PT ST", 26: "IS TR", 27: "BI DJ FR GR IT MC MR SM",
+    28: "AL AZ BY CY DO GT HN HU LB NI PL SV", 29: "BR EG PS QA UA", 30: "JO KW MU YE", 31: "MT SC",
+    32: "LC", 33: "RU",
+}
+_IBAN = "|".join(rf"(?:{'|'.join(countries.split())})\d{{2}}(?: ?[A-Z0-9]){{{length - 4}}}(?![\p{{L}}\p{{N}}])"
+                 for length, countries in IBAN_COUNTRIES.items())
 
 
 @dataclass(frozen=True)
@@ -60,7 +71,8 @@ DETECTORS = (
     Detector("phone", r"(?:\+\d{1,3}[ .-]?(?:\(\d{1,4}\)[ .-]?)?\d{2,4}(?:[ .-]?\d{2,4}){1,4}"
              r"|\(\d{3}\) ?\d{3}[ .-]\d{4}|\d{3}[.-]\d{3}[.-]\d{4})(?![\p{L}\p{N}])",
              fixed=r"^\+\d"),
-    Detector("iban", r"[A-Z]{2}\d{2}(?: ?\d{4}){3,7}(?: ?\d{1,3})?(?![\p{L}\p{N}])",
+    Detector("iban", rf"(?:{_IBAN}|[A-Z]{{2}}\d{{2}} ?(?:[A-Z]{{4}}|\d{{4}})(?: ?\d{{4}}){{2,6}}(?: ?\d{{1,3}})?)"
+             r"(?![\p{L}\p{N}])",
              fixed=r"^[A-Z]{2}"),
     Detector("number", r"(?:\d{13,19}|\d{4}(?:[ -]\d{4}){3}|\d{4}[ -]\d{6}[ -]\d{5}|\d{3}-\d{2}-\d{4})"
              r"(?![\p{L}\p{N}])"),

@@ -269,6 +269,18 @@ def test_mentions_of_a_person_keep_one_name(spark):
     assert out[2] == [f"Mrs. {family}", "John", family] and out[3] == ["Smith", "John"]
 
 
+def test_account_numbers_with_letters_are_replaced(spark):
+    # Numbers from public examples of the format, not real accounts.
+    numbers = ["GB29 NWBK 6016 1331 9268 19", "NL91ABNA0417164300", "FR14 2004 1010 0505 0001 3M02 606",
+               "ES91 2100 0418 4502 0005 1332", "NO93 8601 1117 947"]
+    docs = spark.createDataFrame([(i, f"to {n} BIC") for i, n in enumerate(numbers)], "doc_id int, text string")
+    for row in pii.replace_entities(docs, "key").collect():
+        number = numbers[row.doc_id]
+        assert row.text[:5] == f"to {number[:2]}" and row.text.endswith(" BIC")
+        assert number[2:] not in row.text
+        assert [c == " " for c in row.text[3:-4]] == [c == " " for c in number]
+
+
 def test_surrogates_stay_distinct(spark):
     rows = [(f"a{i}@b.co",) for i in range(400)]
     entities = spark.createDataFrame(rows, "identity string").selectExpr("'email' kind", "identity")
