@@ -8,7 +8,7 @@ data is replaced, and the rest is encoded.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hoopframe.llm import bpe, decontaminate, pii, quality_rules, queries, simhash
@@ -20,17 +20,30 @@ def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
     return quality_rules.apply_rules(docs).where("kept").select(*docs.columns)
 
 
+def row_hash(docs: DataFrame) -> Column:
+    """A number that tells rows apart whose ids are null or repeated."""
+    return F.xxhash64(*docs.columns, *[F.col(c).isNull() for c in docs.columns])
+
+
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Of near-duplicates, the document with the smallest id stays."""
-    groups = simhash.near_duplicates(docs, shingle_words=3, distance=2)
-    return docs.join(groups.where(F.col("doc_id") == F.col("component_id")), "doc_id",
-                     "left_semi").select(*docs.columns)
+    """Of every group of near-duplicates one row stays: the one with the smallest id,
+    and among rows of equal id the one with the smallest hash.  Rows without an id
+    are judged like others, but stay only if no row of their group has one."""
+    keyed = docs.withColumn("_key", F.struct(
+        F.col("doc_id").isNull().alias("unnamed"), F.coalesce("doc_id", F.lit(0)).alias("id"),
+        row_hash(docs).alias("hash")))
+    groups = simhash.near_duplicates(keyed.select(F.col("_key").alias("doc_id"), "text"),
+                                     shingle_words=3, distance=2)
+    first = groups.where(F.col("doc_id") == F.col("component_id")).select(F.col("doc_id").alias("_key"))
+    return keyed.join(first, "_key", "left_semi").dropDuplicates(["_key"]).select(*docs.columns)
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     items = decontaminate.question_and_answer(read_table(spark, sf_dir, "benchmark"))
-    leaks = decontaminate.find_leaks(docs, items).select("doc_id").distinct()
-    return docs.join(leaks, "doc_id", "left_anti").select(*docs.columns)
+    keyed = docs.withColumn("_hash", row_hash(docs))
+    leaks = decontaminate.find_leaks(keyed.select(F.col("_hash").alias("doc_id"), "text"), items)
+    return keyed.join(leaks.select(F.col("doc_id").alias("_hash")).distinct(), "_hash",
+                      "left_anti").select(*docs.columns)
 
 
 def replace_private_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
