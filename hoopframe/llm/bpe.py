@@ -14,6 +14,7 @@ import heapq
 import re
 from collections.abc import Iterator
 from functools import lru_cache
+from hashlib import sha256
 
 import numpy as np
 import pyarrow as pa
@@ -132,7 +133,7 @@ class ByteBpe:
         @F.arrow_udf("array<int>")
         def encode(texts: pa.Array) -> pa.Array:
             encoding = build_encoding(content.value)
-            return _list_array([encode_text(encoding, t) for t in texts.to_pylist()])
+            return _list_array([encode_text(encoding, t.as_py()) for t in texts])
 
         return encode(F.coalesce(text, F.lit("")))
 
@@ -144,11 +145,32 @@ class ByteBpe:
         @F.arrow_udf("binary")
         def decode(rows: pa.Array) -> pa.Array:
             encoding = build_encoding(content.value)
-            return pa.array([encoding.decode_bytes(r or ()) for r in rows.to_pylist()],
-                            pa.binary())
+            return pa.array([encoding.decode_bytes(r.as_py() or ()) for r in rows], pa.binary())
 
         return decode(ids)
 
+    def digests(self, text: Column) -> Column:
+        """Encode each text and decode its ids: ``n_tokens``, ``ids_sha256`` (of the ids in
+        decimal, joined by commas) and ``decoded_sha256`` (of the bytes).  A null text counts
+        as empty.  A task holds the ids of one text at a time."""
+        content = self._content
+        names = ["n_tokens", "ids_sha256", "decoded_sha256"]
+
+        @F.arrow_udf("struct<n_tokens: bigint, ids_sha256: string, decoded_sha256: string>")
+        def digest(texts: pa.Array) -> pa.Array:
+            encoding = build_encoding(content.value)
+            found = []
+            for text in texts:
+                ids = encode_text(encoding, text.as_py()).tolist()
+                found.append((len(ids), sha256(",".join(map(str, ids)).encode()).hexdigest(),
+                              sha256(encoding.decode_bytes(ids)).hexdigest()))
+            columns = zip(*found, strict=True) if found else [()] * 3
+            return pa.StructArray.from_arrays(
+                [pa.array(list(column), kind) for column, kind in
+                 zip(columns, [pa.int64(), pa.string(), pa.string()], strict=True)], names)
+
+        return digest(F.coalesce(text, F.lit("")))
+
 
 def encode_documents(docs: DataFrame, rank_file: str) -> DataFrame:
     """``docs`` with ``token_ids`` and ``n_tokens`` of every whole ``text``.

@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hoopframe.llm import (
+    alignment,
     bpe,
     decontaminate,
     html_text,
@@ -20,7 +21,9 @@ from hoopframe.llm import (
     quality_model,
     quality_rules,
     simhash,
+    source_audit,
     substring_dedup,
+    token_counts,
 )
 from hoopframe.llm.tables import read_table
 
@@ -28,23 +31,21 @@ RANK_FILE = "byte_bpe_multi_50k.tiktoken"
 SURROGATE_KEY = os.environ.get("SURROGATE_KEY", "corpus")
 
 
+def tokenizer_file(name: str, folder: str | None = None) -> str:
+    """The file ``name`` in ``folder``, by default ``TOKENIZER_DIR``."""
+    return os.path.join(folder or os.environ["TOKENIZER_DIR"], name)
+
+
 def rank_file(folder: str | None = None) -> str:
     """The multilingual rank file in ``folder``, by default ``TOKENIZER_DIR``."""
-    return os.path.join(folder or os.environ["TOKENIZER_DIR"], RANK_FILE)
+    return tokenizer_file(RANK_FILE, folder)
 
 
 def token_digests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Encode every document, decode the ids, and digest both."""
-    encoder = bpe.ByteBpe(spark, rank_file())
     docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
-    # Spark merges neighbouring projections, which would encode once for the ids and
-    # again for decoding; it does not merge them across a generated row.
-    encoded = docs.select("doc_id", F.inline(F.array(F.struct(
-        encoder.encode(F.col("text")).alias("ids")))))
-    return encoded.select(
-        "doc_id", F.size("ids").cast("bigint").alias("n_tokens"),
-        F.sha2(F.array_join(F.col("ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
-        F.sha2(encoder.decode(F.col("ids")), 256).alias("decoded_sha256"))
+    digests = bpe.ByteBpe(spark, rank_file()).digests(F.col("text"))
+    return docs.select("doc_id", F.inline(F.array(digests)))
 
 
 def rule_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -110,3 +111,23 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     return docs.select("doc_id", (_remainder("doc_id", 3) == 1).alias("held_out"),
                        language.language_column(docs, model, F.col("text")).alias("found")).select(
         "doc_id", "held_out", "found.*")
+
+
+def token_counts_by_document(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's number of tokens, and whether it fits a context of 2,048."""
+    docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
+    counted = token_counts.count_tokens(docs, tokenizer_file("word_bpe_49k.json"), limit=2048)
+    return counted.select("doc_id", "n_bytes", "n_tokens", "over_limit")
+
+
+def source_divergences(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far each source departs from the others of its language, and by which words."""
+    return source_audit.audit_sources(read_table(spark, data_dir, "documents"),
+                                      least_docs=3, term_ranks=200)
+
+
+def tokenizers_aligned(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How the tokens of two tokenizers cover every document, and how usual their links are."""
+    docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
+    return alignment.align_tokenizers(docs, tokenizer_file("byte_bpe_50k.json"),
+                                      tokenizer_file("piece_bpe_32k.model"))

@@ -10,6 +10,7 @@ from collections import Counter
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from hoopframe.llm import (
     bpe,
@@ -67,6 +68,17 @@ def test_bpe_equals_the_library_and_round_trips(spark, docs, ranks):
         assert row.n_tokens == len(row.token_ids)
 
 
+def test_digests_are_those_of_ids_and_bytes(docs, ranks):
+    with open(ranks, "rb") as file:
+        encoding = bpe.build_encoding(file.read())
+    digests = bpe.ByteBpe(docs.sparkSession, ranks).digests(F.col("text"))
+    for row in docs.select("text", digests.alias("d")).collect():
+        ids = encoding.encode_ordinary(row.text or "")
+        assert row.d.n_tokens == len(ids)
+        assert row.d.ids_sha256 == hashlib.sha256(",".join(map(str, ids)).encode()).hexdigest()
+        assert row.d.decoded_sha256 == hashlib.sha256((row.text or "").encode()).hexdigest()
+
+
 @pytest.mark.parametrize("text", ["a" * 20_000, " " * 15_000 + "b", "ab1'll" * 3000, "\n\n \t" * 4000,
                                   "é漢" * 5000, "word " * 5000, "<|endoftext|>"])
 def test_long_runs_encode_like_whole_texts(ranks, text):
