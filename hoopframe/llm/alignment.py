@@ -13,34 +13,30 @@ hangs over an edge is exactly what the open ends hold.
 from __future__ import annotations
 
 import hashlib
+import json
 import pickle
 import re
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import lru_cache, reduce
-from itertools import chain
 
 import numpy as np
 import pyarrow as pa
 import regex
 import sentencepiece
+import tiktoken
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
 
+from hoopframe.llm.bpe import SPLIT_PATTERN, encode_text
 from hoopframe.session import new_run_dir
 
 PART_CHARS = 32_768
 PARTS_PER_JOIN = 8
 FREQUENT_PAIRS = 1 << 21
-REMEMBERED_WORDS = 100_000
-REMEMBERED_CHARS = 64
-# Neither tokenizer joins a space to what stands before it, unless that is white space.
-_WORD_START = re.compile(r"(?<=\S)(?= \S)")
 # The byte-level split pattern always parts a letter from what is not one.
 _LETTERS_END = regex.compile(r"(?<=\p{L})(?=\P{L})|(?<=[^\s\x1c-\x1f])(?= )")
 _BYTE_PIECE = re.compile(r"<0x([0-9A-F]{2})>")
-UNREADABLE = -1
 
 
 def byte_letters() -> dict[str, int]:
@@ -51,51 +47,31 @@ def byte_letters() -> dict[str, int]:
     return {chr(b): b for b in printable} | {chr(256 + i): b for i, b in enumerate(others)}
 
 
-class _Words(dict):
-    """Ids of the words met so far.  A word whose tokens do not spell it has one id, -1."""
-
-    def __init__(self, encode, spelling: list[bytes]):
-        super().__init__()
-        self._encode, self._spelling = encode, spelling
-
-    def __missing__(self, word: str) -> list[int]:
-        ids = self._encode(word)
-        if b"".join([self._spelling[i] for i in ids]) != word.encode():
-            ids = [UNREADABLE]
-        if len(word) <= REMEMBERED_CHARS:
-            if len(self) >= REMEMBERED_WORDS:
-                self.clear()
-            self[word] = ids
-        return ids
-
-
-class Vocabulary:
-    """One tokenizer: ids of a stretch of text, how many bytes each covers, and where the
-    text may be cut without changing its ids."""
-
-    def __init__(self, encode, spelling: list[bytes]):
-        self._words = _Words(encode, spelling)
-        self._lengths = np.array([len(s) for s in spelling], np.int64)
-
-    def tokens(self, text: str, start: int) -> tuple[np.ndarray, np.ndarray] | None:
-        """Ids of ``text`` and the byte offsets where they end, if they spell it."""
-        words = map(self._words.__getitem__, _WORD_START.split(text))
-        ids = np.fromiter(chain.from_iterable(words), np.int32)
-        if len(ids) and ids.min() == UNREADABLE:
-            return None
-        return ids, start + np.cumsum(self._lengths[ids])
+class ByteLevelVocabulary:
+    """A byte-level BPE tokenizer's file, whose ids follow the order of its merges.
 
+    Strings of special tokens are ordinary text.
+    """
 
-class ByteLevelVocabulary(Vocabulary):
     def __init__(self, content: bytes):
-        tokenizer = Tokenizer.from_buffer(content)
-        tokenizer.encode_special_tokens = True
-        letters = byte_letters()
-        names = [tokenizer.id_to_token(i) or "" for i in range(tokenizer.get_vocab_size())]
-        special = {i for i, t in tokenizer.get_added_tokens_decoder().items() if t.special}
-        super().__init__(lambda word: tokenizer.encode(word, add_special_tokens=False).ids,
-                         [b"" if i in special else bytes(letters[c] for c in name)
-                          for i, name in enumerate(names)])
+        file = json.loads(content)
+        letters, names = byte_letters(), file["model"]["vocab"]
+        merged = [names["".join(m) if isinstance(m, list) else m.replace(" ", "")]
+                  for m in file["model"]["merges"]]
+        if merged != sorted(merged):
+            raise ValueError("ids do not follow the order of merges")
+        special = {token["content"] for token in file["added_tokens"]}
+        ranks = {bytes(letters[c] for c in name): i for name, i in names.items() if name not in special}
+        self._encoding = tiktoken.Encoding("local", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks,
+                                           special_tokens={})
+        self._lengths = np.zeros(max(ranks.values()) + 1, np.int64)
+        for token, i in ranks.items():
+            self._lengths[i] = len(token)
+
+    def tokens(self, text: str, start: int) -> tuple[np.ndarray, np.ndarray]:
+        """Ids of ``text`` and the byte offsets where they end."""
+        ids = encode_text(self._encoding, text)
+        return ids, start + np.cumsum(self._lengths[ids])
 
     def cut(self, text: str, position: int) -> int:
         """The first place from ``position`` on where a token surely ends."""
@@ -103,21 +79,30 @@ class ByteLevelVocabulary(Vocabulary):
         return found.start() if found else len(text)
 
 
-class PieceVocabulary(Vocabulary):
-    """A sentencepiece model with byte fallback that puts a space before each text."""
+class PieceVocabulary:
+    """A sentencepiece model with byte fallback."""
 
     def __init__(self, content: bytes):
-        model = sentencepiece.SentencePieceProcessor(model_proto=content)
-        pieces = [model.id_to_piece(i) for i in range(model.get_piece_size())]
+        self._model = sentencepiece.SentencePieceProcessor(model_proto=content)
+        pieces = [self._model.id_to_piece(i) for i in range(self._model.get_piece_size())]
+        self._spelling = [bytes([int(b[1], 16)]) if (b := _BYTE_PIECE.fullmatch(piece))
+                          else piece.replace("▁", " ").encode() for piece in pieces]
+        self._lengths = np.array([len(s) for s in self._spelling], np.int64)
         self._joined = {piece[i:i + 2].replace("▁", " ") for piece in pieces
                         if not _BYTE_PIECE.fullmatch(piece) for i in range(len(piece) - 1)}
-        if any("\n" in pair or (pair[1] == " " != pair[0]) for pair in self._joined):
-            raise ValueError("pieces that reach over line ends or into the next word cannot be cut")
-        # No piece joins a line end to anything, so behind one a word is read as inside a text.
-        lead = len(model.encode("\n"))
-        super().__init__(lambda word: model.encode("\n" + word)[lead:],
-                         [bytes([int(b[1], 16)]) if (b := _BYTE_PIECE.fullmatch(piece))
-                          else piece.replace("▁", " ").encode() for piece in pieces])
+        if any("\n" in pair for pair in self._joined):
+            raise ValueError("pieces reach over line ends, so a text cannot be read in parts")
+        # The model puts a space before what it reads.  As no piece joins a line end to
+        # anything, a text behind one is read as it would be inside a longer text.
+        self._lead = len(self._model.encode("\n"))
+
+    def tokens(self, text: str, start: int) -> tuple[np.ndarray, np.ndarray] | None:
+        """Ids of ``text`` and the byte offsets where they end, if they spell it."""
+        ids = self._model.encode("\n" + text)[self._lead:]
+        if b"".join(map(self._spelling.__getitem__, ids)) != text.encode():
+            return None
+        ids = np.array(ids, np.int32)
+        return ids, start + np.cumsum(self._lengths[ids])
 
     def cut(self, text: str, position: int) -> int:
         """The first place from ``position`` on whose two neighbours no piece holds together."""
@@ -198,6 +183,12 @@ def linked_pairs(t: Tokens) -> np.ndarray:
     return (np.repeat(t.a, times).astype(np.int64) << 32) | b
 
 
+@lru_cache(maxsize=8)
+def _ids_with_marks(bits: int) -> list[str]:
+    """``0,`` ``0|`` ``0;`` ``1,`` and so on, up to a number of that many bits."""
+    return [f"{i // 3}{',|;'[i % 3]}" for i in range(1 << bits)]
+
+
 def write_groups(t: Tokens, ends: np.ndarray) -> str:
     """Ids group by group: ``a1,a2|b1;a3|b2,b3``."""
     a_group, b_group = np.searchsorted(ends, t.a_ends), np.searchsorted(ends, t.b_ends)
@@ -205,12 +196,11 @@ def write_groups(t: Tokens, ends: np.ndarray) -> str:
     b_last = np.diff(b_group, append=len(ends)) > 0
     a_upto = np.searchsorted(a_group, np.arange(len(ends)), "right")
     b_before = np.searchsorted(b_group, np.arange(len(ends)), "left")
-    words = np.empty(2 * (len(t.a) + len(t.b)), object)
-    a_place = 2 * (np.arange(len(t.a)) + b_before[a_group])
-    b_place = 2 * (np.arange(len(t.b)) + a_upto[b_group])
-    words[a_place], words[b_place] = list(map(str, t.a.tolist())), list(map(str, t.b.tolist()))
-    words[a_place + 1], words[b_place + 1] = np.where(a_last, "|", ","), np.where(b_last, ";", ",")
-    return "".join(words[:-1].tolist())
+    places = np.empty(len(t.a) + len(t.b), np.int64)
+    places[np.arange(len(t.a)) + b_before[a_group]] = 3 * t.a.astype(np.int64) + a_last
+    places[np.arange(len(t.b)) + a_upto[b_group]] = 3 * t.b.astype(np.int64) + 2 * b_last
+    table = _ids_with_marks(int(places.max()).bit_length())
+    return "".join(map(table.__getitem__, places.tolist()))[:-1]
 
 
 def fragment(tokens: Tokens) -> Fragment:
@@ -234,10 +224,10 @@ class Aligner:
         self.a, self.b = ByteLevelVocabulary(byte_level), PieceVocabulary(pieces)
 
     def read(self, a_text: str, a_start: int, b_text: str, b_start: int) -> Fragment | None:
-        """The fragment of a stretch of text, given as each tokenizer was cut; None if one
-        of them does not give back its bytes."""
-        a, b = self.a.tokens(a_text, a_start), self.b.tokens(b_text, b_start)
-        return fragment(Tokens(*a, a_start, *b, b_start)) if a and b else None
+        """The fragment of a stretch of text, given as each tokenizer was cut; None if the
+        pieces do not give back its bytes."""
+        b = self.b.tokens(b_text, b_start)
+        return b and fragment(Tokens(*self.a.tokens(a_text, a_start), a_start, *b, b_start))
 
     def parts(self, text: str, part_chars: int) -> Iterator[tuple[str, int, str, int]]:
         """Cut a text near every multiple of ``part_chars`` for each tokenizer."""
@@ -427,7 +417,7 @@ def align_tokenizers(docs: DataFrame, byte_level_file: str, piece_file: str,
     link counts as often as its two ids are linked in the whole corpus: ``count_sum`` adds
     these counts, ``n_best`` says how many links have the highest count of their B id.
 
-    A text that is null or empty, or that either tokenizer does not give back byte for byte,
+    A text that is null or empty, or that the pieces do not give back byte for byte,
     has zeros and an empty digest.  Repeated rows stay and count each time; other columns
     stay, and those with the names above are replaced.  An empty table gives an empty table.
     """
