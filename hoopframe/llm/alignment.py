@@ -304,8 +304,11 @@ def align_texts(texts: DataFrame, byte_level_file: str, piece_file: str,
         return _summaries(batches, lambda text: aligner.read(f" {text}", 0, f" {text}", 0)
                           if text else None)
 
+    def join_all(parts: list[bytes]) -> Fragment | None:
+        return join_fragments([pickle.loads(part) for part in parts])
+
     def finish(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        return _summaries(batches, pickle.loads)
+        return _summaries(batches, join_all)
 
     @F.arrow_udf("array<struct<a_text: string, a_start: bigint, b_text: string, b_start: bigint>>")
     def cut(rows: pa.Array) -> pa.Array:
@@ -324,8 +327,7 @@ def align_texts(texts: DataFrame, byte_level_file: str, piece_file: str,
 
     @F.arrow_udf("binary")
     def join(rows: pa.Array) -> pa.Array:
-        return pa.array([pickle.dumps(join_fragments([pickle.loads(part) for part in row.as_py()]))
-                         for row in rows], pa.binary())
+        return pa.array([pickle.dumps(join_all(row.as_py())) for row in rows], pa.binary())
 
     size = F.coalesce(F.length("text"), F.lit(0))
     short = texts.where(size < part_chars).mapInArrow(align, result)
@@ -337,75 +339,56 @@ def align_texts(texts: DataFrame, byte_level_file: str, piece_file: str,
                  .select("row", "given", "part", "cut.*").repartition("row", "part")
                  .select("row", "given", "part",
                          read("a_text", "a_start", "b_text", "b_start").alias("fragment")))
+
+    def neighbours(parts: DataFrame) -> DataFrame:
+        """Up to ``PARTS_PER_JOIN`` neighbouring fragments of a text in one row, in order."""
+        above = F.floor(F.col("part") / PARTS_PER_JOIN).cast("int")
+        return (parts.groupBy("row", above.alias("part"))
+                .agg(F.first("given").alias("given"),
+                     F.sort_array(F.collect_list(F.struct("part", "fragment"))).alias("parts"))
+                .select("row", "given", "part", F.col("parts.fragment").alias("fragments")))
+
     n_parts = longest // part_chars + 1
-    while n_parts > 1:
+    while n_parts > PARTS_PER_JOIN:
         n_parts = -(-n_parts // PARTS_PER_JOIN)
-        above = F.floor(F.col("part") / PARTS_PER_JOIN).cast("int")
-        fragments = (fragments.groupBy("row", above.alias("part"))
-                     .agg(F.first("given").alias("given"),
-                          F.sort_array(F.collect_list(F.struct("part", "fragment"))).alias("parts"))
-                     .select("row", "given", "part", join("parts.fragment").alias("fragment")))
-    return short.unionByName(fragments.select("row", "given", "fragment").mapInArrow(finish, result))
+        fragments = neighbours(fragments).select("row", "given", "part", join("fragments").alias("fragment"))
+    return short.unionByName(
+        neighbours(fragments).select("row", "given", "fragments").mapInArrow(finish, result))
 
 
-def count_pairs(aligned: DataFrame) -> DataFrame:
-    """(pair_a, pair_b, count): how many links of the corpus hold each id pair."""
-    links = aligned.select(F.inline(F.arrays_zip("pair_a", "pair_b", "times")))
-    return links.groupBy("pair_a", "pair_b").agg(F.sum("times").alias("count"))
+def links_of(aligned: DataFrame) -> DataFrame:
+    """(row, a, b, pair, times): the distinct linked id pairs of each text, ``pair`` being
+    both ids as one number."""
+    links = aligned.select("row", F.inline(F.arrays_zip("pair_a", "pair_b", "times")).alias("a", "b", "times"))
+    return links.withColumn("pair", F.shiftleft(F.col("a").cast("bigint"), 32) + F.col("b"))
 
 
 def score_links(aligned: DataFrame, folder: str) -> DataFrame:
     """``aligned`` with ``n_best`` and ``count_sum`` in place of its pairs.
 
-    A pair that makes up at least one in ``FREQUENT_PAIRS`` of all links is looked up in a
-    table that every task holds, and which cannot have more rows than that.  The others, each
-    rare by that measure, are joined.
+    Pairs that make up at least one in ``FREQUENT_PAIRS`` of all links are sent to every
+    task, as there cannot be more of them than that; their links are summed where they are.
+    The others, each rare by that measure, are joined.
     """
-    spark = aligned.sparkSession
-    count_pairs(aligned).write.parquet(f"{folder}/counts")
-    counts = spark.read.parquet(f"{folder}/counts")
-    highest = counts.groupBy("pair_b").agg(F.max("count").alias("highest"))
-    pairs = counts.join(highest, "pair_b").withColumn("best", F.col("count") == F.col("highest"))
+    links = links_of(aligned)
+    links.groupBy("b", "pair").agg(F.sum("times").alias("count")).write.parquet(f"{folder}/counts")
+    counts = aligned.sparkSession.read.parquet(f"{folder}/counts")
     total = counts.agg(F.sum("count")).first()[0] or 0
-    frequent = F.col("count") >= total // FREQUENT_PAIRS + 1
-    table = (pairs.where(frequent)
-             .select((F.shiftleft(F.col("pair_a").cast("bigint"), 32) + F.col("pair_b")).alias("pair"),
-                     "count", "best").toArrow().sort_by("pair"))
-    shared = spark.sparkContext.broadcast(
-        tuple(table[name].to_numpy() for name in ("pair", "count", "best")))
-
-    rare_type = "rare_a array<int>, rare_b array<int>, rare_times array<int>"
-
-    @F.arrow_udf(f"struct<n_best bigint, count_sum bigint, {rare_type}>")
-    def look_up(a: pa.Array, b: pa.Array, times: pa.Array) -> pa.Array:
-        known, count, best = shared.value
-        scored = []
-        for row in zip(a, b, times, strict=True):
-            left, right, n = (np.asarray(value.values, np.int64) for value in row)
-            pair = (left << 32) | right
-            place = np.searchsorted(known, pair)
-            found = np.append(known, -1)[place] == pair if len(known) < 2 else (
-                known[np.minimum(place, len(known) - 1)] == pair)
-            at, rare = place[found], ~found
-            scored.append((n[found] @ best[at], n[found] @ count[at], left[rare], right[rare], n[rare]))
-        lists = pa.list_(pa.int32())
-        columns = list(zip(*scored, strict=True)) or [()] * 5
-        return pa.StructArray.from_arrays(
-            [pa.array(list(c), t) for c, t in zip(columns, [pa.int64()] * 2 + [lists] * 3, strict=True)],
-            ["n_best", "count_sum", "rare_a", "rare_b", "rare_times"])
-
-    results = ["row", "given", *COUNTS, "groups_sha256"]
-    (aligned.select(*results, F.inline(F.array(look_up("pair_a", "pair_b", "times"))))
-     .write.parquet(f"{folder}/scores"))
-    scores = spark.read.parquet(f"{folder}/scores")
-    rare = (scores.select("row", F.inline(F.arrays_zip("rare_a", "rare_b", "rare_times"))
-                          .alias("pair_a", "pair_b", "times"))
-            .join(pairs.where(~frequent), ["pair_a", "pair_b"])
-            .groupBy("row").agg(F.sum(F.when(F.col("best"), F.col("times")).otherwise(0)).alias("rare_best"),
-                                F.sum(F.col("times") * F.col("count")).alias("rare_sum")))
-    return scores.join(rare, "row", "left").select(
-        *results, (F.col("n_best") + F.coalesce("rare_best", F.lit(0))).alias("n_best"),
-        (F.col("count_sum") + F.coalesce("rare_sum", F.lit(0))).alias("count_sum"))
+    highest = counts.groupBy("b").agg(F.max("count").alias("highest"))
+    pairs = counts.join(highest, "b").select(
+        "pair", "count", (F.col("count") == F.col("highest")).cast("int").alias("best"))
+    is_frequent = F.col("count") >= total // FREQUENT_PAIRS + 1
+    frequent = F.broadcast(pairs.where(is_frequent))
+
+    def sums(found: DataFrame) -> DataFrame:
+        return found.groupBy("row").agg(F.sum(F.col("times") * F.col("best")).alias("n_best"),
+                                        F.sum(F.col("times") * F.col("count")).alias("count_sum"))
+
+    rare = links.join(frequent, "pair", "left_anti").join(pairs.where(~is_frequent), "pair")
+    scores = (sums(links.join(frequent, "pair")).unionByName(sums(rare))
+              .groupBy("row").agg(F.sum("n_best").alias("n_best"), F.sum("count_sum").alias("count_sum")))
+    return (aligned.select("row", "given", *COUNTS, "groups_sha256").join(scores, "row", "left")
+            .na.fill(0, ["n_best", "count_sum"]))
 
 
 def align_tokenizers(docs: DataFrame, byte_level_file: str, piece_file: str,
