@@ -29,7 +29,6 @@ from hoopframe.plans import (
     snapshots,
 )
 from hoopframe.plans.curated import curated_from
-from hoopframe.schemas import RAW_SCHEMAS
 from hoopframe.session import new_run_dir
 from hoopframe.sources.delimited import LAYOUTS, rejected_lines, stage_lines
 from hoopframe.sources.raw import RawTables
@@ -209,7 +208,7 @@ def parse_game_dates(spark: SparkSession, data_dir: str) -> DataFrame:
 def raw_repeat_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     raw = RawTables(spark, data_dir)
     return quality.raw_repeat_counts(
-        {name: getattr(raw, name) for name in RAW_SCHEMAS})
+        {name: getattr(raw, name) for name in quality.COUNTED_TABLES})
 
 
 def _stage_extract(spark: SparkSession, data_dir: str, kind: str) -> DataFrame:
@@ -358,6 +357,13 @@ def refresh_reports_after_corrections(spark: SparkSession, data_dir: str) -> Dat
     return incremental.refresh_free_throw_report(store, raw.plays_corrections)
 
 
+def box_scores_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each stored request's box score as it stood at the time asked about."""
+    raw, c = RawTables(spark, data_dir), curated_from(spark, data_dir)
+    versions = history.player_line_history(c.plays, raw.plays_raw, raw.plays_corrections)
+    return history.box_scores_as_of(raw.score_requests, c.game, versions)
+
+
 def player_line_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write every version of each player line as a history table; return it."""
     raw = RawTables(spark, data_dir)
@@ -417,6 +423,11 @@ def team_strength_bradley_terry(spark: SparkSession, data_dir: str) -> DataFrame
     return ratings.team_strength_bradley_terry(curated_from(spark, data_dir).game)
 
 
+def player_impact_ratings(spark: SparkSession, data_dir: str, penalty: float = 100.0) -> DataFrame:
+    c = curated_from(spark, data_dir)
+    return ratings.player_impact_ratings(c.game, c.plays, penalty)
+
+
 def elo_team_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
     return ratings.elo_team_ratings(curated_from(spark, data_dir).game)
 

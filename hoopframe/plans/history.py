@@ -45,6 +45,40 @@ def player_line_history(plays: DataFrame, plays_raw: DataFrame,
                     F.lead("valid_from").over(in_time).alias("valid_to")))
 
 
+def box_scores_as_of(requests: DataFrame, game: DataFrame, versions: DataFrame) -> DataFrame:
+    """The box score of each request's game at ``as_of``, from the versions of its lines.
+
+    A game's score only changes when a version starts, so it has a short list of states.
+    Each request picks from its game's list: a game that many ask about is one row sent to
+    their requests, and requests are never compared with lines.  A NULL ``as_of`` asks for
+    the last state; before the first one, or for an unknown game, no line counts.
+    """
+    lines = versions.join(game.select("game_id", "home_team_id", "visitor_team_id"), "game_id")
+    in_time = Window.partitionBy(*LINE_KEY).orderBy("version")
+    before = F.lag("player_points").over(in_time)
+    points = F.coalesce("player_points", F.lit(0)) - F.coalesce(before, F.lit(0))
+    known = F.col("player_points").isNotNull().cast("int") - F.coalesce(before.isNotNull(), F.lit(False)).cast("int")
+    home, visitor = (F.col("team_id") == F.col(side) for side in ("home_team_id", "visitor_team_id"))
+    changes = {"lines": (F.col("version") == 1).cast("int"),
+               "home_points": F.when(home, points), "home_known": F.when(home, known),
+               "visitor_points": F.when(visitor, points), "visitor_known": F.when(visitor, known)}
+    steps = (lines.select("game_id", "valid_from", *[c.alias(name) for name, c in changes.items()])
+             .groupBy("game_id", "valid_from").agg(*[F.sum(name).alias(name) for name in changes]))
+    so_far = Window.partitionBy("game_id").orderBy("valid_from")
+    totals = {name: F.coalesce(F.sum(name).over(so_far), F.lit(0)) for name in changes}
+    states = (steps.select("game_id", "valid_from", *[c.alias(name) for name, c in totals.items()])
+              .groupBy("game_id").agg(F.sort_array(F.collect_list(F.struct(
+                  "valid_from", "lines",
+                  F.when(F.col("home_known") > 0, F.col("home_points")).alias("home_points"),
+                  F.when(F.col("visitor_known") > 0, F.col("visitor_points")).alias("visitor_points"),
+              ))).alias("states")))
+    reached = F.filter("states", lambda s: F.col("as_of").isNull() | (s["valid_from"] <= F.col("as_of")))
+    return (requests.join(states, "game_id", "left")
+            .withColumn("state", F.try_element_at(reached, F.lit(-1)))
+            .select("request_id", "game_id", "as_of", F.coalesce("state.lines", F.lit(0)).alias("lines"),
+                    "state.home_points", "state.visitor_points"))
+
+
 ARCHIVE_DAYS = T.StructType([
     T.StructField("arrival_date", T.DateType()),
     T.StructField("games_added", T.LongType()),
@@ -169,6 +203,23 @@ SELECT game_id, team_id, player_id, row_number() OVER w AS version, s, a, p, val
 FROM changed WINDOW w AS (PARTITION BY game_id, team_id, player_id ORDER BY valid_from)
 """
 
+# Follows PLAYER_LINE_HISTORY_SQL without its final query.
+BOX_SCORES_AS_OF_SQL = PLAYER_LINE_HISTORY_SQL.rpartition("SELECT game_id, team_id")[0] + """
+, version AS (
+  SELECT *, lead(valid_from) OVER (PARTITION BY game_id, team_id, player_id
+                                   ORDER BY valid_from) AS valid_to
+  FROM changed
+)
+SELECT r.request_id, r.game_id, r.as_of, COUNT(v.player_id),
+       CAST(SUM(v.p) FILTER (v.team_id = g.home_team_id) AS BIGINT),
+       CAST(SUM(v.p) FILTER (v.team_id = g.visitor_team_id) AS BIGINT)
+FROM score_requests r LEFT JOIN game g ON g.game_id = r.game_id
+LEFT JOIN version v ON v.game_id = r.game_id
+ AND (v.valid_from <= r.as_of OR r.as_of IS NULL)
+ AND (v.valid_to IS NULL OR v.valid_to > r.as_of)
+GROUP BY ALL
+"""
+
 DAILY_ARCHIVE_UPDATE_SQL = """
 , game_day AS (
   SELECT game_id, MIN(received_at)::DATE AS entered FROM game_raw GROUP BY game_id

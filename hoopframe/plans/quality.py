@@ -119,6 +119,10 @@ def parse_game_dates(game_raw: DataFrame) -> DataFrame:
                  .withColumn("valid", F.col("game_date").isNotNull()))
 
 
+COUNTED_TABLES = ("team_wide", "player_raw", "game_raw", "plays_raw", "plays_corrections",
+                  "extract_lines")
+
+
 def raw_repeat_counts(tables: Mapping[str, DataFrame]) -> DataFrame:
     """Rows and distinct rows (NULL equal to NULL) of each raw table."""
     out = None

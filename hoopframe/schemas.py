@@ -77,6 +77,12 @@ EXTRACT_LINES = T.StructType([
     T.StructField("line", T.StringType()),
 ])
 
+SCORE_REQUESTS = T.StructType([
+    T.StructField("request_id", T.LongType()),
+    T.StructField("game_id", T.LongType()),
+    T.StructField("as_of", T.TimestampNTZType()),
+])
+
 RAW_SCHEMAS: dict[str, T.StructType] = {
     "team_wide": TEAM_WIDE,
     "player_raw": PLAYER_RAW,
@@ -85,6 +91,7 @@ RAW_SCHEMAS: dict[str, T.StructType] = {
     "plays_corrections": PLAYS_CORRECTIONS,
     "extract_lines": EXTRACT_LINES,
     "archive_lines": EXTRACT_LINES,
+    "score_requests": SCORE_REQUESTS,
 }
 
 # Curated, keyed tables.

@@ -11,7 +11,7 @@ import pytest
 from hoopframe.session import build_session
 
 RAW_TABLES = ("team_wide", "player_raw", "game_raw", "plays_raw",
-              "plays_corrections", "extract_lines")
+              "plays_corrections", "extract_lines", "score_requests")
 
 
 def data_root() -> str:

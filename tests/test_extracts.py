@@ -13,7 +13,7 @@ import pytest
 
 from hoopframe import jobs
 from hoopframe.plans.extracts import trim_team_export
-from hoopframe.sources.delimited import LAYOUTS, parse_lines, rejected_lines
+from hoopframe.sources.delimited import LAYOUTS, check_lines, parse_lines, rejected_lines
 from tests.conftest import data_dir
 
 INTEGER = re.compile(r"^ *[0-9]+ *$")
@@ -123,11 +123,25 @@ def test_quoting_rules_on_hand_written_lines(spark):
                                   "file_name string, line_no bigint, line string")
     good = {r.line_no: (r.player_name, r.player_id, r.season)
             for r in parse_lines(table, LAYOUTS["player"]).collect()}
-    assert good == {2: (long_name, 1, 2019), 5: ('a"b;c', 2, 2018), 6: ("", 3, None), 7: (None, 4, 2017),
-                    8: ("O'Hara \"Ace\"", 5, 2016), 9: ('"' * 40_000, 6, 2015)}
+    assert good == {2: (long_name, 1, 2019), 3: ("abcdef", 1, 2019), 5: ('a"b;c', 2, 2018), 6: ("", 3, None), 7: (None, 4, 2017),
+                    8: ("O'Hara Ace", 5, 2016), 9: ('"' * 40_000, 6, 2015)}
     assert {r.line_no for r in rejected_lines(table, [LAYOUTS["player"]]).collect()} == {3, 4}
 
 
+@pytest.mark.parametrize(("line", "name"), [
+    ('O"Neal; Jr";12;2019', "ONeal; Jr"), ('"Neal"; 12 ;2019', "Neal"), ('"a""b"c"";12;2019', 'a"bc'),
+    ('"";12;2019', ""), (";12;2019", None), ('a""""b;12;2019', 'a"b'), ('"x" "y;";12;2019', "x y;"),
+    ('O"Neal;12;2019', "bad"), ('"a"";12;2019', "bad")])
+def test_quotes_anywhere_in_a_field(spark, line, name):
+    # Names made up for this test.
+    lines = spark.createDataFrame([("player_extract_1", 2, line)], "file_name string, line_no bigint, line string")
+    row = check_lines(lines, LAYOUTS["player"]).first()
+    if name == "bad":
+        assert row.reason is not None
+    else:
+        assert (row.reason, row.player_name, row.player_id, row.season) == (None, name, 12, 2019)
+
+
 def test_exported_line_breaks_stay_inside_quotes(spark, tmp_path):
     teams = spark.createDataFrame([("00", 1, "Two\nLines", "City", None), ("01", 2, "Plain", None, "A;B")],
                                   "league_id string, team_id bigint, nickname string, city string, arena string")

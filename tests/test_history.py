@@ -8,7 +8,7 @@ import pytest
 
 from hoopframe import jobs
 from hoopframe.plans import history, incremental, loads
-from hoopframe.plans.curated import CURATED_TABLES_SQL
+from hoopframe.plans.curated import CURATED_TABLES_SQL, curated_from
 from hoopframe.session import new_run_dir
 from hoopframe.sources.raw import RawTables
 from hoopframe.sources.tableset import TableSet
@@ -18,6 +18,7 @@ from tests.conftest import data_dir, duck_views, normalise
 
 @pytest.mark.parametrize("job, sql", [
     (jobs.player_line_history, history.PLAYER_LINE_HISTORY_SQL),
+    (jobs.box_scores_as_of, history.BOX_SCORES_AS_OF_SQL),
     (jobs.refresh_reports_after_corrections, incremental.REFRESH_REPORTS_SQL),
     (jobs.daily_archive_update, history.DAILY_ARCHIVE_UPDATE_SQL)])
 def test_jobs_match_their_reference_sql(spark, job, sql):
@@ -36,6 +37,28 @@ def test_versions_of_a_corrected_line(spark, tmp_path):
         (4, 14, days[3], None)]
 
 
+def test_box_scores_at_and_around_the_instants_of_changes(spark, tmp_path):
+    folder = fixture.write_fixture(spark, str(tmp_path / "fx"))
+    raw, c = RawTables(spark, folder), curated_from(spark, folder)
+    versions = history.player_line_history(c.plays, raw.plays_raw, raw.plays_corrections).cache()
+    stored = versions.where("game_id = 100").collect()
+    times = sorted({v.valid_from for v in stored})
+    asked = [None, *[t + dt.timedelta(seconds=s) for t in times for s in (-1, 0, 1)]]
+    requests = spark.createDataFrame([(i, g, t) for i, t in enumerate(asked) for g in (100, 999)],
+                                     "request_id bigint, game_id bigint, as_of timestamp_ntz")
+    game = c.game.where("game_id = 100").first()
+    rows = history.box_scores_as_of(requests, c.game, versions).collect()
+    assert len(rows) == 2 * len(asked)
+    for row in rows:
+        now = row.as_of or dt.datetime(9999, 1, 1)
+        valid = [v for v in stored if row.game_id == 100 and v.valid_from <= now
+                 and (v.valid_to is None or v.valid_to > now)]
+        points = [[v.player_points for v in valid if v.team_id == team and v.player_points is not None]
+                  for team in (game.home_team_id, game.visitor_team_id)]
+        assert (row.lines, row.home_points, row.visitor_points) == (
+            len(valid), *[sum(p) if p else None for p in points])
+
+
 def test_second_refresh_changes_nothing(spark, tmp_path):
     raw = RawTables(spark, fixture.write_fixture(spark, str(tmp_path / "fx")))
     store = loads.curated_store(spark, new_run_dir(spark, "test-refresh"))

@@ -92,6 +92,29 @@ def test_massey(spark, folder, games):
         assert got[t].component_size == comps[t][1]
 
 
+def test_player_impact_equals_a_direct_solution(spark):
+    folder = data_dir("sf0.001")
+    lines = duck_views(folder).execute(CURATED_TABLES_SQL + """
+        SELECT g.game_id, p.player_id, points_home - points_away,
+               SUM(CASE WHEN p.team_id = home_team_id THEN 1 ELSE -1 END)
+        FROM game g JOIN plays p ON p.game_id = g.game_id
+                                AND p.team_id IN (home_team_id, visitor_team_id)
+        WHERE points_home - points_away IS NOT NULL AND player_points IS NOT NULL
+        GROUP BY ALL""").fetchall()
+    players = {p: i for i, p in enumerate(sorted({line[1] for line in lines}))}
+    games = {g: i for i, g in enumerate(sorted({line[0] for line in lines}))}
+    a, y = np.zeros((len(games), len(players))), np.zeros(len(games))
+    for game, player, margin, side in lines:
+        a[games[game], players[player]] = side
+        y[games[game]] = margin
+    exact = np.linalg.solve(a.T @ a + 100 * np.eye(len(players)), a.T @ y)
+    got = {r.player_id: r for r in jobs.player_impact_ratings(spark, folder).collect()}
+    assert set(got) == set(players)
+    for player, i in players.items():
+        assert got[player].rating == pytest.approx(exact[i], abs=2e-4)
+        assert got[player].games == sum(line[1] == player for line in lines)
+
+
 def test_elo(spark, folder, games):
     rating, played = {}, {}
     for _, _, h, v, ph, pa in sorted((g for g in games if g[0] is not None),
