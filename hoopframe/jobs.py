@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
 from hoopframe.plans import (
+    activity,
     analytics,
     estimates,
     extracts,
@@ -335,6 +336,23 @@ def team_points_by_city_on_snapshots(spark: SparkSession, data_dir: str,
     return reports.team_points_by_city(team, game, plays, nickname)
 
 
+def points_with_subtotals(spark: SparkSession, data_dir: str) -> DataFrame:
+    c = curated_from(spark, data_dir)
+    return analytics.points_with_subtotals(c.game, c.team)
+
+
+def active_players_by_day_range(spark: SparkSession, data_dir: str, days: int = 30) -> DataFrame:
+    """Summarise every game date, then answer ranges from the stored summaries."""
+    c = curated_from(spark, data_dir)
+    store = TableSet(spark, new_run_dir(spark, "active-days"), activity.ACTIVE_DAYS_SCHEMAS)
+    activity.add_active_days(store, c.plays, c.game)
+    return activity.active_players_by_day_range(store.read("active_days"), days)
+
+
+def teammate_distance(spark: SparkSession, data_dir: str, player_id: int | None = None) -> DataFrame:
+    return ratings.teammate_distance(curated_from(spark, data_dir).plays, player_id)
+
+
 def season_standings_history(spark: SparkSession, data_dir: str) -> DataFrame:
     c = curated_from(spark, data_dir)
     return analytics.season_standings_history(c.game, c.team)

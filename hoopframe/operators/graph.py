@@ -134,3 +134,25 @@ def pagerank(edges: DataFrame, src: str, dst: str, weight: str,
         if change < tolerance:
             return ranks.select("node", "rank")
     raise RuntimeError("PageRank did not converge")
+
+
+def distances_through_groups(members: DataFrame, member: str, group: Sequence[str],
+                             start: int | None) -> DataFrame:
+    """``member, distance``: the fewest shared groups on a chain from ``start`` to each member.
+
+    Breadth-first search: each round takes the groups of the members reached last, and
+    everyone in them who is new is one step further.  Members that no chain reaches, or all
+    if ``start`` is not a member, have a NULL distance.
+    """
+    rows = members.select(member, *group).distinct().checkpoint()
+    reached = rows.select(member).distinct().withColumn(
+        "distance", F.when(F.col(member) == F.lit(start), 0)).checkpoint()
+    step = 0
+    while not reached.where(F.col("distance") == step).isEmpty():
+        last = reached.where(F.col("distance") == step)
+        groups = rows.join(last, member, "left_semi").select(*group).distinct()
+        near = rows.join(groups, list(group), "left_semi").select(member).distinct()
+        step += 1
+        reached = (reached.join(near.withColumn("_near", F.lit(step)), member, "left")
+                   .select(member, F.coalesce("distance", "_near").alias("distance")).checkpoint())
+    return reached

@@ -53,6 +53,50 @@ def league_standings(game: DataFrame, team: DataFrame) -> DataFrame:
         rank_desc(["league_id", "season"], "win_pct").alias("rank"))
 
 
+def points_with_subtotals(game: DataFrame, team: DataFrame) -> DataFrame:
+    """Points, games and teams by league, season and team, with subtotals per season and
+    league and a grand total.
+
+    A game between two listed teams has two scores.  The visitor's is marked where it would
+    count the game again for the team, the league or the whole, so games are sums as well and
+    all levels come from one small table of team seasons.
+    """
+    listed = team.select("team_id", "league_id").distinct()
+    home = listed.select(F.col("team_id").alias("home_team_id"), F.col("league_id").alias("home_league"))
+    visitor = listed.select(F.col("team_id").alias("visitor_team_id"),
+                            F.col("league_id").alias("visitor_league"))
+    sides = game.join(home, "home_team_id", "left").join(visitor, "visitor_team_id", "left")
+    home_counts = F.col("home_league").isNotNull() & F.col("points_home").isNotNull()
+
+    def side(name: str, points: str, *again) -> Column:
+        games = [(~a).cast("int").alias(level) for a, level in
+                 zip(again, ("team_games", "league_games", "all_games"), strict=True)]
+        return F.struct(F.col(f"{name}_league").alias("league_id"), F.col(f"{name}_team_id").alias("team_id"),
+                        F.col(points).alias("points"), *games)
+
+    never = F.lit(False)
+    same_team = home_counts & (F.col("home_team_id") == F.col("visitor_team_id"))
+    same_league = home_counts & F.coalesce(F.col("home_league") == F.col("visitor_league"), never)
+    scores = sides.select("season", F.inline(F.array(
+        side("home", "points_home", never, never, never),
+        side("visitor", "points_away", same_team, same_league, home_counts))))
+    seasons = (scores.where(F.col("league_id").isNotNull() & F.col("points").isNotNull())
+               .groupBy("league_id", "season", "team_id")
+               .agg(*[F.sum(c).alias(c) for c in ("points", "team_games", "league_games", "all_games")])
+               .withColumn("team", F.col("team_id")))
+    keys = ["league_id", "season", "team_id"]
+    totals = seasons.groupingSets([keys, keys[:2], keys[:1], []], *keys).agg(
+        F.grouping_id().alias("level"), F.sum("points").alias("points"),
+        *[F.sum(c).alias(c) for c in ("team_games", "league_games", "all_games")],
+        F.count_distinct("team").alias("teams"))
+    level = F.col("level")
+    return totals.select(
+        F.when(level == 0, "team").when(level == 1, "season").when(level == 3, "league")
+        .otherwise("all").alias("level"), *keys, "points",
+        F.when(level == 0, F.col("team_games")).when(level == 7, F.col("all_games"))
+        .otherwise(F.col("league_games")).alias("games"), "teams").where(F.col("points").isNotNull())
+
+
 def season_standings_history(game: DataFrame, team: DataFrame) -> DataFrame:
     """Standings of every league after each day on which one of its teams played
     a dated, decided game.
@@ -419,6 +463,20 @@ SELECT team_a, team_b, COUNT(*) AS games,
 FROM pairs GROUP BY team_a, team_b
 """
 
+POINTS_WITH_SUBTOTALS_SQL = """
+, score AS (
+  SELECT league_id, season, team_id, game_id, points FROM (
+    SELECT game_id, season, home_team_id AS team_id, points_home AS points FROM game
+    UNION ALL SELECT game_id, season, visitor_team_id, points_away FROM game)
+  JOIN (SELECT DISTINCT team_id, league_id FROM team) USING (team_id)
+  WHERE points IS NOT NULL
+)
+SELECT CASE GROUPING(league_id, season, team_id) WHEN 0 THEN 'team' WHEN 1 THEN 'season'
+            WHEN 3 THEN 'league' ELSE 'all' END, league_id, season, team_id,
+       CAST(SUM(points) AS BIGINT), COUNT(DISTINCT game_id), COUNT(DISTINCT team_id)
+FROM score GROUP BY ROLLUP (league_id, season, team_id) HAVING COUNT(*) > 0
+"""
+
 PLAYER_SEASON_TOTALS_SQL = """
 SELECT p.player_id, g.season, COUNT(*) AS lines, COUNT(p.player_points) AS games_played,
        CAST(SUM(p.player_points) AS BIGINT) AS points,

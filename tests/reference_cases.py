@@ -24,6 +24,7 @@ ON_CURATED = {
     "league_standings": (jobs.league_standings, analytics.LEAGUE_STANDINGS_SQL),
     "season_standings_history": (jobs.season_standings_history,
                                  analytics.SEASON_STANDINGS_HISTORY_SQL),
+    "points_with_subtotals": (jobs.points_with_subtotals, analytics.POINTS_WITH_SUBTOTALS_SQL),
     "home_advantage_by_season": (jobs.home_advantage_by_season,
                                  analytics.HOME_ADVANTAGE_BY_SEASON_SQL),
     "head_to_head_records": (jobs.head_to_head_records, analytics.HEAD_TO_HEAD_RECORDS_SQL),

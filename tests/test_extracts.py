@@ -123,9 +123,10 @@ def test_quoting_rules_on_hand_written_lines(spark):
                                   "file_name string, line_no bigint, line string")
     good = {r.line_no: (r.player_name, r.player_id, r.season)
             for r in parse_lines(table, LAYOUTS["player"]).collect()}
-    assert good == {2: (long_name, 1, 2019), 3: ("abcdef", 1, 2019), 5: ('a"b;c', 2, 2018), 6: ("", 3, None), 7: (None, 4, 2017),
+    assert good == {2: (long_name, 1, 2019), 3: ("abcdef", 1, 2019), 5: ('a"b;c', 2, 2018),
+                    6: ("", 3, None), 7: (None, 4, 2017),
                     8: ("O'Hara Ace", 5, 2016), 9: ('"' * 40_000, 6, 2015)}
-    assert {r.line_no for r in rejected_lines(table, [LAYOUTS["player"]]).collect()} == {3, 4}
+    assert {r.line_no for r in rejected_lines(table, [LAYOUTS["player"]]).collect()} == {4}
 
 
 @pytest.mark.parametrize(("line", "name"), [

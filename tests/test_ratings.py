@@ -140,6 +140,27 @@ def test_bradley_terry_orders_like_win_share(spark, folder):
     assert sum(r.log_strength for r in rows) == pytest.approx(0.0, abs=1e-6)
 
 
+@pytest.mark.parametrize("chosen", [None, -5, "other"])
+def test_teammate_distance(spark, chosen):
+    folder = data_dir("sf0.001")
+    lines = duck_views(folder).execute(CURATED_TABLES_SQL + """
+        SELECT player_id, game_id, team_id FROM plays""").fetchall()
+    counts, groups = {}, {}
+    for p, g, t in lines:
+        counts[p] = counts.get(p, 0) + 1
+        groups.setdefault((g, t), set()).add(p)
+    start = min(counts, key=lambda p: (-counts[p], p)) if chosen is None else (
+        max(counts) if chosen == "other" else chosen)
+    distance, frontier, step = {}, {start} & set(counts), 0
+    while frontier:
+        distance |= dict.fromkeys(frontier, step)
+        frontier = set().union(*[g for g in groups.values() if g & frontier]) - set(distance)
+        step += 1
+    rows = jobs.teammate_distance(spark, folder, None if chosen is None else start).collect()
+    assert len(rows) == len(counts)
+    assert {r.player_id: r.distance for r in rows} == {p: distance.get(p) for p in counts}
+
+
 def test_teammate_components(spark, folder):
     lines = duck_views(folder).execute(CURATED_TABLES_SQL + """
         SELECT DISTINCT player_id, game_id, team_id FROM plays""").fetchall()
