@@ -11,8 +11,9 @@ page, unlike the template's.  Each page is read again below its host's path.
 from __future__ import annotations
 
 import re
-from collections import defaultdict
+from collections import Counter, defaultdict
 from html.parser import HTMLParser
+from typing import NamedTuple
 
 import pyarrow as pa
 import xxhash
@@ -29,7 +30,7 @@ CONTAINERS = UNITS | {"", "div", "section", "td"}
 # Elements that a start tag ends when their own end tag was left out, inner ones first.
 ENDED_BY = {"li": [{"li"}], "dt": [{"dt", "dd"}], "dd": [{"dt", "dd"}],
             "td": [{"td", "th"}], "th": [{"td", "th"}], "tr": [{"td", "th"}, {"tr"}]}
-MAX_DEPTH = 512  # elements nested deeper count as siblings, as in browsers
+MAX_STEPS = 512  # elements nested deeper share the path of the one around them
 # Elements that never hold article text, whatever their class.
 BOILERPLATE_TAGS = set("aside button dialog footer form head iframe menu nav noscript object "
                        "script select style svg template textarea title".split())
@@ -42,22 +43,41 @@ BOILERPLATE_WORDS = re.compile(
     r"pager|pagination|popup|promo\w*|recommend\w*|related|replies|respond|share|sharing|sidebar|"
     r"signup|social|sponsor\w*|subscribe|toolbar|widgets?)$")
 _WORD = re.compile(r"[a-z]+|[A-Z][a-z]*")
+ARTICLE_WORDS = {"article", "entry", "post", "story"}
+TEXT_TAGS = {"p", "blockquote", "pre", *(f"h{n}" for n in range(1, 7))}
 PARENT_SHARE = 0.5
 HOST_PARTS = 64
 PRINTS = 1 << 62
 
 
-def _is_boilerplate(tag: str, attrs: dict[str, str | None], in_unit: bool) -> bool:
+class Element(NamedTuple):
+    """An open element, and whether it or one around it is skipped, an article or a link."""
+    tag: str
+    path: str
+    skipped: bool = False
+    in_unit: bool = False
+    in_link: bool = False
+
+
+def _is_boilerplate(tag: str, attrs: dict[str, str | None], in_unit: bool, sure: bool) -> bool:
+    """Whether an element holds no article text, by its tag, role, or the words of its class
+    and id.  With ``sure``, forms count as text, and so does a name with any other word."""
     if tag in BOILERPLATE_TAGS or (attrs.get("role") or "").lower() in BOILERPLATE_ROLES:
-        return True
+        return not (sure and tag == "form")
     if tag == "header":
         return not in_unit
     if tag in ROOT | UNITS and "comment" not in (attrs.get("class") or "").lower():
         return False
-    names = f"{attrs.get('class') or ''} {attrs.get('id') or ''}".split()
-    return any(BOILERPLATE_WORDS.match(word.lower()) for name in names
-               if not name.lower().startswith(("has-", "no-", "with-"))
-               for word in _WORD.findall(name))
+    for name in f"{attrs.get('class') or ''} {attrs.get('id') or ''}".split():
+        words = [word.lower() for word in _WORD.findall(name)]
+        if name.lower().startswith(("has-", "no-", "with-")):
+            continue
+        if "header" in words and (in_unit or words[0] in ARTICLE_WORDS):
+            continue
+        found = [bool(BOILERPLATE_WORDS.match(word)) for word in words]
+        if any(found) and (all(found) or not (sure or tag in TEXT_TAGS)):
+            return True
+    return False
 
 
 def _tag(path: str) -> str:
@@ -80,13 +100,15 @@ class PageReader(HTMLParser):
     """Text blocks of a page in order, each with the path of its element.
     Boilerplate elements are skipped with all they hold."""
 
-    def __init__(self, html: str):
+    def __init__(self, html: str, sure: bool = False):
         super().__init__(convert_charrefs=True)
         self.blocks: list[tuple[str, str, int]] = []
         self.paths: set[str] = {""}
-        self._open: list[tuple[str, str, bool]] = [("", "", False)]
+        self._open = [Element("", "")]
+        self._n_open: Counter[str] = Counter()
         self._text: list[str] = []
         self._linked = 0
+        self._sure = sure
         self.feed(html)
         self.close()
         self._end_block()
@@ -94,57 +116,64 @@ class PageReader(HTMLParser):
     def _end_block(self) -> None:
         text = " ".join("".join(self._text).split())
         if text:
-            self.blocks.append((self._open[-1][1], text, self._linked))
+            self.blocks.append((self._open[-1].path, text, self._linked))
         self._text, self._linked = [], 0
 
     def _leave(self, depth: int) -> None:
-        if any(tag not in INLINE for tag, _, _ in self._open[depth:]):
+        if any(element.tag not in INLINE for element in self._open[depth:]):
             self._end_block()
+        self._n_open.subtract(element.tag for element in self._open[depth:])
         del self._open[depth:]
 
     def _end_unclosed(self, tag: str) -> None:
         """End the paragraph, list item or table cell that ``tag`` cannot be part of."""
         for ended in [{"p"}, *ENDED_BY.get(tag, [])]:
+            if not any(self._n_open[name] for name in ended):
+                continue
             for depth in range(len(self._open) - 1, 0, -1):
-                if self._open[depth][0] in ended:
-                    del self._open[depth:]
+                if self._open[depth].tag in ended:
+                    self._leave(depth)
                     break
-                if self._open[depth][0] not in INLINE:
+                if self._open[depth].tag not in INLINE:
                     break
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if tag in VOID:
             if tag == "hr":
                 self._end_block()
-            elif not self._open[-1][2]:
+            elif not self._open[-1].skipped:
                 self._text.append(" " if tag == "br" else "")
             return
         if tag not in INLINE:
             self._end_block()
             self._end_unclosed(tag)
-        if len(self._open) > MAX_DEPTH:
-            self._leave(MAX_DEPTH)
-        _, path, skipped = self._open[-1]
-        named = dict(attrs)
-        if tag not in INLINE | ROOT:
+        around, named = self._open[-1], dict(attrs)
+        path = around.path
+        if tag not in INLINE | ROOT and len(self._open) <= MAX_STEPS:
             classes = sorted(re.sub(r"\d+", "#", c) for c in (named.get("class") or "").split())
             path = ">".join([path, ".".join([tag, *classes])])
-        in_unit = any(open_tag in UNITS for open_tag, _, _ in self._open)
-        skipped = skipped or _is_boilerplate(tag, named, in_unit)
+        skipped = around.skipped or _is_boilerplate(tag, named, around.in_unit, self._sure)
         if not skipped:
             self.paths.add(path)
-        self._open.append((tag, path, skipped))
+        self._open.append(Element(tag, path, skipped, around.in_unit or tag in UNITS,
+                                  around.in_link or tag == "a"))
+        self._n_open[tag] += 1
 
     def handle_endtag(self, tag: str) -> None:
-        for depth in range(len(self._open) - 1, 0, -1):
-            if self._open[depth][0] == tag:
-                self._leave(depth)
-                return
+        if self._n_open[tag]:
+            depth = len(self._open) - 1
+            while self._open[depth].tag != tag:
+                depth -= 1
+            self._leave(depth)
+
+    def parse_marked_section(self, i: int, report: int = 1) -> int:
+        """``<![...]>`` is a comment up to the next ``>``, whatever it says."""
+        return self.rawdata.find(">", i) + 1 or len(self.rawdata)
 
     def handle_data(self, data: str) -> None:
-        if not self._open[-1][2]:
+        if not self._open[-1].skipped:
             self._text.append(data)
-            if any(tag == "a" for tag, _, _ in self._open):
+            if self._open[-1].in_link:
                 self._linked += len(data)
 
     def container_scores(self) -> dict[str, float]:
@@ -196,6 +225,15 @@ class PageReader(HTMLParser):
                            if at == path or at.startswith(path + ">"))
 
 
+def read_page(html: str | None) -> PageReader:
+    """Read a page.  Where boilerplate leaves nothing but links, an element around the whole
+    page was mistaken for it, and only what is surely boilerplate is skipped."""
+    reader = PageReader(html or "")
+    if all(linked >= len(text) for _, text, linked in reader.blocks):
+        reader = PageReader(html or "", sure=True)
+    return reader
+
+
 @F.arrow_udf(T.ArrayType(T.StructType([
     T.StructField("path", T.StringType()), T.StructField("score", T.DoubleType()),
     T.StructField("own", T.LongType()), T.StructField("beside", T.LongType())])))
@@ -206,7 +244,7 @@ def _votes(pages: pa.Array) -> pa.Array:
                                ("own", pa.int64()), ("beside", pa.int64())]))
     rows = []
     for html in pages.to_pylist():
-        reader = PageReader(html or "")
+        reader = read_page(html)
         prints = reader.container_prints()
         rows.append([{"path": p, "score": s, "own": prints[p], "beside": None if is_unit(p) else (
             prints[container_around(p)] - prints[p]) % PRINTS or None}
@@ -216,7 +254,7 @@ def _votes(pages: pa.Array) -> pa.Array:
 
 @F.arrow_udf(T.StringType())
 def _extract(pages: pa.Array, paths: pa.Array) -> pa.Array:
-    return pa.array([PageReader(html or "").text_below(path)
+    return pa.array([read_page(html).text_below(path)
                      for html, path in zip(pages.to_pylist(), paths.to_pylist())], pa.string())
 
 

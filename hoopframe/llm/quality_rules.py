@@ -52,6 +52,9 @@ STOP_WORDS = {
     "vi": "và của là có không được một cho người trong các đã với những này khi để",
 }
 OTHER_LETTER = r"[\p{L}&&\P{IsLatin}]"
+# Scripts written without spaces: a clause there is one run of characters.
+UNSPACED = (r"[\p{IsHan}\p{IsHiragana}\p{IsKatakana}\p{IsThai}\p{IsLao}\p{IsKhmer}"
+            r"\p{IsMyanmar}\p{IsTibetan}]")
 WHITE_SPACE = r"[\x20\x09-\x0D]"
 WINDOW_WORDS = 8
 
@@ -77,13 +80,18 @@ BASE_RULES = (
     Rule("n_words", least=20),
     Rule("repeat_word_percent", most=30),
 )
+# The same for texts of any script.
+ANY_SCRIPT_BASE_RULES = (
+    Rule("n_units", least=20),
+    Rule("repeat_word_percent", most=30),
+)
 RULES = (
-    Rule("mean_word_chars", least=2, most=15),
+    Rule("mean_word_chars", least=2, most=15, where="spaced"),
     Rule("symbol_ratio", most=0.1),
     Rule("stop_word_ratio", least=0.02, where="stop_words_fit"),
     Rule("dup_line_ratio", most=0.5),
 )
-MEASURES = ("n_words", "word_chars", "n_symbols", "n_lines", "n_dup_lines", "n_stop_words",
+MEASURES = ("n_words", "n_units", "spaced", "word_chars", "n_symbols", "n_lines", "n_dup_lines", "n_stop_words",
             "n_repeat_words", "repeat_word_percent", "mean_word_chars", "symbol_ratio",
             "stop_word_ratio", "stop_words_fit", "dup_line_ratio", "base_failed", "kept")
 
@@ -133,7 +141,9 @@ def measure_quality(docs: DataFrame, stop_words: dict[str, str] = STOP_WORDS) ->
     """``docs`` with the counts and ratios that the rules refer to.
 
     Words are runs of characters other than ASCII white space; a null text has
-    none, and every ratio of a text without words is zero.  Stop words are listed
+    none, and every ratio of a text without words is zero.  ``n_units`` also counts each
+    character of a script without spaces, and symbols are judged by it; ``spaced`` is false
+    if these are most of the text, as its words then have no meaningful length.  Stop words are listed
     for languages in Latin letters, so they say nothing about a text in another
     script; ``stop_words_fit`` is false there.  Columns that already carry a
     measure's name are replaced.
@@ -145,7 +155,10 @@ def measure_quality(docs: DataFrame, stop_words: dict[str, str] = STOP_WORDS) ->
         docs.withColumn("_words", F.array_remove(F.split(text, WHITE_SPACE + "+"), ""))
         .withColumn("_lines", lines)
         .withColumn("n_words", F.size("_words").cast("bigint"))
+        .withColumn("n_units", F.col("n_words") + F.when(
+            F.octet_length(text) > F.length(text), F.regexp_count(text, F.lit(UNSPACED))).otherwise(0))
         .withColumn("word_chars", F.length(F.array_join("_words", "")).cast("bigint"))
+        .withColumn("spaced", 2 * (F.col("n_units") - F.col("n_words")) <= F.col("word_chars"))
         .withColumn("n_symbols", F.regexp_count(text, F.lit(r"[#*$%&|<>]")).cast("bigint"))
         .withColumn("n_lines", F.size("_lines").cast("bigint"))
         .withColumn("n_dup_lines", F.col("n_lines") - F.size(F.array_distinct("_lines")))
@@ -159,7 +172,7 @@ def measure_quality(docs: DataFrame, stop_words: dict[str, str] = STOP_WORDS) ->
     return (_repeated_windows(measured).drop("_words", "_lines")
             .withColumn("repeat_word_percent", 100 * ratio("n_repeat_words", "n_words"))
             .withColumn("mean_word_chars", ratio("word_chars", "n_words"))
-            .withColumn("symbol_ratio", ratio("n_symbols", "n_words"))
+            .withColumn("symbol_ratio", ratio("n_symbols", "n_units"))
             .withColumn("stop_word_ratio", ratio("n_stop_words", "n_words"))
             .withColumn("dup_line_ratio", ratio("n_dup_lines", "n_lines")))
 

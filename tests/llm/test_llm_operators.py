@@ -103,6 +103,21 @@ def test_quality_measures_equal_brute_force(docs):
         assert not (row.base_failed and row.kept)
 
 
+def test_clean_texts_without_spaces_are_kept(spark):
+    # Sentences written for this test.
+    texts = {
+        "zh": "昨天晚上我们沿着河边散步了很久,谈论夏天过得多么快。\n后来我们回到家里,在旧阳台上喝茶。",
+        "ja": "昨日の夜、私たちは川沿いを長い間歩き、夏がどれほど早く過ぎたかを話しました。\nそれから家に帰ってお茶を飲みました。",
+        "th": "เมื่อคืนเราเดินเล่นริมแม่น้ำเป็นเวลานานและคุยกันว่าฤดูร้อนผ่านไปเร็วแค่ไหน\nแล้วเราก็กลับบ้านไปดื่มชา",
+        "short": "昨天晚上下雨", "long run": "x" * 400,
+    }
+    docs = spark.createDataFrame(list(texts.items()), "lang string, text string")
+    judged = quality_rules.apply_rules(docs, base=quality_rules.ANY_SCRIPT_BASE_RULES)
+    assert {r.lang for r in judged.where("kept").collect()} == {"zh", "ja", "th"}
+    many = " ".join(f"第{i}段" + texts["zh"].replace("\n", "") for i in range(20))
+    assert quality_rules.apply_rules(spark.createDataFrame([(many,)], "text string")).first().kept
+
+
 def test_clean_texts_of_any_language_are_kept(spark):
     # Texts written for this test; the last one is made up of words without grammar.
     texts = {
