@@ -17,7 +17,8 @@ from hoopframe.session import new_run_dir
 
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    return quality_rules.apply_rules(docs).where("kept").select(*docs.columns)
+    judged = quality_rules.apply_rules(docs, base=quality_rules.ANY_SCRIPT_BASE_RULES)
+    return judged.where("kept").select(*docs.columns)
 
 
 def row_hash(docs: DataFrame) -> Column:
