@@ -336,6 +336,14 @@ def team_points_by_city_on_snapshots(spark: SparkSession, data_dir: str,
     return reports.team_points_by_city(team, game, plays, nickname)
 
 
+def unbeaten_player_seasons(spark: SparkSession, data_dir: str) -> DataFrame:
+    return analytics.unbeaten_player_seasons(player_season_totals(spark, data_dir))
+
+
+def frequent_player_groups(spark: SparkSession, data_dir: str, min_games: int = 20) -> DataFrame:
+    return analytics.frequent_player_groups(curated_from(spark, data_dir).plays, min_games)
+
+
 def points_with_subtotals(spark: SparkSession, data_dir: str) -> DataFrame:
     c = curated_from(spark, data_dir)
     return analytics.points_with_subtotals(c.game, c.team)

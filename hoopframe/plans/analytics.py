@@ -8,10 +8,12 @@ than by sorting every game in one task.
 
 from __future__ import annotations
 
+from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from hoopframe.functions import distinct_sorted, parse_dmy
+from hoopframe.operators.dominance import unbeaten
 from hoopframe.operators.rows import rank_desc, top_n_with_ties
 from hoopframe.operators.sequences import longest_run, runs_of_equal, trailing_mean
 
@@ -53,6 +55,31 @@ def league_standings(game: DataFrame, team: DataFrame) -> DataFrame:
         rank_desc(["league_id", "season"], "win_pct").alias("rank"))
 
 
+def unbeaten_player_seasons(totals: DataFrame) -> DataFrame:
+    """Player seasons that no other one beats on games, points per game and free-throw
+    percentage, from the totals per player and season."""
+    measures = totals.where((F.col("games_played") > 0) & (F.col("ft_attempted") > 0)
+                            & F.col("ft_made").isNotNull()).select(
+        "player_id", "season", "games_played",
+        (F.col("points").cast("double") / F.col("games_played")).alias("points_per_game"),
+        (100.0 * (F.col("ft_made").cast("double") / F.col("ft_attempted"))).alias("percentage"))
+    best = unbeaten(measures.withColumn("games", F.col("games_played").cast("double")),
+                    ["games", "points_per_game", "percentage"])
+    return best.select(*measures.columns)
+
+
+def frequent_player_groups(plays: DataFrame, min_games: int = 20) -> DataFrame:
+    """``players, games``: every set of two or more players who took part in at least
+    ``min_games`` games together for the same team."""
+    lineups = (plays.where(F.col("player_points").isNotNull()).groupBy("game_id", "team_id")
+               .agg(F.collect_set("player_id").alias("items")).checkpoint())
+    # The support is a share that is rounded up to a number of line-ups.
+    share = (min_games - 0.5) / max(lineups.count(), min_games)
+    found = FPGrowth(minSupport=share).fit(lineups).freqItemsets
+    return found.where(F.size("items") > 1).select(F.sort_array("items").alias("players"),
+                                                   F.col("freq").alias("games"))
+
+
 def points_with_subtotals(game: DataFrame, team: DataFrame) -> DataFrame:
     """Points, games and teams by league, season and team, with subtotals per season and
     league and a grand total.
@@ -487,6 +514,22 @@ FROM plays p JOIN game g ON g.game_id = p.game_id
 GROUP BY p.player_id, g.season
 """
 
+# Follows the curated tables; the totals are those of PLAYER_SEASON_TOTALS_SQL.
+UNBEATEN_PLAYER_SEASONS_SQL = f"""
+, measured AS (
+  SELECT player_id, season, games_played, points / games_played AS points_per_game,
+         100 * (ft_made / ft_attempted) AS percentage
+  FROM ({PLAYER_SEASON_TOTALS_SQL})
+  WHERE games_played > 0 AND ft_attempted > 0 AND ft_made IS NOT NULL
+)
+SELECT * FROM measured a WHERE NOT EXISTS (
+  SELECT 1 FROM measured b
+  WHERE b.games_played >= a.games_played AND b.points_per_game >= a.points_per_game
+    AND b.percentage >= a.percentage
+    AND (b.games_played > a.games_played OR b.points_per_game > a.points_per_game
+         OR b.percentage > a.percentage))
+"""
+
 PLAYER_CAREER_TOTALS_SQL = """
 SELECT p.player_id, pl.player_name, COUNT(DISTINCT g.season) AS seasons,
        MIN(g.season) AS first_season, MAX(g.season) AS last_season, COUNT(*) AS lines,

@@ -24,6 +24,7 @@ ON_CURATED = {
     "league_standings": (jobs.league_standings, analytics.LEAGUE_STANDINGS_SQL),
     "season_standings_history": (jobs.season_standings_history,
                                  analytics.SEASON_STANDINGS_HISTORY_SQL),
+    "unbeaten_player_seasons": (jobs.unbeaten_player_seasons, analytics.UNBEATEN_PLAYER_SEASONS_SQL),
     "points_with_subtotals": (jobs.points_with_subtotals, analytics.POINTS_WITH_SUBTOTALS_SQL),
     "home_advantage_by_season": (jobs.home_advantage_by_season,
                                  analytics.HOME_ADVANTAGE_BY_SEASON_SQL),
