@@ -139,6 +139,34 @@ def test_identity_relations(spark, tmp_path):
     assert got[(2, "Bo Lee")].person_id == 2
 
 
+def test_ids_that_carry_on_another_are_one_person(spark):
+    # Careers made up for this test: (id, name key, first season, last season, team).
+    careers = [(1, "di fox", 2010, 2012, 7), (2, "di fox", 2013, 2014, 7), (3, "dy fox", 2016, 2018, 7),
+               (4, "di fox", 2013, 2015, 8), (5, "di fox", 2014, 2018, 7), (6, "al fox", 2013, 2014, 7),
+               (7, "di fox", 2021, 2022, 7), (8, "di", 2010, 2011, 7), (9, "di", 2012, 2012, 7),
+               (10, None, 2013, 2014, 7), (11, "bo lee", 2010, None, 7), (12, "bo lee", 2011, 2011, 7)]
+    players = spark.createDataFrame([c[:4] for c in careers], "player_id bigint, name_key string, "
+                                    "first_season int, last_season int")
+    teams = spark.createDataFrame([(c[0], c[4]) for c in careers] * 2, "player_id bigint, team_id bigint")
+    rows = identity.same_person(players, teams).collect()
+    assert len(rows) == len(careers)
+    assert {r.player_id: r.person_id for r in rows} == {c[0]: 1 if c[0] in (1, 2, 3) else c[0] for c in careers}
+
+
+def test_merged_ids_never_play_at_the_same_time(spark, folder):
+    raw = RawTables(spark, folder)
+    rows = identity.player_identity_resolution(raw.player_raw, raw.plays_raw).collect()
+    seasons = {}
+    for r in rows:
+        spans = seasons.setdefault(r.person_id, {})
+        low, high = spans.get(r.player_id, (9999, 0))
+        spans[r.player_id] = min(low, r.first_season or 9999), max(high, r.last_season or 0)
+    merged = [sorted(spans.values()) for spans in seasons.values() if len(spans) > 1]
+    assert merged
+    for spans in merged:
+        assert all(a[1] < b[0] for a, b in zip(spans, spans[1:]))
+
+
 def test_free_throw_skill_recovers_a_known_prior(spark):
     # Generated players whose skill follows Beta(15, 5); most took one free throw.
     r = np.random.default_rng(11)
