@@ -32,13 +32,20 @@ GIVEN_NAMES = {
     ("latin", "female"): "Anna Bella Clara Diana Emma Flora Helen Iris Julia Laura Maria Nora".split(),
     ("cyrillic", "male"): "Антон Борис Виктор Денис Иван Кирилл Лев Максим Олег Павел".split(),
     ("cyrillic", "female"): "Анна Вера Дарья Елена Ирина Лидия Мария Нина Ольга Юлия".split(),
+    ("greek", "male"): "Ανδρέας Γιώργος Δημήτρης Ηλίας Κώστας Μιχάλης Νίκος Πέτρος Σπύρος".split(),
+    ("greek", "female"): "Άννα Ελένη Ειρήνη Ζωή Κατερίνα Μαρία Νίκη Σοφία Χριστίνα".split(),
 }
 SYLLABLES = {
     "latin": "ba be bo da den do fa fer go ha hol ka ker la len lo ma mar mo na nor pe ra ren ro sa "
              "sen ta ter to va ver".split(),
+    "greek": "βα βε γα γο δα δο ζα κα κε κο λα λε λο μα με μο να νε νο πα πε πο ρα ρο σα σε το τα".split(),
     "cyrillic": "ба бе во га де до жа ка ке ко ла ле ло ма ме мо на не но па ре ро са се то ва".split(),
 }
-DIGITS, LATIN, CYRILLIC = "0123456789", "abcdefghijklmnopqrstuvwxyz", "абвгдежзиклмнопрстуфхцчшэюя"
+DIGITS, LATIN = "0123456789", "abcdefghijklmnopqrstuvwxyz"
+# Letters of the other scripts by the name of their character class.
+OTHER_LETTERS = {"IsCyrillic": "абвгдежзиклмнопрстуфхцчшэюя", "IsGreek": "αβγδεζηθικλμνξοπρστυφχψω"}
+# Draws of a number in its own format before it gets longer.
+SAME_LENGTH_DRAWS = 2
 # Countries by the length of their account numbers, which may hold letters anywhere
 # behind the check digits; the length tells where a number ends before other capitals.
 IBAN_COUNTRIES = {
@@ -148,16 +155,17 @@ def _disguised(text: Column, seed: Column, hexadecimal: Column) -> Column:
     """``text`` with each digit and letter replaced by one of its own sort."""
     def replaced(char: Column, i: Column) -> Column:
         number = _number(seed, i)
-        return (F.when(hexadecimal & char.rlike("[0-9a-f]"), _pick(DIGITS + "abcdef", number))
-                .when(char.rlike("[0-9]"), _pick(DIGITS, number))
-                .when(char.rlike(r"\p{IsCyrillic}"), _pick(CYRILLIC, number))
-                .when(char.rlike(r"\p{L}"), _pick(LATIN, number)).otherwise(char))
+        own = (F.when(hexadecimal & char.rlike("[0-9a-f]"), _pick(DIGITS + "abcdef", number))
+               .when(char.rlike("[0-9]"), _pick(DIGITS, number)))
+        for script, letters in OTHER_LETTERS.items():
+            own = own.when(char.rlike(rf"\p{{{script}}}"), _pick(letters, number))
+        return own.when(char.rlike(r"\p{L}"), _pick(LATIN, number)).otherwise(char)
     return F.array_join(F.transform(F.split(text, ""), replaced), "")
 
 
 def surrogate(key: str) -> Column:
     """Surrogate identity for columns ``kind, identity, attempt``.  Later attempts
-    at an e-mail address or a name are longer, so they never run out."""
+    are longer, so they never run out; only IP addresses, which cannot be, stay as long."""
     entity, attempt = F.col("identity"), F.col("attempt")
     seed = F.sha2(F.concat_ws("|", F.lit(key), "kind", entity, attempt.cast("string")), 256)
     fixed = _by_kind({d.kind: F.regexp_extract(entity, f"(?i){d.fixed}", 0) for d in DETECTORS},
@@ -165,10 +173,12 @@ def surrogate(key: str) -> Column:
     leading = F.col("kind") != "email"
     free = F.when(leading, F.substring(entity, F.length(fixed) + 1, F.length(entity))).otherwise(
         F.substring(entity, F.lit(1), F.length(entity) - F.length(fixed)))
-    spelled = _disguised(free, seed, F.col("kind") == "token")
+    more = F.when(leading & (attempt > SAME_LENGTH_DRAWS), F.repeat(F.lit("0"), attempt - SAME_LENGTH_DRAWS))
+    spelled = _disguised(F.concat(free, F.coalesce(more, F.lit(""))), seed, F.col("kind") == "token")
     octets = F.concat_ws(".", (_number(seed, 0) % 223 + 1).cast("string"),
                          *[(_number(seed, i) % 256).cast("string") for i in (1, 2, 3)])
-    script = F.when(entity.rlike(r"\p{IsCyrillic}"), "cyrillic").otherwise("latin")
+    script = (F.when(entity.rlike(r"\p{IsCyrillic}"), "cyrillic")
+              .when(entity.rlike(r"\p{IsGreek}"), "greek").otherwise("latin"))
     given = reduce(lambda when, item: when.when((script == item[0][0]) & (F.col("kind") == item[0][1]),
                                                 F.lower(_pick(item[1], _number(seed, 0)))),
                    GIVEN_NAMES.items(), F.when(F.lit(False), F.lit("")))
@@ -177,8 +187,8 @@ def surrogate(key: str) -> Column:
         def joined(choices: list[str]) -> Column:
             return F.array_join(F.transform(F.sequence(F.lit(1), count),
                                             lambda i: _pick(choices, _number(seed, i))), "")
-        return F.when(count < 1, "").when(script == "cyrillic", joined(SYLLABLES["cyrillic"])).otherwise(
-            joined(SYLLABLES["latin"]))
+        return reduce(lambda when, name: when.when(script == name, joined(SYLLABLES[name])),
+                      SYLLABLES, F.when(count < 1, ""))
 
     given = F.concat(given, syllables(2 * attempt))
     longer = F.substring(F.translate(seed, DIGITS, LATIN[:10]), F.lit(1), attempt)
@@ -213,7 +223,9 @@ def _as_written(entity: Column, replacement: Column) -> Column:
         return F.when(char.rlike(separators), char).otherwise(
             F.substring(replacement, before + 1, F.lit(1)))
 
-    spaced = F.array_join(F.transform(F.split(entity, ""), placed), "")
+    length = F.length(F.regexp_replace(entity, separators, ""))
+    spaced = F.concat(F.array_join(F.transform(F.split(entity, ""), placed), ""),
+                      F.substring(replacement, length + 1, F.length(replacement)))
     text = _by_kind({"phone": spaced, "number": spaced, "iban": spaced}, replacement)
     return (F.when(entity == F.upper(entity), F.upper(text))
             .when(F.col("kind").isin(*NAME_KINDS), F.initcap(text))

@@ -7,6 +7,7 @@ row per document, page or finding, with digests in place of long texts.
 from __future__ import annotations
 
 import os
+import secrets
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -28,7 +29,9 @@ from hoopframe.llm import (
 from hoopframe.llm.tables import read_table
 
 RANK_FILE = "byte_bpe_multi_50k.tiktoken"
-SURROGATE_KEY = os.environ.get("SURROGATE_KEY", "corpus")
+# Without a key of the user's, surrogates follow from a secret that no one else knows and
+# that ends with the process.
+SURROGATE_KEY = os.environ.get("SURROGATE_KEY") or secrets.token_hex(32)
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:

@@ -10,6 +10,7 @@ from collections import Counter
 
 import numpy as np
 import pytest
+import regex
 from pyspark.sql import functions as F
 
 from hoopframe.llm import (
@@ -135,6 +136,28 @@ def test_clean_texts_of_any_language_are_kept(spark):
     assert kept == {"ru", "el", "pl"}
 
 
+def test_crowded_number_formats_still_get_distinct_surrogates(spark):
+    # Numbers made up for this test: most of what the format allows is taken.
+    entities = spark.range(9000).select(F.lit("phone").alias("kind"),
+                                        F.format_string("+1%04d", "id").alias("identity"))
+    rows = pii.assign_surrogates(entities, key="test").collect()
+    given, real = {r.surrogate for r in rows}, {r.identity for r in rows}
+    assert len(rows) == len(given) == 9000 and not given & real
+    docs = spark.createDataFrame([("Call +1 23-45 now",)], "text string").unionByName(
+        entities.select(F.col("identity").alias("text")))
+    texts = [r.text for r in pii.replace_entities(docs, key="test").collect()]
+    assert len(set(texts)) == 9001 and all("+1" in text for text in texts)
+
+
+def test_names_keep_their_script(spark):
+    # Names made up for this test.
+    docs = spark.createDataFrame([("Mr Νίκος Παπαδόπουλος",), ("Mr Пётр Иванов",)], "text string")
+    texts = [r.text.removeprefix("Mr ") for r in pii.replace_entities(docs, key="test").collect()]
+    greek, cyrillic = sorted(texts)  # Greek letters come first
+    assert regex.fullmatch(r"[\p{Greek} ]+", greek) and "Παπα" not in greek
+    assert regex.fullmatch(r"[\p{Cyrillic} ]+", cyrillic) and "Иванов" not in cyrillic
+
+
 def test_fingerprints_within_two_bits_are_grouped(docs):
     rows = {r.doc_id: r for r in simhash.near_duplicates(docs).collect()}
     group = {i: i for i in rows}
