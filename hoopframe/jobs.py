@@ -151,6 +151,11 @@ def scoring_streaks(spark: SparkSession, data_dir: str,
     return analytics.scoring_streaks(c.plays, c.game, threshold)
 
 
+def scoring_level_changes(spark: SparkSession, data_dir: str, min_gain: int = 100) -> DataFrame:
+    c = curated_from(spark, data_dir)
+    return analytics.scoring_level_changes(c.plays, c.game, min_gain)
+
+
 def player_team_stints(spark: SparkSession, data_dir: str) -> DataFrame:
     c = curated_from(spark, data_dir)
     return analytics.player_team_stints(c.plays, c.game)

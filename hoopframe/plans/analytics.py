@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from hoopframe.functions import distinct_sorted, parse_dmy
 from hoopframe.operators.dominance import unbeaten
+from hoopframe.operators.level_changes import level_changes
 from hoopframe.operators.rows import rank_desc, top_n_with_ties
 from hoopframe.operators.sequences import longest_run, runs_of_equal, trailing_mean
 
@@ -339,6 +340,16 @@ def scoring_streaks(plays: DataFrame, game: DataFrame,
         F.col("start_value").alias("start_game_id"))
 
 
+def scoring_level_changes(plays: DataFrame, game: DataFrame, min_gain: int = 100) -> DataFrame:
+    """The lines from which on a player scored at a lastingly different level, with the
+    mean points of the levels before and after.  Lines without points or date are left out."""
+    scored = (lines_with_date(plays.where(F.col("player_points").isNotNull()), game)
+              .select("player_id", "game_id", "team_id", "game_date", "player_points"))
+    changes = level_changes(scored, "player_id", ["game_date", "game_id", "team_id"],
+                            "player_points", min_gain)
+    return changes.select("player_id", "game_id", "team_id", "game_date", "mean_before", "mean_after")
+
+
 def player_team_stints(plays: DataFrame, game: DataFrame) -> DataFrame:
     """Each player's career split into runs of consecutive lines with the
     same team."""
