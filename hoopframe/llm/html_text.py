@@ -21,6 +21,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from hoopframe.llm.tables import own_underscore_columns
+
 VOID = set("area base br col embed hr img input link meta param source track wbr".split())
 INLINE = set("a abbr acronym b bdi bdo big cite code data del dfn em font i ins kbd label mark q "
              "rp rt ruby s samp small span strike strong sub sup time tt u var wbr".split())
@@ -286,6 +288,7 @@ def host_paths(pages: DataFrame) -> DataFrame:
             .agg(F.coalesce(F.max(F.when(~F.col("wider"), F.col("path"))), F.lit("")).alias("_path")))
 
 
+@own_underscore_columns
 def extract_text(pages: DataFrame) -> DataFrame:
     """``pages`` with ``text``, the main text of each whole ``html``.
 

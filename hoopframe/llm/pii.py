@@ -22,6 +22,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hoopframe.llm.quality_rules import STOP_WORDS
+from hoopframe.llm.tables import own_underscore_columns
 
 MALE_TITLES = "Mr Herr Monsieur Sr Señor господин".split()
 FEMALE_TITLES = "Mrs Ms Miss Frau Madame Mme Sra Señora госпожа".split()
@@ -234,6 +235,7 @@ def _as_written(entity: Column, replacement: Column) -> Column:
             .otherwise(text))
 
 
+@own_underscore_columns
 def replace_entities(docs: DataFrame, key: str) -> DataFrame:
     """``docs`` with every detected entity in ``text`` replaced.
 

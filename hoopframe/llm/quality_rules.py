@@ -12,6 +12,8 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from hoopframe.llm.tables import own_underscore_columns
+
 # Frequent function words of languages written in Latin letters.
 STOP_WORDS = {
     "af": "die van en in is het dat nie wat vir met op te om hy sy ek was aan ook",
@@ -137,6 +139,7 @@ def _mostly_latin(text: Column) -> Column:
                   ).otherwise(True)
 
 
+@own_underscore_columns
 def measure_quality(docs: DataFrame, stop_words: dict[str, str] = STOP_WORDS) -> DataFrame:
     """``docs`` with the counts and ratios that the rules refer to.
 

@@ -27,6 +27,8 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from hoopframe.llm.tables import own_underscore_columns
+
 SEED_WORDS = 5
 WORDS_AT_ONCE = 1_000_000
 PIECES = "doc_id bigint, start int, windows int, source_doc bigint, source_start int"
@@ -205,6 +207,7 @@ def join_factors(pieces: list[dict], window_words: int) -> list[tuple[int, int]]
     return spans
 
 
+@own_underscore_columns
 def remove_repeats(docs: DataFrame, window_words: int = 13) -> DataFrame:
     """``docs`` with ``kept_text``: its words, joined by one space, without any
     word inside a window of ``window_words`` words that also starts in a document
