@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hoopframe.llm import bpe, decontaminate, pii, quality_rules, queries, simhash
-from hoopframe.llm.tables import read_table
+from hoopframe.llm.tables import own_underscore_columns, read_table
 from hoopframe.session import new_run_dir
 
 
@@ -26,6 +26,7 @@ def row_hash(docs: DataFrame) -> Column:
     return F.xxhash64(*docs.columns, *[F.col(c).isNull() for c in docs.columns])
 
 
+@own_underscore_columns
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Of every group of near-duplicates one row stays: the one with the smallest id,
     and among rows of equal id the one with the smallest hash.  Rows without an id
@@ -39,6 +40,7 @@ def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
     return keyed.join(first, "_key", "left_semi").dropDuplicates(["_key"]).select(*docs.columns)
 
 
+@own_underscore_columns
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     items = decontaminate.question_and_answer(read_table(spark, sf_dir, "benchmark"))
     keyed = docs.withColumn("_hash", row_hash(docs))
