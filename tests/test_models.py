@@ -107,6 +107,16 @@ def test_clusters_cover_every_player(spark):
     assert len({r.cluster for r in rows}) > 1
 
 
+def test_clusters_hold_players_without_free_throws(spark):
+    # Lines made up for this test; player 1 never had a free throw.
+    plays = spark.createDataFrame(
+        [(1, 0, 0, 8), (1, 0, 0, 6), *[(p, p % 3, 4, 5 * p) for p in range(2, 9)]],
+        "player_id long, free_throws_successful int, free_throws_attempted int, player_points int")
+    rows = {r.player_id: r for r in models.player_archetype_clusters(plays, k=2).collect()}
+    assert rows.keys() == set(range(1, 9))
+    assert (rows[1].lines, rows[1].ft_rate, rows[1].points_per_line) == (2, 0.0, 7.0)
+
+
 def test_anomalies_follow_their_rules(spark, tmp_path):
     bad = fixture.PLAYS_RAW + [
         (103, 1, "Northport", 11, 5, 3, 12, fixture.T0),      # made above attempted
