@@ -9,6 +9,7 @@ import numpy as np
 import pytest
 
 from hoopframe.operators.dominance import unbeaten
+from hoopframe.operators.frequent_sets import frequent_sets
 from hoopframe.plans.analytics import frequent_player_groups
 
 
@@ -28,6 +29,13 @@ def test_frequent_groups_equal_brute_force(spark):
     assert frequent_player_groups(plays.where("false")).collect() == []
 
 
+def test_groups_pass_on_only_earlier_and_frequent_players(spark):
+    # Two players in every line-up, each time with others who never return; made up for this test.
+    rows = [(g, 1, p) for g in range(200) for p in (1, 2, 1000 + 2 * g, 1001 + 2 * g)]
+    df = spark.createDataFrame(rows, "game_id long, team_id long, player_id long")
+    assert [tuple(r) for r in frequent_sets(df, ["game_id", "team_id"], "player_id", 50).collect()] == [([1, 2], 200)]
+
+
 @pytest.mark.parametrize("steps", [3, 1000])
 def test_unbeaten_rows_equal_brute_force(spark, steps):
     r = np.random.default_rng(2)
