@@ -77,29 +77,29 @@ def ingest_lines_batch(store: TableSet, batch: DataFrame, player: DataFrame,
     lines = batch.where(~over_limit("game_city")).select(*play_row_columns(), "received_at")
     unknown = lines.join(player.select("player_id"), "player_id", "left_anti") \
                    .withColumn("reason", F.lit("unknown player"))
-    known = lines.join(player.select("player_id"), "player_id", "left_semi")
-    distinct = _first_arrival(known, PLAY_COLUMNS)
+    # Dealt by line key once: repeats, published lines and other versions meet there.
+    known = (lines.join(player.select("player_id"), "player_id", "left_semi")
+             .repartition(*LINE_KEY).groupBy(*PLAY_COLUMNS).agg(F.min("received_at").alias("received_at")))
+    others = [c for c in PLAY_COLUMNS if c not in LINE_KEY]
     # Only published lines of this batch's games can equal or clash with it.
-    accepted_so_far = _published_near(store, "plays", lines).join(
-        lines.select("game_id").distinct(), "game_id", "left_semi")
-    fresh = distinct.join(accepted_so_far,
-                          null_safe_on(distinct, accepted_so_far, PLAY_COLUMNS),
-                          "left_anti")
-    first_of_key = _first_arrival(fresh, LINE_KEY)
-    later_versions = fresh.join(first_of_key, null_safe_on(
-        fresh, first_of_key, PLAY_COLUMNS + ["received_at"]), "left_anti") \
-        .withColumn("reason", F.lit("line key repeated in batch"))
-    taken = first_of_key.join(accepted_so_far.select(*LINE_KEY), LINE_KEY, "left_semi") \
-                        .withColumn("reason", F.lit("line key already loaded"))
-    candidates = first_of_key.join(accepted_so_far.select(*LINE_KEY), LINE_KEY, "left_anti")
-    no_game = candidates.join(game.select("game_id"), "game_id", "left_anti") \
-                        .withColumn("reason", F.lit("unknown game"))
-    no_team = candidates.join(team.select("team_id"), "team_id", "left_anti") \
-                        .withColumn("reason", F.lit("unknown team"))
-    good = (candidates.join(game.select("game_id"), "game_id", "left_semi")
-                      .join(team.select("team_id"), "team_id", "left_semi"))
-    rejected = unknown.unionByName(later_versions).unionByName(taken) \
-                      .unionByName(no_game).unionByName(no_team).unionByName(too_long)
+    published = _published_near(store, "plays", lines).select(*LINE_KEY, F.struct(*others).alias("_published"))
+    taken = F.col("_published").isNotNull()
+    versions = Window.partitionBy(*LINE_KEY).orderBy("received_at", *others)
+    fresh = (known.join(published, LINE_KEY, "left")
+             .where(~(taken & F.struct(*others).eqNullSafe(F.col("_published"))))
+             .withColumn("_version", F.row_number().over(versions)))
+    games = game.select("game_id", F.lit(True).alias("_game")).distinct()
+    teams = team.select("team_id", F.lit(True).alias("_team")).distinct()
+    reasons = (F.when(F.col("_version") > 1, F.array(F.lit("line key repeated in batch")))
+               .when(taken, F.array(F.lit("line key already loaded")))
+               .otherwise(F.array_compact(F.array(
+                   F.when(F.col("_game").isNull(), F.lit("unknown game")),
+                   F.when(F.col("_team").isNull(), F.lit("unknown team"))))))
+    judged = (fresh.join(games, "game_id", "left").join(teams, "team_id", "left")
+              .select(*PLAY_COLUMNS, "received_at", reasons.alias("reasons")).checkpoint())
+    good = judged.where(F.size("reasons") == 0)
+    rejected = (judged.select(*PLAY_COLUMNS, "received_at", F.explode("reasons").alias("reason"))
+                .unionByName(unknown).unionByName(too_long))
     return {"plays": _append(store, "plays", good.sortWithinPartitions("game_id")),
             "plays_rejected": _append(store, "plays_rejected", rejected)}
 
