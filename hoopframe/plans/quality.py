@@ -247,13 +247,16 @@ def primary_key_violations(player_raw: DataFrame, team_wide: DataFrame,
 def foreign_key_orphans(plays_raw: DataFrame, player_raw: DataFrame,
                         game_raw: DataFrame, team_wide: DataFrame) -> DataFrame:
     """Ids named by raw lines but absent from their parent table: one row per
-    (column_name, missing_id) with the number of raw lines naming it."""
+    (column_name, missing_id) with the number of raw lines naming it.
+
+    Lines are counted per id before ids are looked up, so a join never holds the
+    many lines of a busy team or player."""
     refs = {"game_id": game_raw, "team_id": team_wide, "player_id": player_raw}
     out = None
     for column, parent in refs.items():
         missing = (plays_raw.select(column).where(F.col(column).isNotNull())
-                   .join(parent.select(column), column, "left_anti")
                    .groupBy(column).agg(F.count(F.lit(1)).alias("lines"))
+                   .join(parent.select(column), column, "left_anti")
                    .select(F.lit(column).alias("column_name"),
                            F.col(column).alias("missing_id"), "lines"))
         out = missing if out is None else out.unionByName(missing)

@@ -70,3 +70,16 @@ def test_sql_texts_equal_dataframe_reports(spark):
     # A value that looks like SQL is only ever a value.
     assert report_sql.run_report(c, "team_points_by_city",
                                  nickname="x' OR '1'='1").count() == 0
+
+
+def test_lines_are_counted_before_their_ids_are_looked_up(spark):
+    # As with parent tables too large to be sent to every task.
+    limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    try:
+        df = jobs.foreign_key_orphans(spark, data_dir("sf0.001"))
+        lines = df._jdf.queryExecution().optimizedPlan().toString().splitlines()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
+    below = [lines[i + 1] for i, line in enumerate(lines) if "Join LeftAnti" in line]
+    assert len(below) == 3 and all("Aggregate" in line for line in below)
