@@ -12,9 +12,9 @@ from pyspark.sql import functions as F
 
 from hoopframe.plans.analytics import lines_with_season
 
-# Relative standard deviation of the HyperLogLog++ distinct counts: one
-# percent keeps estimates well inside a few percent of the exact count.
-DISTINCT_RSD = 0.01
+# Sketches of distinct players have two to this power of registers, for a relative
+# standard deviation of less than one percent.
+ROSTER_SKETCH_BITS = 14
 # The one count of all names can afford a larger sketch, which keeps it within
 # two percent at five standard deviations.
 NAMES_RSD = 0.004
@@ -32,10 +32,14 @@ def approx_distinct_player_names(player: DataFrame) -> DataFrame:
 
 def approx_distinct_players_per_team_season(plays: DataFrame,
                                             game: DataFrame) -> DataFrame:
-    """Estimated distinct players per team and season with lines."""
+    """Estimated distinct players per team and season with lines.
+
+    These sketches take as much memory as their players need, and a task keeps only a
+    few open at a time, however many teams and seasons it meets.
+    """
+    sketch = F.hll_sketch_agg("player_id", F.lit(ROSTER_SKETCH_BITS))
     return (lines_with_season(plays, game).groupBy("team_id", "season")
-            .agg(F.approx_count_distinct("player_id", DISTINCT_RSD)
-                 .cast("double").alias("players_estimate")))
+            .agg(F.hll_sketch_estimate(sketch).cast("double").alias("players_estimate")))
 
 
 def approx_points_quantiles_by_season(plays: DataFrame,

@@ -83,3 +83,11 @@ def test_lines_are_counted_before_their_ids_are_looked_up(spark):
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
     below = [lines[i + 1] for i, line in enumerate(lines) if "Join LeftAnti" in line]
     assert len(below) == 3 and all("Aggregate" in line for line in below)
+
+
+def test_roster_sketches_are_not_all_held_at_once(spark):
+    plan = _plan(jobs.approx_distinct_players_per_team_season(spark, data_dir("sf0.001")))
+    sketches = [line for line in plan.splitlines() if "Aggregate" in line and "team_id" in line
+                and "season" in line]
+    # Only this aggregation sorts its rows once many groups are open.
+    assert sketches and all("ObjectHashAggregate" in line for line in sketches[:2])
