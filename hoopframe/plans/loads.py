@@ -51,9 +51,9 @@ def _stage_game(store: TableSet, raw: RawTables):
     return path, checks
 
 
-def _stage_plays(store: TableSet, raw: RawTables, game_ids: DataFrame,
+def _stage_plays(store: TableSet, raw: RawTables, player_ids: DataFrame, game_ids: DataFrame,
                  team_ids: DataFrame):
-    path = store.stage("plays", C.curate_plays(raw.plays_raw, raw.player_raw))
+    path = store.stage("plays", C.curate_plays(raw.plays_raw, player_ids))
     staged = store.read_paths("plays", [path])
     return path, C.plays_checks(staged, raw.plays_raw, game_ids, team_ids)
 
@@ -90,7 +90,7 @@ def load_game(store: TableSet, raw: RawTables) -> DataFrame:
 def load_plays(store: TableSet, raw: RawTables) -> DataFrame:
     """Load player lines of known players, exact repeats merged; the key and
     the game and team references must hold."""
-    path, checks = _stage_plays(store, raw, raw.game_raw, raw.team_wide)
+    path, checks = _stage_plays(store, raw, raw.player_raw, raw.game_raw, raw.team_wide)
     _publish(store, {"plays": path}, checks, "load plays")
     return store.read("plays")
 
@@ -111,7 +111,10 @@ def load_all_curated(store: TableSet, raw: RawTables) -> DataFrame:
     checks = {}
     for _, found in results.values():
         checks.update(found)
-    path, found = _stage_plays(store, raw, store.read_paths("game", [staged["game"]]),
+    # The staged player table has one row per id and a known size, so Spark can see
+    # beforehand whether lines need a shuffle to find theirs.
+    path, found = _stage_plays(store, raw, store.read_paths("player", [staged["player"]]),
+                               store.read_paths("game", [staged["game"]]),
                                store.read_paths("team", [staged["team"]]))
     staged["plays"] = path
     checks.update(found)

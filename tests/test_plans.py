@@ -91,3 +91,12 @@ def test_roster_sketches_are_not_all_held_at_once(spark):
                 and "season" in line]
     # Only this aggregation sorts its rows once many groups are open.
     assert sketches and all("ObjectHashAggregate" in line for line in sketches[:2])
+
+
+def test_a_full_load_finds_players_in_the_staged_table(spark, monkeypatch):
+    given = []
+    curate = loads.C.curate_plays
+    monkeypatch.setattr(loads.C, "curate_plays", lambda lines, players: given.append(players) or curate(lines, players))
+    store = loads.curated_store(spark, new_run_dir(spark, "test-plans"))
+    loads.load_all_curated(store, RawTables(spark, data_dir("sf0.001")))
+    assert all(store.root in path for path in given[0].inputFiles())
