@@ -58,8 +58,10 @@ def plays_key_conflicts(plays_raw: DataFrame, player_raw: DataFrame) -> DataFram
 def line_reference_gaps(plays_raw: DataFrame, player_raw: DataFrame,
                         game_raw: DataFrame, team_wide: DataFrame) -> DataFrame:
     """Distinct raw lines with an unknown game, team or player: the
-    quarantine of orphaned lines."""
-    lines = plays_raw.select(*PLAY_COLUMNS).distinct()
+    quarantine of orphaned lines.
+
+    Repeats are dropped last, among the few lines that are orphaned."""
+    lines = plays_raw.select(*PLAY_COLUMNS)
     lines = _flag_known(lines, game_raw, "game_id", "game_id", "_game")
     lines = _flag_known(lines, team_wide, "team_id", "team_id", "_team")
     lines = _flag_known(lines, player_raw, "player_id", "player_id", "_player")
@@ -67,7 +69,8 @@ def line_reference_gaps(plays_raw: DataFrame, player_raw: DataFrame,
             .select(*PLAY_COLUMNS,
                     (~F.col("_game")).alias("missing_game"),
                     (~F.col("_team")).alias("missing_team"),
-                    (~F.col("_player")).alias("missing_player")))
+                    (~F.col("_player")).alias("missing_player"))
+            .distinct())
 
 
 def games_with_unknown_teams(game_raw: DataFrame, team_wide: DataFrame) -> DataFrame:

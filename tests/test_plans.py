@@ -6,7 +6,7 @@ from __future__ import annotations
 import pytest
 
 from hoopframe import jobs
-from hoopframe.plans import loads, reports
+from hoopframe.plans import loads, quality, reports
 from hoopframe.plans.curated import Curated, curated_from
 from hoopframe.session import new_run_dir
 from hoopframe.sources.raw import RawTables
@@ -85,6 +85,12 @@ def test_lines_are_counted_before_their_ids_are_looked_up(spark):
     assert len(below) == 3 and all("Aggregate" in line for line in below)
 
 
+def test_repeats_are_looked_for_among_orphaned_lines_only(spark):
+    raw = RawTables(spark, data_dir("sf0.001"))
+    df = quality.line_reference_gaps(raw.plays_raw, raw.player_raw, raw.game_raw, raw.team_wide)
+    assert df._jdf.queryExecution().optimizedPlan().toString().startswith("Aggregate")
+
+
 def test_roster_sketches_are_not_all_held_at_once(spark):
     plan = _plan(jobs.approx_distinct_players_per_team_season(spark, data_dir("sf0.001")))
     sketches = [line for line in plan.splitlines() if "Aggregate" in line and "team_id" in line
