@@ -20,7 +20,7 @@ from hoopframe.operators.integrity import (
     over_limit,
     require,
 )
-from hoopframe.operators.rows import keep_matching, latest_per_key
+from hoopframe.operators.rows import keep_matching, latest_per_key, split_by_possible_match
 from hoopframe.plans.curated import PLAY_COLUMNS, play_row_columns
 from hoopframe.plans.reports import free_throw_accuracy_all_seasons
 from hoopframe.schemas import PLAYER_SPEC, PLAYS_SPEC
@@ -53,17 +53,19 @@ def apply_corrections(plays: DataFrame, corrections: DataFrame
     """(corrected lines, corrections matching no line).
 
     The winning correction's three statistics replace the line's, NULLs
-    included; lines without corrections keep their values.
+    included; lines without corrections keep their values, and most of them are
+    not shuffled.
     """
+    touched, untouched = split_by_possible_match(plays.select(*PLAY_COLUMNS), corrections, LINE_KEY)
     latest = latest_corrections(corrections)
     fixes = latest.select(*LINE_KEY, *[F.col(c).alias(f"_new_{c}") for c in STATS],
                           F.lit(True).alias("_fixed"))
-    joined = plays.join(fixes, LINE_KEY, "left")
+    joined = touched.join(fixes, LINE_KEY, "left")
     corrected = joined.select(*[
         F.when(F.col("_fixed"), F.col(f"_new_{c}")).otherwise(F.col(c)).alias(c)
         if c in STATS else F.col(c) for c in PLAY_COLUMNS])
-    unmatched = corrections.join(plays.select(*LINE_KEY), LINE_KEY, "left_anti")
-    return corrected, unmatched
+    unmatched = corrections.join(touched.select(*LINE_KEY), LINE_KEY, "left_anti")
+    return untouched.unionByName(corrected), unmatched
 
 
 def upsert_corrections(store: TableSet, corrections: DataFrame) -> DataFrame:

@@ -16,6 +16,7 @@ from pyspark.sql import types as T
 
 from hoopframe.functions import parse_dmy
 from hoopframe.operators.integrity import over_limit
+from hoopframe.operators.rows import split_by_possible_match
 from hoopframe.plans.curated import (
     GAME_COLUMNS,
     PLAY_COLUMNS,
@@ -169,7 +170,8 @@ def upsert_corrections_batch(store: TableSet, batch: DataFrame) -> dict[str, lis
     """
     lines = _published_near(store, "plays", batch).select(
         *LINE_KEY, F.col("_metadata.file_name").alias("file"))
-    found = lines.join(batch.select(*LINE_KEY).distinct(), LINE_KEY).checkpoint()
+    near, _ = split_by_possible_match(lines, batch, LINE_KEY)
+    found = near.join(batch.select(*LINE_KEY).distinct(), LINE_KEY).checkpoint()
     matched = batch.join(found, LINE_KEY, "left_semi")
     changes = {"corrections_rejected": _append(
         store, "corrections_rejected", batch.join(found, LINE_KEY, "left_anti"))}
@@ -182,8 +184,8 @@ def upsert_corrections_batch(store: TableSet, batch: DataFrame) -> dict[str, lis
         files[path.rsplit("/", 1)[-1] in touched].append(path)
     corrected, _ = apply_corrections(store.read_paths("plays", files[True]),
                                      applied.unionByName(matched))
-    new = store.stage("plays", corrected.repartitionByRange(
-        len(files[True]), "game_id").sortWithinPartitions("game_id"))
+    # Lines without a correction keep their order by game.
+    new = store.stage("plays", corrected)
     return changes | {"plays": files[False] + [new],
                       "corrections": _append(store, "corrections", matched)}
 
