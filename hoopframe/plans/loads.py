@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hoopframe.operators.integrity import key_violations, require
+from hoopframe.operators.rows import split_by_doubt
 from hoopframe.plans import curated as C
 from hoopframe.schemas import CURATED_SPECS, FREE_THROW_REPORT, LOAD_ORDER, PLAYS_CORRECTIONS
 from hoopframe.sources.raw import RawTables
@@ -53,7 +54,10 @@ def _stage_game(store: TableSet, raw: RawTables):
 
 def _stage_plays(store: TableSet, raw: RawTables, player_ids: DataFrame, game_ids: DataFrame,
                  team_ids: DataFrame):
-    path = store.stage("plays", C.curate_plays(raw.plays_raw, player_ids))
+    # Equal lines have the same player, so repeats are in the same part.
+    doubtful, known = split_by_doubt(raw.plays_raw.select(*C.PLAY_COLUMNS), player_ids, "player_id")
+    path = store.stage("plays", C.distinct_lines(known).unionByName(
+        C.curate_plays(doubtful, player_ids)))
     staged = store.read_paths("plays", [path])
     return path, C.plays_checks(staged, raw.plays_raw, game_ids, team_ids)
 

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import functions as F
 
-from hoopframe.operators.rows import split_by_possible_match
+from hoopframe.operators.rows import split_by_doubt, split_by_possible_match
 
 
 def test_few_rows_may_match_few_keys(spark):
@@ -16,3 +16,11 @@ def test_few_rows_may_match_few_keys(spark):
     assert possible.count() + others.count() == 20_000
     nothing, everything = split_by_possible_match(rows, keys.limit(0), ["a", "b"])
     assert (nothing.count(), everything.count()) == (0, 20_000)
+
+
+def test_rows_with_a_parent_stay_in_place(spark):
+    rows = spark.sql("SELECT id, IF(id = 5, NULL, id % 100) AS k FROM range(10000)")
+    doubtful, sure = split_by_doubt(rows, spark.range(99).toDF("k"), "k")
+    lacking = {r.id for r in rows.where("k = 99 OR k IS NULL").collect()}
+    assert lacking <= {r.id for r in doubtful.collect()}
+    assert doubtful.count() < 500 and doubtful.count() + sure.count() == 10_000
