@@ -16,9 +16,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from hoopframe.operators.rows import keep_matching, split_by_doubt, split_by_possible_match
 from hoopframe.plans.analytics import game_dates_from_raw
 from hoopframe.plans.curated import PLAY_COLUMNS
-from hoopframe.plans.incremental import null_safe_on
 from hoopframe.schemas import PLAYS_RAW
 from hoopframe.sources.tableset import TableSet
 from hoopframe.streaming.feeds import once_per_batch, run_to_end
@@ -31,25 +31,34 @@ def totals_store(spark: SparkSession, root: str, schema: T.StructType) -> TableS
     return TableSet(spark, root, {SEEN: PLAYS_RAW, CHANGES: schema, TOO_LATE: PLAYS_RAW})
 
 
-def _not_seen(store: TableSet, batch: DataFrame, columns: list[str]) -> DataFrame:
+def _not_seen(store: TableSet, batch: DataFrame, columns: list[str],
+              player: DataFrame | None) -> DataFrame:
     """The first arrival of each line of the batch that equals no earlier one in
-    ``columns``.  Earlier lines are read for the batch's range of games only."""
+    ``columns``; only lines of known players if ``player`` is given.  Of the earlier
+    lines, those of the batch's games are dealt by game together with the batch."""
+    seen, _ = split_by_possible_match(store.read(SEEN), batch, ["game_id"])
+    lines = batch
+    if player is not None:
+        doubtful, known = split_by_doubt(batch, player, "player_id")
+        lines = known.unionByName(keep_matching(doubtful, player, "player_id"))
     others = [F.min(c).alias(c) for c in ("received_at",) if c not in columns]
-    first = (batch.groupBy(*columns).agg(*others) if others else batch.select(*columns).distinct())
-    low, high = batch.agg(F.min("game_id"), F.max("game_id")).first()
-    seen = store.read(SEEN).where(F.col("game_id").between(F.lit(low), F.lit(high)))
-    return first.join(seen, null_safe_on(first, seen, columns), "left_anti")
+    return (lines.select(*PLAYS_RAW.names, F.lit(False).alias("_seen"))
+            .unionByName(seen.withColumn("_seen", F.lit(True)))
+            .repartition("game_id").groupBy(*columns).agg(F.max("_seen").alias("_seen"), *others)
+            .where(~F.col("_seen")).drop("_seen"))
 
 
 def _add_up(lines: DataFrame, store: TableSet, checkpoint: str, columns: list[str],
-            changes: Callable[[DataFrame], dict[str, DataFrame]]) -> None:
-    """Run the stream; ``changes`` turns a batch's new lines into rows to append."""
+            changes: Callable[[DataFrame], dict[str, DataFrame]],
+            player: DataFrame | None = None) -> None:
+    """Run the stream; ``changes`` turns a batch's new lines into rows to append.
+    With ``player``, lines of players not in it are left out."""
     if SEEN not in store.manifest():
         store.commit({name: [] for name in store.schemas}, note="empty totals")
 
     def apply(batch: DataFrame, batch_id: int) -> dict[str, list[str]]:
         published = {name: paths for name, (paths, _) in store.manifest().items()}
-        new = store.stage(SEEN, _not_seen(store, batch, columns).sortWithinPartitions("game_id"))
+        new = store.stage(SEEN, _not_seen(store, batch, columns, player).sortWithinPartitions("game_id"))
         staged = {name: store.stage(name, rows)
                   for name, rows in changes(store.read_paths(SEEN, [new])).items()}
         return {name: published[name] + [path] for name, path in (staged | {SEEN: new}).items()}
@@ -78,8 +87,7 @@ def stream_live_game_box(lines: DataFrame, player: DataFrame, store: TableSet,
             F.sum("player_points").alias("points"), F.sum("free_throws_successful").alias("ft_made"),
             F.sum("free_throws_attempted").alias("ft_attempted"))}
 
-    known = lines.join(player.select("player_id"), "player_id", "left_semi")
-    _add_up(known, store, checkpoint, PLAY_COLUMNS, box)
+    _add_up(lines, store, checkpoint, PLAY_COLUMNS, box, player)
     return current_totals(store, ["game_id", "team_id"])
 
 
@@ -121,8 +129,7 @@ def stream_points_by_game_date(lines: DataFrame, player: DataFrame, game: DataFr
                     F.count(F.lit(1)).alias("lines"), F.sum("player_points").alias("points")),
                 TOO_LATE: dated.where(~on_time)}
 
-    known = lines.join(player.select("player_id"), "player_id", "left_semi")
-    _add_up(known, store, checkpoint, PLAY_COLUMNS, by_date)
+    _add_up(lines, store, checkpoint, PLAY_COLUMNS, by_date, player)
     return current_totals(store, ["team_id", "game_date"])
 
 
