@@ -121,13 +121,19 @@ def stream_points_by_game_date(lines: DataFrame, player: DataFrame, game: DataFr
     in the store's ``too_late`` table.  Lines of games without a date are left out."""
     dates = (game.select("game_id", F.col("game_date_est").alias("game_date"))
              .where(F.col("game_date").isNotNull()))
-    on_time = F.col("received_at") < F.date_add("game_date", late_days + 1).cast("timestamp_ntz")
+    on_time = F.col("day") <= F.date_add("game_date", late_days)
 
     def by_date(new: DataFrame) -> dict[str, DataFrame]:
-        dated = new.join(dates, "game_id")
-        return {CHANGES: dated.where(on_time).groupBy("team_id", "game_date").agg(
-                    F.count(F.lit(1)).alias("lines"), F.sum("player_points").alias("points")),
-                TOO_LATE: dated.where(~on_time)}
+        # The cutoff is a midnight, so sums per game and day of arrival are enough to
+        # tell; only lines of games with late ones are then looked at again.
+        arrived = new.withColumn("day", F.to_date("received_at"))
+        sums = (arrived.groupBy("game_id", "team_id", "day")
+                .agg(F.count(F.lit(1)).alias("lines"), F.sum("player_points").alias("points"))
+                .join(dates, "game_id").checkpoint())
+        late, _ = split_by_possible_match(arrived, sums.where(~on_time), ["game_id"])
+        return {CHANGES: sums.where(on_time).groupBy("team_id", "game_date").agg(
+                    F.sum("lines").alias("lines"), F.sum("points").alias("points")),
+                TOO_LATE: late.join(dates, "game_id").where(~on_time)}
 
     _add_up(lines, store, checkpoint, PLAY_COLUMNS, by_date, player)
     return current_totals(store, ["team_id", "game_date"])
